@@ -1,0 +1,8 @@
+"""SQL statements of what several jobs compute, for cross-checking in DuckDB.
+
+Each statement reads the tables of a tables folder registered as views under
+their names (``customer_file``, ``booking_db`` ...) and returns the rows of
+the job with the same name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
