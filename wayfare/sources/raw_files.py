@@ -23,7 +23,6 @@ def _load(spark: SparkSession, path: str, fmt: str | None, multiline: bool) -> D
             .option("inferSchema", False)
             .option("escape", '"')
             .option("multiLine", multiline)
-            .option("nullValue", None)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -38,17 +37,18 @@ def read_raw_file(
     table: str,
     fmt: str | None = None,
     multiline: bool = False,
+    label: str = BOOKING_LABEL,
 ) -> DataFrame:
     """Read one raw file of ``table`` ('customer', 'destination' or 'booking').
 
     Columns are selected by name, so extra columns and any column order are
-    accepted.  A missing path raises at once.  Bookings keep their row label
-    ``line_no``.
+    accepted.  A missing path raises at once.  Bookings keep their row label,
+    read from column ``label`` and returned as ``line_no``.
     """
     df = _load(spark, path, fmt, multiline)
     cols = [null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS[table]]
     if table == "booking":
-        cols = [F.col(BOOKING_LABEL).cast("bigint").alias(BOOKING_LABEL)] + cols
+        cols = [F.col(label).cast("bigint").alias(BOOKING_LABEL)] + cols
     return df.select(*cols)
 
 
