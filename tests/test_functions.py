@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from wayfare.functions import (
     NULL_TOKENS,
     capitalize_first,
+    date_status,
     integer_text,
     money_text,
     null_tokens_to_null,
@@ -63,8 +64,8 @@ def test_parse_free_date_layouts(spark):
     bad = ["TBD", "02/30/2025", "2025-03-04 junk", "13/13/2025", "2/29/2025", " 2025-03-04", "2025-3-4"]
     values = list(cases) + bad + [None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    date, status = parse_free_date(F.col("v"))
-    rows = df.select("v", date.alias("d"), status.alias("s")).collect()
+    parsed = df.select("v", parse_free_date(F.col("v")).alias("d"))
+    rows = parsed.select("v", "d", date_status(F.col("v"), F.col("d")).alias("s")).collect()
     got = {r["v"]: (r["d"], r["s"]) for r in rows}
     for text, expected in cases.items():
         assert got[text] == (expected, "ok"), text

@@ -1,6 +1,6 @@
 """Column expressions: pure ``Column -> Column`` functions, all JVM-side."""
 
-from wayfare.functions.dates import parse_free_date
+from wayfare.functions.dates import date_status, parse_free_date
 from wayfare.functions.text import (
     NULL_TOKENS,
     capitalize_first,
@@ -16,6 +16,7 @@ __all__ = [
     "NULL_TOKENS",
     "batch_object_key",
     "capitalize_first",
+    "date_status",
     "exact_decimal",
     "integer_text",
     "money_text",

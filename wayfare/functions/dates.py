@@ -3,6 +3,10 @@
 Raw booking dates come without a declared format.  A value is tried against
 an ordered list of layouts; the first layout that matches the whole text and
 names a real calendar day wins, so ambiguous numeric dates read month first.
+
+Each layout is recognised by one anchored pattern, and the digit groups of
+the text are pulled out once, so a value costs a few short pattern tests and
+a single extraction on the JVM.
 """
 
 from __future__ import annotations
@@ -28,22 +32,15 @@ MONTH_NAMES = (
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _TIME = r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?"
-_NAMES = "|".join(MONTH_NAMES)
-_ABBREVIATIONS = "|".join(MONTH_ABBREVIATIONS)
 
-# (pattern, group of year, group of month, group of day, month given as a name)
-# in the order they are tried: yyyy-MM-dd with an optional time of day,
-# yyyy/M/d, M/d/yyyy, d/M/yyyy, M-d-yyyy, d-M-yyyy, 'MMMM d, yyyy', 'd MMM yyyy'.
-LAYOUTS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$", 1, 2, 3, None),
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3, None),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2, None),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1, None),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 1, 2, None),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1, None),
-    (r"^(" + _NAMES + r") ([0-9]{1,2}), ([0-9]{4})$", 3, 1, 2, MONTH_NAMES),
-    (r"^([0-9]{1,2}) (" + _ABBREVIATIONS + r") ([0-9]{4})$", 3, 2, 1, MONTH_ABBREVIATIONS),
-)
+# The layouts in the order they are tried.  Month-first and day-first forms
+# share a pattern; the month-first reading is tried first.
+ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + "$"  # yyyy-MM-dd, optional time of day
+YEAR_FIRST = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"  # yyyy/M/d
+SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"  # M/d/yyyy, then d/M/yyyy
+DASHED = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"  # M-d-yyyy, then d-M-yyyy
+LONG_NAME = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"  # MMMM d, yyyy
+SHORT_NAME = r"^[0-9]{1,2} (" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{4}$"  # d MMM yyyy
 
 
 def _calendar_day(year: Column, month: Column, day: Column) -> Column:
@@ -51,20 +48,30 @@ def _calendar_day(year: Column, month: Column, day: Column) -> Column:
     return text.try_cast("date")
 
 
-def _one_layout(c: Column, pattern: str, gy: int, gm: int, gd: int, names) -> Column:
-    month = F.regexp_extract(c, pattern, gm)
-    if names is not None:
-        month = F.array_position(F.array(*[F.lit(n) for n in names]), month).cast("string")
-    day = _calendar_day(F.regexp_extract(c, pattern, gy), month, F.regexp_extract(c, pattern, gd))
-    return F.when(c.rlike(pattern), day)
+def _month_number(name: Column, names) -> Column:
+    return F.array_position(F.array(*[F.lit(n) for n in names]), name).cast("string")
+
 
+def parse_free_date(c: Column) -> Column:
+    """The date named by free-form date text, or null when it names none."""
+    n = F.regexp_extract_all(c, F.lit("[0-9]+"), 0)
+    first, second, third = n.getItem(0), n.getItem(1), n.getItem(2)
+    return (
+        F.when(c.rlike(ISO), _calendar_day(first, second, third))
+        .when(c.rlike(YEAR_FIRST), _calendar_day(first, second, third))
+        .when(
+            c.rlike(SLASHED) | c.rlike(DASHED),
+            F.coalesce(_calendar_day(third, first, second), _calendar_day(third, second, first)),
+        )
+        .when(c.rlike(LONG_NAME), _calendar_day(second, _month_number(F.substring_index(c, " ", 1), MONTH_NAMES), first))
+        .when(
+            c.rlike(SHORT_NAME),
+            _calendar_day(second, _month_number(F.substring(c, -8, 3), MONTH_ABBREVIATIONS), first),
+        )
+    )
 
-def parse_free_date(c: Column) -> tuple[Column, Column]:
-    """Return ``(date, status)`` for free-form date text.
 
-    status is ``'ok'`` with the date, ``'missing'`` for null text and ``'bad'``
-    for text that is no date (``'TBD'``, ``'02/30/2025'``).
-    """
-    date = F.coalesce(*[_one_layout(c, *layout) for layout in LAYOUTS])
-    status = F.when(c.isNull(), F.lit("missing")).when(date.isNotNull(), F.lit("ok")).otherwise(F.lit("bad"))
-    return date, status
+def date_status(text: Column, date: Column) -> Column:
+    """``'ok'`` with a date, ``'missing'`` for null text, ``'bad'`` for text that
+    is no date (``'TBD'``, ``'02/30/2025'``).  ``date`` is the parsed column."""
+    return F.when(text.isNull(), F.lit("missing")).when(date.isNotNull(), F.lit("ok")).otherwise(F.lit("bad"))

@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.dates import parse_free_date
+from wayfare.functions.dates import date_status, parse_free_date
 from wayfare.functions.money import round_cents
 from wayfare.functions.text import capitalize_first, exact_decimal, integer_text, whole_number_text
 from wayfare.operators.stats import Median, exact_median
-from wayfare.session import join_dimension
+from wayfare.session import join_dimension, materialize
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone")
 DESTINATION_FIELDS = ("destination", "country", "popular_season")
@@ -69,13 +69,12 @@ def destination_mapping(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def parse_booking_dates(raw: DataFrame) -> DataFrame:
     """``line_no``, ``booking_date_text``, ``booking_date`` and ``status`` per raw booking."""
-    date, status = parse_free_date(F.col("booking_date"))
-    return raw.select(
+    parsed = raw.select(
         "line_no",
         F.col("booking_date").alias("booking_date_text"),
-        date.alias("booking_date"),
-        status.alias("status"),
+        parse_free_date(F.col("booking_date")).alias("booking_date"),
     )
+    return parsed.withColumn("status", date_status(F.col("booking_date_text"), F.col("booking_date")))
 
 
 def resolve_destination_ids(raw: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -110,27 +109,39 @@ class PreparedBookings:
 
 
 def prepare_bookings(raw: DataFrame, mapping: DataFrame) -> PreparedBookings:
+    """Look bookings up, parse and type them, take the median cost, fill gaps.
+
+    The looked-up and parsed rows are written once as an intermediate table:
+    the median pass and every later pass read it instead of parsing again,
+    and both see exactly the same rows.
+    """
     resolved = resolve_destination_ids(raw, mapping)
-    median = median_cost(resolved)
-    date, status = parse_free_date(F.col("booking_date"))
     passengers = F.round(exact_decimal(F.col("number_of_passengers")), 0).try_cast("bigint")
-    cost = exact_decimal(F.col("cost_per_passenger"))
-    median_lit = F.lit(median.value).cast("decimal(18,6)")
-    rows = resolved.select(
-        "line_no",
-        F.col("booking_id").alias("booking_id_text"),
-        integer_text(F.col("booking_id")).alias("booking_id"),
-        whole_number_text(F.col("customer_id")).alias("customer_id"),
-        "destination",
-        "destination_id",
-        F.col("booking_date").alias("booking_date_text"),
-        date.alias("booking_date"),
-        status.alias("date_status"),
-        F.coalesce(passengers, F.lit(1).cast("bigint")).alias("number_of_passengers"),
-        passengers.isNull().alias("passengers_filled"),
-        F.coalesce(cost, median_lit).alias("cost"),
-        cost.isNull().alias("cost_filled"),
+    parsed = materialize(
+        resolved.select(
+            "line_no",
+            F.col("booking_id").alias("booking_id_text"),
+            integer_text(F.col("booking_id")).alias("booking_id"),
+            whole_number_text(F.col("customer_id")).alias("customer_id"),
+            "destination",
+            "destination_id",
+            F.col("booking_date").alias("booking_date_text"),
+            parse_free_date(F.col("booking_date")).alias("booking_date"),
+            passengers.alias("_passengers"),
+            exact_decimal(F.col("cost_per_passenger")).alias("_cost"),
+        ),
+        "resolved-bookings",
     )
+    median = exact_median(parsed, "_cost")
+    median_lit = F.lit(median.value).cast("decimal(18,6)")
+    rows = parsed.select(
+        "*",
+        date_status(F.col("booking_date_text"), F.col("booking_date")).alias("date_status"),
+        F.coalesce(F.col("_passengers"), F.lit(1).cast("bigint")).alias("number_of_passengers"),
+        F.col("_passengers").isNull().alias("passengers_filled"),
+        F.coalesce(F.col("_cost"), median_lit).alias("cost"),
+        F.col("_cost").isNull().alias("cost_filled"),
+    ).drop("_passengers", "_cost")
     return PreparedBookings(rows, median)
 
 

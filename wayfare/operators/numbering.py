@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.schema import BATCH_SIZE
+from wayfare.session import materialize
 
 # Rows numbered by one task; more rows are split into range buckets.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -30,16 +31,18 @@ def global_positions(
     weight: str | None = None,
     out: str = "position",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running total of ``weight`` (1 per row when None) in
     ``order``, so with no weight it is the 1-based rank of the row.
 
     Rows with equal keys get consecutive positions in an arbitrary order.  The
-    result does not depend on how ``df`` is partitioned.
+    result does not depend on how ``df`` is partitioned.  ``rows`` is the row
+    count of ``df`` when the caller already knows it.
     """
     order = _cols(order)
     w_col = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    n = df.count()
+    n = df.count() if rows is None else rows
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         # At most rows_per_bucket rows: one ordered window is bounded work.
@@ -50,9 +53,9 @@ def global_positions(
         return df.withColumn(out, F.sum(w_col).over(running))
 
     # Range buckets: equal keys never straddle two buckets and bucket ids
-    # follow key order.  The checkpoint pins the assignment, so the totals and
-    # the numbering below see the same buckets even if a task is rerun.
-    ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    # follow key order.  Writing the assignment once pins it, so the totals
+    # and the numbering below see the same buckets even if a task is rerun.
+    ranged = materialize(df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()), "ranges")
     sizes = ranged.groupBy("_bucket").agg(F.sum(w_col).alias("_size"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

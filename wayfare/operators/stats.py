@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.numbering import DEFAULT_ROWS_PER_BUCKET, global_positions
+from wayfare.session import materialize
 
 _SIX_PLACES = Decimal("0.000001")
 
@@ -28,18 +29,21 @@ def exact_median(values: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROW
     middle ranks are then found with distributed positions.  Only the one or
     two values at the middle ranks reach the driver.
     """
-    counted = (
+    counted = materialize(
         values.select(F.col(col).alias("_v"))
         .filter(F.col("_v").isNotNull())
         .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .checkpoint()
+        .agg(F.count(F.lit(1)).alias("_n")),
+        "value-counts",
     )
-    total = counted.agg(F.sum("_n")).first()[0] or 0
+    sizes = counted.agg(F.sum("_n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    total = sizes["total"] or 0
     if total == 0:
         return Median(0, None)
     low, high = (total + 1) // 2, total // 2 + 1
-    ranked = global_positions(counted, ["_v"], weight="_n", out="_end", rows_per_bucket=rows_per_bucket)
+    ranked = global_positions(
+        counted, ["_v"], weight="_n", out="_end", rows_per_bucket=rows_per_bucket, rows=sizes["distinct"]
+    )
     start = F.col("_end") - F.col("_n") + 1
     hits = ranked.filter(
         ((start <= low) & (F.col("_end") >= low)) | ((start <= high) & (F.col("_end") >= high))

@@ -20,6 +20,7 @@ from wayfare.functions.money import money_text
 from wayfare.operators.numbering import DEFAULT_ROWS_PER_BUCKET, assign_batches
 from wayfare.operators.report import denormalize_bookings
 from wayfare.schema import BATCH_SIZE, EXPORT_COLUMNS, MONEY_COLUMNS, PRIMARY_KEYS, TABLES
+from wayfare.session import materialize
 from wayfare.sinks.csv_objects import encode_csv_objects
 from wayfare.sources.object_store import ObjectStore, count_data_rows
 
@@ -102,12 +103,12 @@ def export_snapshot(
 ) -> DataFrame:
     """Write the missing batches of the snapshot and return the manifest.
 
-    The manifest is checkpointed before anything is written, so it reports
+    The manifest is written down before any object is, so it reports
     the state the run started from.  Existing objects are never overwritten.
     """
     numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date, batch_size, rows_per_bucket)
     manifest = batch_manifest(numbered)
-    manifest = with_status(manifest, stored_batch_rows(store, snapshot_date, manifest)).checkpoint()
+    manifest = materialize(with_status(manifest, stored_batch_rows(store, snapshot_date, manifest)), "manifest")
     to_write = manifest.filter(F.col("status") == "written").select("object_key")
     for table in TABLES:
         cols = EXPORT_COLUMNS[table]

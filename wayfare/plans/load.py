@@ -7,7 +7,7 @@ appended, customers first, then destinations, then bookings.  Rows that
 break a rule are written to a quarantine table with every rule they break.
 In strict mode any violation stops the load before a single write.
 
-Annotated rows are checkpointed to the shared checkpoint folder, so the rows
+Annotated rows are written once below the shared checkpoint folder, so the rows
 written, the rows quarantined and the counts reported are the same rows even
 if a task is rerun after an executor is lost.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import cleanse as C
 from wayfare.operators.constraints import annotate, parent_keys, validation_report
 from wayfare.schema import PRIMARY_KEYS, STORED_SCHEMAS, TABLES
+from wayfare.session import materialize
 from wayfare.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ("table_name", "row_id", "line_no", "reasons", "record")
@@ -83,14 +84,18 @@ def plan_load(inputs: CleansedInputs, resume: bool = False) -> LoadPlan:
     marked loaded: they are neither appended again nor quarantined.
     """
     stored, cleansed = inputs.stored, inputs.cleansed
-    customers = annotate("customer", cleansed["customer"], stored["customer"], resume=resume).checkpoint()
-    destinations = annotate("destination", cleansed["destination"], stored["destination"], resume=resume).checkpoint()
+    customers = materialize(annotate("customer", cleansed["customer"], stored["customer"], resume=resume), "customer-rules")
+    destinations = materialize(
+        annotate("destination", cleansed["destination"], stored["destination"], resume=resume), "destination-rules"
+    )
     # A booking may only reference parents that are stored or appended by this run.
     parents = {
         "customer_id": parent_keys(stored["customer"], _passing(customers), "customer_id"),
         "destination_id": parent_keys(stored["destination"], _passing(destinations), "destination_id"),
     }
-    bookings = annotate("booking", cleansed["booking"], stored["booking"], parents=parents, resume=resume).checkpoint()
+    bookings = materialize(
+        annotate("booking", cleansed["booking"], stored["booking"], parents=parents, resume=resume), "booking-rules"
+    )
     return LoadPlan(inputs, {"customer": customers, "destination": destinations, "booking": bookings})
 
 
@@ -159,7 +164,7 @@ def load_star_schema(
     """
     inputs = cleanse_inputs(raw, warehouse)
     if strict:
-        violations = validate(inputs).checkpoint()
+        violations = materialize(validate(inputs), "violations")
         n = violations.count()
         if n:
             raise LoadRejected(violations, n)

@@ -50,3 +50,30 @@ def join_dimension(
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
+
+    This cuts the lineage: later actions read the written rows instead of
+    recomputing them, so several passes over the same rows see the same
+    rows even if a task is rerun, and an executor lost later costs nothing.
+    Unlike ``DataFrame.checkpoint`` it computes the plan only once.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/wayfare-tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions.
+
+    A small file held in one row group is read by one task; everything
+    downstream of it would then run on a single core.  Large inputs already
+    split into at least as many partitions as there are cores and are
+    returned unchanged, so no shuffle is added where it does not pay.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

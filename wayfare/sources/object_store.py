@@ -21,10 +21,13 @@ import io
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.session import spread
+
 OBJECT_SCHEMA = T.StructType(
     [
         T.StructField("object_key", T.StringType()),
@@ -122,9 +125,7 @@ class ObjectStore:
     @classmethod
     def create(cls, spark: SparkSession, root: str, seed: str | None = None) -> "ObjectStore":
         """Open a writable store at ``root`` on top of the objects at ``seed``."""
-        store = cls(spark, root.rstrip("/"), seed)
-        spark.createDataFrame([], OBJECT_SCHEMA).write.mode("append").parquet(store.location)
-        return store
+        return cls(spark, root.rstrip("/"), seed)
 
     @property
     def location(self) -> str:
@@ -134,13 +135,17 @@ class ObjectStore:
 
     def objects(self) -> DataFrame:
         """Every object: ``object_key, size_bytes, last_modified, body``."""
-        paths = ([self.seed] if self.seed else []) + ([self.location] if self.root else [])
-        if not paths:
+        if not self.seed and not self.root:
             raise FileNotFoundError("object store has no location")
-        frames = [
-            self.spark.read.parquet(p).select(*[F.col(f.name).cast(f.dataType) for f in OBJECT_SCHEMA.fields])
-            for p in paths
-        ]
+        found = [self.spark.read.parquet(self.seed)] if self.seed else []
+        if self.root:
+            try:
+                found.append(self.spark.read.parquet(self.location))
+            except AnalysisException:
+                pass  # nothing written yet
+        if not found:
+            return self.spark.createDataFrame([], OBJECT_SCHEMA)
+        frames = [spread(f).select(*[F.col(x.name).cast(x.dataType) for x in OBJECT_SCHEMA.fields]) for f in found]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.text import null_tokens_to_null
 from wayfare.schema import BOOKING_LABEL, RAW_COLUMNS
+from wayfare.session import spread
 
 
 def _load(spark: SparkSession, path: str, fmt: str | None, multiline: bool) -> DataFrame:
@@ -45,7 +46,7 @@ def read_raw_file(
     accepted.  A missing path raises at once.  Bookings keep their row label,
     read from column ``label`` and returned as ``line_no``.
     """
-    df = _load(spark, path, fmt, multiline)
+    df = spread(_load(spark, path, fmt, multiline))
     cols = [null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS[table]]
     if table == "booking":
         cols = [F.col(label).cast("bigint").alias(BOOKING_LABEL)] + cols

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.schema import STORED_SCHEMAS, TABLES
+from wayfare.session import spread
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -29,11 +31,8 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, seed: dict[str, str] | None = None) -> "Warehouse":
-        """Open a writable warehouse at ``root``, creating empty tables where none exist."""
-        wh = cls(spark, root.rstrip("/"), dict(seed or {}))
-        for t in TABLES:
-            spark.createDataFrame([], STORED_SCHEMAS[t]).write.mode("append").parquet(wh.location(t))
-        return wh
+        """Open a writable warehouse at ``root``; tables appear with their first append."""
+        return cls(spark, root.rstrip("/"), dict(seed or {}))
 
     def location(self, table: str) -> str:
         if self.root is None:
@@ -41,17 +40,21 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        paths = []
+        frames = []
         if table in self.seed:
-            paths.append(self.seed[table])
+            frames.append(self.spark.read.parquet(self.seed[table]))
         if self.root is not None:
-            paths.append(self.location(table))
-        if not paths:
+            try:
+                frames.append(self.spark.read.parquet(self.location(table)))
+            except AnalysisException:
+                pass  # nothing appended yet
+        if not frames and self.root is None:
             raise FileNotFoundError(f"no stored table {table!r}")
-        frames = [conform(self.spark.read.parquet(p), table) for p in paths]
-        out = frames[0]
+        if not frames:
+            return self.spark.createDataFrame([], STORED_SCHEMAS[table])
+        out = conform(spread(frames[0]), table)
         for f in frames[1:]:
-            out = out.unionByName(f)
+            out = out.unionByName(conform(spread(f), table))
         return out
 
     def append(self, df: DataFrame, table: str) -> None:
