@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders, lineage cuts and join policy."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side joined by broadcast must have at most this many rows; beyond it the
-# join falls back to a shuffle join that adaptive execution may still split.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -32,23 +28,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/wayfare-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large frame to a dimension table.
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a large frame to a dimension, broadcasting the dimension only when
-    its row count is proven to be at most ``max_rows``; otherwise a shuffle
-    join, where adaptive execution splits hot keys of the large side."""
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
+    No broadcast is forced.  The planner broadcasts the dimension only when its
+    size estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution re-plans from the sizes it measures at run time; a
+    dimension beyond the threshold is joined by a shuffle join, in which
+    adaptive execution splits the partitions of hot fact keys (one destination
+    or customer may hold a large share of all bookings).
+    """
     return fact.join(dim, on, how)
 
 
@@ -75,5 +64,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing every column places each row deterministically (a rerun task
+        # sees the same rows) without the sort a round-robin split needs.
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
