@@ -60,3 +60,9 @@ def whole_number_text(c: Column) -> Column:
 def exact_decimal(c: Column, precision: int = 18, scale: int = 6) -> Column:
     """Exact decimal from numeric text; text that is no number gives null."""
     return c.try_cast(f"decimal({precision},{scale})")
+
+
+def null_token_sql(column: str) -> str:
+    """SQL text of :func:`null_tokens_to_null` for ``column``."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END"

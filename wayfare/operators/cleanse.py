@@ -21,6 +21,7 @@ from wayfare.functions.money import round_cents
 from wayfare.functions.text import capitalize_first, exact_decimal, integer_text, whole_number_text
 from wayfare.operators.stats import Median, exact_median
 from wayfare.session import join_dimension, materialize
+from wayfare.sources.raw_files import RAW_BOOKING_SCAN_SQL, RAW_CUSTOMER_SCAN_SQL, RAW_DESTINATION_SCAN_SQL
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone")
 DESTINATION_FIELDS = ("destination", "country", "popular_season")
@@ -241,3 +242,48 @@ def imputation_audit(prepared: PreparedBookings) -> DataFrame:
         F.count(F.when(F.col("cost_filled"), 1)).cast("bigint").alias("cost_filled_rows"),
         F.count(F.when(F.col("passengers_filled"), 1)).cast("bigint").alias("passengers_filled_rows"),
     ).withColumn("median_cost", F.lit(prepared.median.value).cast("decimal(18,6)"))
+
+
+# ---------------------------------------------------------------- the same, as SQL (DuckDB dialect)
+
+_CAPITALIZED = "upper(substr(popular_season, 1, 1)) || lower(substr(popular_season, 2))"
+
+CLEANSED_CUSTOMERS_SQL = f"""
+WITH raw AS ({RAW_CUSTOMER_SCAN_SQL})
+SELECT CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS customer_id,
+       first_name, last_name, email, phone
+FROM raw
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL
+"""
+
+NORMALIZED_SEASONS_SQL = f"""
+WITH raw AS ({RAW_DESTINATION_SCAN_SQL})
+SELECT destination_id, popular_season AS raw_season, {_CAPITALIZED} AS season FROM raw
+"""
+
+CLEANSED_DESTINATIONS_SQL = f"""
+WITH raw AS ({RAW_DESTINATION_SCAN_SQL})
+SELECT CASE WHEN regexp_full_match(destination_id, '[+-]?[0-9]+') THEN TRY_CAST(destination_id AS BIGINT) END AS destination_id,
+       destination, country, {_CAPITALIZED} AS popular_season
+FROM raw
+WHERE destination IS NOT NULL AND country IS NOT NULL AND popular_season IS NOT NULL
+"""
+
+DESTINATION_MAPPING_SQL = f"""
+SELECT CAST(destination_id AS BIGINT) AS destination_id, destination FROM destination_db
+UNION ALL
+SELECT destination_id, destination FROM ({CLEANSED_DESTINATIONS_SQL})
+"""
+
+RESOLVED_DESTINATION_IDS_SQL = f"""
+WITH b AS ({RAW_BOOKING_SCAN_SQL}), m AS ({DESTINATION_MAPPING_SQL})
+SELECT b.line_no, b.destination, m.destination_id FROM b LEFT JOIN m ON b.destination = m.destination
+"""
+
+MEDIAN_COST_SQL = f"""
+WITH r AS (
+  SELECT TRY_CAST(b.cost_per_passenger AS DECIMAL(18,6)) AS cost
+  FROM ({RAW_BOOKING_SCAN_SQL}) b LEFT JOIN ({DESTINATION_MAPPING_SQL}) m ON b.destination = m.destination
+)
+SELECT CAST(count(cost) AS BIGINT) AS cost_count, CAST(median(cost) AS DECIMAL(18,6)) AS median_cost FROM r
+"""

@@ -282,3 +282,42 @@ def annotate(
     reasons = F.when(F.col("_loaded"), F.array().cast("array<string>")).otherwise(_reasons(rules))
     out = df.withColumn("reasons", reasons)
     return out.drop(*[c for c in out.columns if c.startswith(("_dup_", "_fk_"))])
+
+
+# ---------------------------------------------------------------- the same, as SQL (DuckDB dialect)
+
+
+def _cleansed_destinations_sql() -> str:
+    from wayfare.operators.cleanse import CLEANSED_DESTINATIONS_SQL
+
+    return CLEANSED_DESTINATIONS_SQL
+
+
+def _cleansed_customers_sql() -> str:
+    from wayfare.operators.cleanse import CLEANSED_CUSTOMERS_SQL
+
+    return CLEANSED_CUSTOMERS_SQL
+
+
+ENUM_SEASON_VIOLATIONS_SQL = f"""
+SELECT popular_season, CAST(count(*) AS BIGINT) AS rows
+FROM ({_cleansed_destinations_sql()})
+WHERE popular_season NOT IN ({", ".join("'" + s + "'" for s in SEASONS)})
+GROUP BY popular_season
+"""
+
+
+def _length_sql() -> str:
+    parts = []
+    sources = {"customer": _cleansed_customers_sql(), "destination": _cleansed_destinations_sql()}
+    for table, limits in MAX_CHARS.items():
+        for column, limit in limits.items():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, "
+                f"CAST(length(rtrim({column})) AS INTEGER) AS chars, {limit} AS max_chars, CAST(count(*) AS BIGINT) AS rows "
+                f"FROM ({sources[table]}) WHERE length(rtrim({column})) > {limit} GROUP BY {column}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+LENGTH_VIOLATIONS_SQL = _length_sql()

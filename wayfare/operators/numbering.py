@@ -111,3 +111,24 @@ def assign_serial_ids(
         .withColumn(id_col, F.col("_top") + F.col("_serial"))
         .drop("_top", "_serial")
     )
+
+
+# ---------------------------------------------------------------- the same, as SQL (DuckDB dialect)
+
+EXPORT_BATCH_COUNTS_SQL = """
+WITH n AS (
+  SELECT 'customer' AS table_name, count(*) AS row_count FROM customer_db
+  UNION ALL SELECT 'destination', count(*) FROM destination_db
+  UNION ALL SELECT 'booking', count(*) FROM booking_db b
+            WHERE EXISTS (SELECT 1 FROM destination_db d WHERE d.destination_id = b.destination_id)
+)
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(ceil(row_count / 50) AS BIGINT) AS batches FROM n
+"""
+
+BOOKING_BATCHES_SQL = """
+WITH r AS (
+  SELECT b.booking_id, row_number() OVER (ORDER BY b.booking_id) AS position
+  FROM booking_db b JOIN destination_db d ON b.destination_id = d.destination_id
+)
+SELECT booking_id, CAST(position AS BIGINT) AS position, CAST((position - 1) // 50 + 1 AS INTEGER) AS batch FROM r
+"""

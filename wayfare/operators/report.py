@@ -143,3 +143,77 @@ def report_reconciliation(destinations: DataFrame, snapshot_report: DataFrame, s
         F.coalesce("snapshot_bookings", F.lit(0)).cast("bigint").alias("snapshot_bookings"),
         F.coalesce("store_bookings", F.lit(0)).cast("bigint").alias("store_bookings"),
     ).withColumn("difference", F.col("store_bookings") - F.col("snapshot_bookings"))
+
+
+# ---------------------------------------------------------------- the same, as SQL (DuckDB dialect)
+
+DENORMALIZED_BOOKINGS_SQL = """
+SELECT b.booking_id, b.customer_id, b.booking_date, b.cost_per_passenger, b.number_of_passengers,
+       b.total_booking_value, d.destination
+FROM booking_db b JOIN destination_db d ON b.destination_id = d.destination_id
+ORDER BY b.booking_id
+"""
+
+BOOKINGS_PER_DESTINATION_SQL = f"""
+SELECT destination, CAST(count(booking_id) AS BIGINT) AS bookings
+FROM ({DENORMALIZED_BOOKINGS_SQL}) GROUP BY destination
+"""
+
+VALUE_PASSENGERS_PER_DESTINATION_SQL = f"""
+SELECT destination, CAST(sum(total_booking_value) AS DECIMAL(20,2)) AS total_value,
+       CAST(sum(number_of_passengers) AS BIGINT) AS passengers
+FROM ({DENORMALIZED_BOOKINGS_SQL}) GROUP BY destination
+"""
+
+UNBOOKED_DESTINATIONS_SQL = f"""
+SELECT destination_id, destination, country FROM destination_db d
+WHERE NOT EXISTS (SELECT 1 FROM ({DENORMALIZED_BOOKINGS_SQL}) b WHERE b.destination = d.destination)
+"""
+
+STORE_DESTINATION_REPORT_SQL = f"""
+WITH t AS (
+  SELECT destination, count(booking_id) AS n, sum(total_booking_value) AS v, sum(number_of_passengers) AS p
+  FROM ({DENORMALIZED_BOOKINGS_SQL}) GROUP BY destination
+)
+SELECT d.destination,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS total_bookings_per_destination,
+       CAST(trunc(coalesce(t.v, 0)) AS BIGINT) AS total_booking_value_per_destination,
+       CAST(coalesce(t.p, 0) AS BIGINT) AS total_passengers_booked_per_destination
+FROM destination_db d LEFT JOIN t ON d.destination = t.destination
+ORDER BY d.destination
+"""
+
+TOTAL_VALUE_MISMATCH_SQL = """
+SELECT booking_id, cost_per_passenger, number_of_passengers, total_booking_value,
+       CAST(cost_per_passenger * number_of_passengers AS DECIMAL(20,2)) AS product,
+       CAST(total_booking_value - cost_per_passenger * number_of_passengers AS DECIMAL(20,2)) AS difference
+FROM booking_db
+WHERE total_booking_value <> cost_per_passenger * number_of_passengers
+"""
+
+
+def _mapping_sql() -> str:
+    from wayfare.operators.cleanse import DESTINATION_MAPPING_SQL
+
+    return DESTINATION_MAPPING_SQL
+
+
+DUPLICATE_DESTINATION_NAMES_SQL = f"""
+SELECT destination, CAST(count(*) AS BIGINT) AS rows,
+       list_sort(list_distinct(list(destination_id))) AS destination_ids
+FROM ({_mapping_sql()}) GROUP BY destination HAVING count(*) > 1
+"""
+
+
+def _booking_scan_sql() -> str:
+    from wayfare.sources.raw_files import RAW_BOOKING_SCAN_SQL
+
+    return RAW_BOOKING_SCAN_SQL
+
+
+BOOKING_FANOUT_SQL = f"""
+WITH m AS (SELECT destination, count(*) AS matches FROM ({_mapping_sql()}) WHERE destination IS NOT NULL
+           GROUP BY destination HAVING count(*) > 1)
+SELECT b.line_no, b.booking_id, b.destination, CAST(m.matches AS BIGINT) AS matches
+FROM ({_booking_scan_sql()}) b JOIN m ON b.destination = m.destination
+"""

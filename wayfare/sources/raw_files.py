@@ -59,3 +59,18 @@ def read_raw_inputs(spark: SparkSession, paths: dict[str, str], fmt: str | None
     if missing:
         raise FileNotFoundError(f"raw input missing for: {', '.join(missing)}")
     return {t: read_raw_file(spark, paths[t], t, fmt) for t in ("customer", "destination", "booking")}
+
+
+def _scan_sql(table: str, source: str) -> str:
+    from wayfare.functions.text import null_token_sql
+
+    cols = [f"{null_token_sql(c)} AS {c}" for c in RAW_COLUMNS[table]]
+    if table == "booking":
+        cols = [f"CAST({BOOKING_LABEL} AS BIGINT) AS {BOOKING_LABEL}"] + cols
+    return f"SELECT {', '.join(cols)} FROM {source}"
+
+
+# The raw files read by name with null tokens as nulls (DuckDB dialect).
+RAW_CUSTOMER_SCAN_SQL = _scan_sql("customer", "customer_file")
+RAW_DESTINATION_SCAN_SQL = _scan_sql("destination", "destination_file")
+RAW_BOOKING_SCAN_SQL = _scan_sql("booking", "booking_file")
