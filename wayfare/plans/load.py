@@ -44,12 +44,21 @@ class CleansedInputs:
     median: object
 
 
-def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse) -> CleansedInputs:
-    """Cleanse the raw frames against the warehouse's stored destinations."""
+def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool = False) -> CleansedInputs:
+    """Cleanse the raw frames against the warehouse's stored destinations.
+
+    Bookings look names up in the stored destinations plus the incoming ones.
+    With ``resume``, incoming destinations an interrupted run already stored
+    verbatim are those stored rows, so they are not looked up a second time.
+    """
     stored = {t: warehouse.read(t) for t in TABLES}
     customers = C.cleanse_customers(raw["customer"])
     destinations = C.cleanse_destinations(raw["destination"])
-    prepared = C.prepare_bookings(raw["booking"], C.destination_mapping(stored["destination"], destinations))
+    lookup = destinations
+    if resume:
+        cols = [f.name for f in STORED_SCHEMAS["destination"].fields]
+        lookup = destinations.join(stored["destination"].select(*cols), cols, "left_anti")
+    prepared = C.prepare_bookings(raw["booking"], C.destination_mapping(stored["destination"], lookup))
     bookings = C.cleanse_bookings_wide(prepared)
     return CleansedInputs(raw, {"customer": customers, "destination": destinations, "booking": bookings}, stored, prepared.median)
 
@@ -162,7 +171,7 @@ def load_star_schema(
     ``strict`` raises :class:`LoadRejected` when any violation exists, before
     any write.  Otherwise violating rows are quarantined and the rest appended.
     """
-    inputs = cleanse_inputs(raw, warehouse)
+    inputs = cleanse_inputs(raw, warehouse, resume=resume)
     if strict:
         violations = materialize(validate(inputs), "violations")
         n = violations.count()
