@@ -19,26 +19,36 @@ class SnapshotError(FileNotFoundError):
     """A snapshot, or one of the tables the report needs, is absent."""
 
 
+def _selected(key: F.Column) -> F.Column:
+    return ~key.endswith("/") & key.endswith(".csv")
+
+
+def routed_table(key: F.Column) -> F.Column:
+    """'booking' for a selected key containing booking, else 'destination' for one
+    containing destination, else null."""
+    return F.when(_selected(key) & key.contains("booking"), F.lit("booking")).when(
+        _selected(key) & key.contains("destination"), F.lit("destination")
+    )
+
+
 def list_snapshot_objects(objects: DataFrame, snapshot_date: str) -> DataFrame:
     """Objects of the date with ``selected`` and ``routed_table``; fails if none exist."""
     key = F.col("object_key")
     listed = objects.select("object_key").filter(key.startswith(f"{snapshot_date}/"))
     if listed.isEmpty():
         raise SnapshotError(f"no objects under {snapshot_date}/")
-    selected = ~key.endswith("/") & key.endswith(".csv")
-    routed = F.when(selected & key.contains("booking"), F.lit("booking")).when(
-        selected & key.contains("destination"), F.lit("destination")
-    )
-    return listed.select("object_key", selected.alias("selected"), routed.alias("routed_table"))
+    return listed.select("object_key", _selected(key).alias("selected"), routed_table(key).alias("routed_table"))
 
 
 def routed_objects(objects: DataFrame, snapshot_date: str, table: str) -> DataFrame:
-    """Objects (with bodies) routed to ``table``; fails if there are none."""
-    routes = list_snapshot_objects(objects, snapshot_date).filter(F.col("routed_table") == table)
-    chosen = objects.filter(F.col("object_key").startswith(f"{snapshot_date}/")).join(
-        routes.select("object_key"), "object_key", "left_semi"
-    )
-    if routes.isEmpty():
+    """Objects (with bodies) routed to ``table``; fails if the date has no
+    objects or none is routed to ``table``.  Only keys are read for the checks."""
+    key = F.col("object_key")
+    dated = objects.filter(key.startswith(f"{snapshot_date}/"))
+    if dated.select("object_key").isEmpty():
+        raise SnapshotError(f"no objects under {snapshot_date}/")
+    chosen = dated.filter(routed_table(key) == table)
+    if chosen.select("object_key").isEmpty():
         raise SnapshotError(f"no {table} objects under {snapshot_date}/")
     return chosen
 
@@ -150,6 +160,7 @@ __all__ = [
     "decode_destinations",
     "list_snapshot_objects",
     "routed_objects",
+    "routed_table",
     "snapshot_bookings",
     "snapshot_destinations",
     "snapshot_duplicate_bookings",

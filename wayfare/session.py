@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -64,7 +63,6 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hashing every column places each row deterministically (a rerun task
-        # sees the same rows) without the sort a round-robin split needs.
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
+        # Round-robin depends on no column, so column pruning still reaches the scan.
+        return df.repartition(cores)
     return df

@@ -26,14 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.operators.report import totals_per_name
 from wayfare.operators.snapshot import decode_bookings, decode_destinations
+from wayfare.operators.snapshot import routed_table
 
 
 def route(objects: DataFrame, snapshot_date: str) -> DataFrame:
     """Objects of the date the report reads, with ``routed_table``."""
     key = F.col("object_key")
-    selected = key.startswith(f"{snapshot_date}/") & ~key.endswith("/") & key.endswith(".csv")
-    routed = F.when(key.contains("booking"), F.lit("booking")).when(key.contains("destination"), F.lit("destination"))
-    return objects.filter(selected).withColumn("routed_table", routed).filter(F.col("routed_table").isNotNull())
+    dated = objects.filter(key.startswith(f"{snapshot_date}/"))
+    return dated.withColumn("routed_table", routed_table(key)).filter(F.col("routed_table").isNotNull())
 
 
 @dataclass(frozen=True)
