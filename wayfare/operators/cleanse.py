@@ -133,7 +133,7 @@ def prepare_bookings(raw: DataFrame, mapping: DataFrame) -> PreparedBookings:
         ),
         "resolved-bookings",
     )
-    median = exact_median(parsed, "_cost")
+    median = exact_median(parsed, "_cost", cut_lineage=False)
     median_lit = F.lit(median.value).cast("decimal(18,6)")
     rows = parsed.select(
         "*",

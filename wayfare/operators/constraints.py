@@ -57,22 +57,67 @@ def _out_of_range(table: str, column: str) -> Column:
     return (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
 
 
+def _range_columns(table: str) -> list[str]:
+    return list(INTEGER_COLUMNS.get(table, ())) + list(MONEY_COLUMNS.get(table, ()))
+
+
+def _violation(rule: str, column: str, value: Column, length: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        F.lit(column).alias("column_name"),
+        value.cast("string").alias("value"),
+        (length if length is not None else F.lit(None)).cast("int").alias("chars"),
+    )
+
+
+def row_violations(table: str) -> Column:
+    """The row-local rules a row of ``table`` breaks, as an array of
+    ``struct<rule, column_name, value, chars>``: a null in a required column,
+    a season outside the four labels, text over its length, a number outside
+    its stored type.  The one definition behind the checks, the validation
+    and the quarantine."""
+    items = [F.when(F.col(c).isNull(), _violation("not_null", c, F.lit(None))) for c in _required(table)]
+    if table == "destination":
+        season = F.col("popular_season")
+        items.append(F.when(season.isNotNull() & ~season.isin(*SEASONS), _violation("enum", "popular_season", season)))
+    for column, limit in MAX_CHARS.get(table, {}).items():
+        c = F.col(column)
+        items.append(F.when(chars(c) > limit, _violation("length", column, c, chars(c))))
+    for column in _range_columns(table):
+        items.append(
+            F.when(
+                F.col(column).isNotNull() & _out_of_range(table, column),
+                _violation("numeric_range", column, _value_text(table, column)),
+            )
+        )
+    return F.filter(F.array(*items), lambda v: v.isNotNull())
+
+
+def _exploded(table: str, df: DataFrame) -> DataFrame:
+    return df.select(F.explode(row_violations(table)).alias("v")).select(
+        F.lit(table).alias("table_name"), "v.rule", "v.column_name", "v.value", "v.chars"
+    )
+
+
+def row_rule_counts(incoming: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, rule, column_name, value, chars, rows`` over all row-local rules,
+    one aggregation per table."""
+    parts = [
+        _exploded(table, df)
+        .groupBy("table_name", "rule", "column_name", "value")
+        .agg(F.max("chars").alias("chars"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+        for table, df in incoming.items()
+    ]
+    return _union_all(parts)
+
+
 # ---------------------------------------------------------------- summaries
 
 
 def check_not_null(incoming: dict[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, null_rows`` for required columns holding nulls."""
-    parts = []
-    for table, df in incoming.items():
-        cols = _required(table)
-        counted = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
-        parts.append(
-            counted.select(
-                F.lit(table).alias("table_name"),
-                F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in cols])).alias("x"),
-            ).select("table_name", "x.column_name", F.col("x.null_rows").cast("bigint").alias("null_rows"))
-        )
-    return _union_all(parts).filter(F.col("null_rows") > 0)
+    counts = row_rule_counts(incoming).filter(F.col("rule") == "not_null")
+    return counts.select("table_name", "column_name", F.col("rows").alias("null_rows"))
 
 
 def _key_counts(incoming: DataFrame, stored: DataFrame, column: str) -> DataFrame:
@@ -138,51 +183,30 @@ def check_foreign_key(bookings: DataFrame, parents: dict[str, DataFrame]) -> Dat
 
 def check_enum_season(destinations: DataFrame) -> DataFrame:
     """Seasons outside the four labels, with their row counts."""
-    return (
-        destinations.filter(F.col("popular_season").isNotNull() & ~F.col("popular_season").isin(*SEASONS))
-        .groupBy("popular_season")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    )
+    counts = row_rule_counts({"destination": destinations}).filter(F.col("rule") == "enum")
+    return counts.select(F.col("value").alias("popular_season"), "rows")
 
 
 def check_length(incoming: dict[str, DataFrame]) -> DataFrame:
     """Text values longer than their column allows."""
-    parts = []
-    for table, limits in MAX_CHARS.items():
-        if table not in incoming:
-            continue
-        for column, limit in limits.items():
-            over = incoming[table].select(F.col(column).alias("value")).filter(chars(F.col("value")) > limit)
-            parts.append(
-                over.groupBy("value").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    "value",
-                    chars(F.col("value")).cast("int").alias("chars"),
-                    F.lit(limit).cast("int").alias("max_chars"),
-                    "rows",
-                )
-            )
-    return _union_all(parts)
-
-
-def _range_columns(table: str) -> list[str]:
-    return list(INTEGER_COLUMNS.get(table, ())) + list(MONEY_COLUMNS.get(table, ()))
+    limits = F.create_map(
+        *[x for t, cols in MAX_CHARS.items() for c, n in cols.items() for x in (F.lit(f"{t}.{c}"), F.lit(n))]
+    )
+    counts = row_rule_counts(incoming).filter(F.col("rule") == "length")
+    return counts.select(
+        "table_name",
+        "column_name",
+        "value",
+        F.col("chars").cast("int").alias("chars"),
+        limits[F.concat_ws(".", "table_name", "column_name")].cast("int").alias("max_chars"),
+        "rows",
+    )
 
 
 def check_numeric_range(incoming: dict[str, DataFrame]) -> DataFrame:
     """Numbers that do not fit the stored types, as text, with their row counts."""
-    parts = []
-    for table, df in incoming.items():
-        for column in _range_columns(table):
-            bad = df.filter(F.col(column).isNotNull() & _out_of_range(table, column))
-            parts.append(
-                bad.select(_value_text(table, column).alias("value"))
-                .groupBy("value")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
-            )
-    return _union_all(parts)
+    counts = row_rule_counts(incoming).filter(F.col("rule") == "numeric_range")
+    return counts.select("table_name", "column_name", "value", "rows")
 
 
 def validation_report(
@@ -195,10 +219,7 @@ def validation_report(
     Empty exactly when the load may proceed.
     """
     s = F.col
-    not_null = check_not_null(incoming).select(
-        "table_name", F.lit("not_null").alias("rule"), "column_name",
-        F.lit(None).cast("string").alias("value"), s("null_rows").alias("violations"),
-    )
+    local = row_rule_counts(incoming).select("table_name", "rule", "column_name", "value", s("rows").alias("violations"))
     unique = check_unique(incoming, stored).select(
         "table_name", F.lit("unique").alias("rule"), "column_name", "value",
         (s("occurrences") - s("stored_occurrences")).alias("violations"),
@@ -207,17 +228,7 @@ def validation_report(
         F.lit("booking").alias("table_name"), F.lit("foreign_key").alias("rule"), "column_name",
         s("missing_id").cast("string").alias("value"), s("bookings").alias("violations"),
     )
-    enum = check_enum_season(incoming["destination"]).select(
-        F.lit("destination").alias("table_name"), F.lit("enum").alias("rule"),
-        F.lit("popular_season").alias("column_name"), s("popular_season").alias("value"), s("rows").alias("violations"),
-    )
-    length = check_length(incoming).select(
-        "table_name", F.lit("length").alias("rule"), "column_name", "value", s("rows").alias("violations")
-    )
-    numeric = check_numeric_range(incoming).select(
-        "table_name", F.lit("numeric_range").alias("rule"), "column_name", "value", s("rows").alias("violations")
-    )
-    out = _union_all([not_null, unique, foreign, enum, length, numeric])
+    out = _union_all([local, unique, foreign])
     return out.select(*[s(c) for c in VALIDATION_COLUMNS]).withColumn("violations", s("violations").cast("bigint"))
 
 
@@ -246,10 +257,6 @@ def _rule(name: str, broken: Column) -> Column:
     return F.when(broken, F.lit(name))
 
 
-def _reasons(rules: list[Column]) -> Column:
-    return F.array_sort(F.array_distinct(F.filter(F.array(*rules), lambda r: r.isNotNull())))
-
-
 def annotate(
     table: str,
     incoming: DataFrame,
@@ -265,21 +272,18 @@ def annotate(
     """
     df = already_loaded(incoming, stored, table) if resume else incoming.withColumn("_loaded", F.lit(False))
     checked = df.filter(~F.col("_loaded"))
-    rules = [_rule("not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _required(table)]))]
+    rules = []
     for column in UNIQUE_COLUMNS[table]:
         df = df.join(_repeated_keys(checked, stored, column), column, "left")
         rules.append(_rule("unique", F.col(f"_dup_{column}").isNotNull()))
-    if table == "destination":
-        rules.append(_rule("enum", F.col("popular_season").isNotNull() & ~F.col("popular_season").isin(*SEASONS)))
-    for column, limit in MAX_CHARS.get(table, {}).items():
-        rules.append(_rule("length", chars(F.col(column)) > limit))
-    for column in _range_columns(table):
-        rules.append(_rule("numeric_range", F.col(column).isNotNull() & _out_of_range(table, column)))
     for column, keys in (parents or {}).items():
         flag = f"_fk_{column}"
         df = df.join(keys.select(column, F.lit(True).alias(flag)), column, "left")
         rules.append(_rule("foreign_key", F.col(column).isNotNull() & F.col(flag).isNull()))
-    reasons = F.when(F.col("_loaded"), F.array().cast("array<string>")).otherwise(_reasons(rules))
+    local = F.transform(row_violations(table), lambda v: v["rule"])
+    every = F.concat(local, F.array(*rules)) if rules else local
+    broken = F.array_sort(F.array_distinct(F.filter(every, lambda r: r.isNotNull())))
+    reasons = F.when(F.col("_loaded"), F.array().cast("array<string>")).otherwise(broken)
     out = df.withColumn("reasons", reasons)
     return out.drop(*[c for c in out.columns if c.startswith(("_dup_", "_fk_"))])
 

@@ -20,7 +20,12 @@ class Median:
     value: Decimal | None
 
 
-def exact_median(values: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Median:
+def exact_median(
+    values: DataFrame,
+    col: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    cut_lineage: bool = True,
+) -> Median:
     """Exact median of a decimal column; nulls are skipped.
 
     The middle value, or the mean of the two middle values when the count is
@@ -28,14 +33,18 @@ def exact_median(values: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROW
     (value, count) pairs, so a value held by many rows costs one row; the
     middle ranks are then found with distributed positions.  Only the one or
     two values at the middle ranks reach the driver.
+
+    The pairs are read by three passes; with ``cut_lineage`` they are written
+    once first.  Pass False when ``values`` is itself a written table.
     """
-    counted = materialize(
+    counted = (
         values.select(F.col(col).alias("_v"))
         .filter(F.col("_v").isNotNull())
         .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("_n")),
-        "value-counts",
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    if cut_lineage:
+        counted = materialize(counted, "value-counts")
     sizes = counted.agg(F.sum("_n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     total = sizes["total"] or 0
     if total == 0:
