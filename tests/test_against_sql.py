@@ -34,6 +34,8 @@ PAIRS = {
     "assign_batches": numbering.BOOKING_BATCHES_SQL,
     "check_enum_season": constraints.ENUM_SEASON_VIOLATIONS_SQL,
     "check_length": constraints.LENGTH_VIOLATIONS_SQL,
+    "customer_booking_history": report.CUSTOMER_BOOKING_HISTORY_SQL,
+    "monthly_bookings_per_destination": report.MONTHLY_BOOKINGS_PER_DESTINATION_SQL,
 }
 
 

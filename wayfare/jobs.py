@@ -224,6 +224,20 @@ def destination_report_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_from_store(inputs.stored("destination"), inputs.stored("booking"))
 
 
+def customer_booking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored customer: bookings, value, passengers, first and last booking date."""
+    inputs = Inputs(spark, tables_dir)
+    return R.customer_booking_history(inputs.stored("customer"), inputs.stored("booking"))
+
+
+def monthly_bookings_per_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bookings, value and passengers per destination name and month."""
+    inputs = Inputs(spark, tables_dir)
+    return R.monthly_bookings_per_destination(
+        R.denormalize_bookings(inputs.stored("booking"), inputs.stored("destination"))
+    )
+
+
 def total_value_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bookings whose total is not exactly cost times passengers."""
     return R.total_value_mismatch(Inputs(spark, tables_dir).stored("booking"))

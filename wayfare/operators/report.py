@@ -217,3 +217,63 @@ WITH m AS (SELECT destination, count(*) AS matches FROM ({_mapping_sql()}) WHERE
 SELECT b.line_no, b.booking_id, b.destination, CAST(m.matches AS BIGINT) AS matches
 FROM ({_booking_scan_sql()}) b JOIN m ON b.destination = m.destination
 """
+
+
+def customer_booking_history(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per stored customer: bookings, exact value, passengers, first and last
+    booking date; customers without bookings get zeros and null dates.
+
+    Bookings are aggregated per customer before the join, so a customer
+    holding a large share of all bookings is reduced on every task first.
+    """
+    per_customer = bookings.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("bookings"),
+        F.sum(F.col("total_booking_value").cast("decimal(18,2)")).cast("decimal(20,2)").alias("total_value"),
+        F.sum(F.col("number_of_passengers").cast("bigint")).cast("bigint").alias("passengers"),
+        F.min("booking_date").alias("first_booking_date"),
+        F.max("booking_date").alias("last_booking_date"),
+    )
+    joined = customers.select("customer_id").join(per_customer, "customer_id", "left")
+    return joined.select(
+        "customer_id",
+        F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"),
+        F.coalesce("total_value", F.lit(0)).cast("decimal(20,2)").alias("total_value"),
+        F.coalesce("passengers", F.lit(0)).cast("bigint").alias("passengers"),
+        "first_booking_date",
+        "last_booking_date",
+    )
+
+
+def monthly_bookings_per_destination(denormalized: DataFrame) -> DataFrame:
+    """Bookings, exact value and passengers per destination name and booking month."""
+    return (
+        denormalized.filter(F.col("destination").isNotNull())
+        .withColumn("booking_month", F.trunc("booking_date", "month"))
+        .groupBy("destination", "booking_month")
+        .agg(
+            F.count("booking_id").cast("bigint").alias("bookings"),
+            F.sum(F.col("total_booking_value").cast("decimal(18,2)")).cast("decimal(20,2)").alias("total_value"),
+            F.sum(F.col("number_of_passengers").cast("bigint")).cast("bigint").alias("passengers"),
+        )
+    )
+
+
+CUSTOMER_BOOKING_HISTORY_SQL = """
+WITH b AS (
+  SELECT customer_id, count(*) AS bookings, sum(total_booking_value) AS total_value,
+         sum(number_of_passengers) AS passengers, min(booking_date) AS first_booking_date,
+         max(booking_date) AS last_booking_date
+  FROM booking_db GROUP BY customer_id
+)
+SELECT c.customer_id, CAST(coalesce(b.bookings, 0) AS BIGINT) AS bookings,
+       CAST(coalesce(b.total_value, 0) AS DECIMAL(20,2)) AS total_value,
+       CAST(coalesce(b.passengers, 0) AS BIGINT) AS passengers, b.first_booking_date, b.last_booking_date
+FROM customer_db c LEFT JOIN b ON c.customer_id = b.customer_id
+"""
+
+MONTHLY_BOOKINGS_PER_DESTINATION_SQL = f"""
+SELECT destination, CAST(date_trunc('month', booking_date) AS DATE) AS booking_month,
+       CAST(count(booking_id) AS BIGINT) AS bookings, CAST(sum(total_booking_value) AS DECIMAL(20,2)) AS total_value,
+       CAST(sum(number_of_passengers) AS BIGINT) AS passengers
+FROM ({DENORMALIZED_BOOKINGS_SQL}) GROUP BY destination, date_trunc('month', booking_date)
+"""
