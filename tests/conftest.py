@@ -15,6 +15,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

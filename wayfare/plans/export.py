@@ -114,7 +114,7 @@ def export_snapshot(
         cols = EXPORT_COLUMNS[table]
         rows = numbered[table].join(to_write, "object_key", "left_semi")
         texts = rows.select("object_key", "position", *[_as_text(table, c).alias(c) for c in cols])
-        store.put(encode_csv_objects(texts, cols))
+        store.put(encode_csv_objects(texts, cols), prefix=f"{snapshot_date}/{table}/")
     return manifest
 
 

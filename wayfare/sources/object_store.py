@@ -155,13 +155,14 @@ class ObjectStore:
         """Objects whose key starts with ``prefix`` (pushed down to the scan)."""
         return self.objects().filter(F.col("object_key").startswith(prefix))
 
-    def put(self, objects: DataFrame) -> None:
+    def put(self, objects: DataFrame, prefix: str = "") -> None:
         """Add objects (``object_key``, ``body``); keys already present are left alone.
 
         ``size_bytes`` is the body length and ``last_modified`` the time of
-        the write.
+        the write.  When every new key starts with ``prefix``, only existing
+        keys with that prefix are read to find the ones already present.
         """
-        existing = self.objects().select("object_key")
+        existing = self.with_prefix(prefix).select("object_key")
         new = objects.join(existing, "object_key", "left_anti")
         (
             new.select(

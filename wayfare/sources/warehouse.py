@@ -57,6 +57,20 @@ class Warehouse:
             out = out.unionByName(conform(spread(f), table))
         return out
 
+    def create_tables(self, database: str) -> None:
+        """Declare the three stored tables in the session catalog, unless they
+        exist, as Parquet tables over this warehouse's locations.
+
+        Parquet tables do not enforce keys, lengths or the season labels; the
+        load enforces them (see ``wayfare.operators.constraints``).
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for t in TABLES:
+            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_SCHEMAS[t].fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{t} ({cols}) USING parquet LOCATION '{self.location(t)}'"
+            )
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows to ``table``; nothing already stored is touched."""
         conform(df, table).write.mode("append").parquet(self.location(table))
