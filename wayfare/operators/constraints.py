@@ -120,8 +120,17 @@ def check_not_null(incoming: dict[str, DataFrame]) -> DataFrame:
     return counts.select("table_name", "column_name", F.col("rows").alias("null_rows"))
 
 
-def _key_counts(incoming: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """Per non-null value of ``column``: occurrences among incoming and stored rows."""
+def _key_counts(incoming: DataFrame, stored: DataFrame, column: str, incoming_only: bool = False) -> DataFrame:
+    """Per non-null value of ``column``: occurrences among incoming and stored rows.
+
+    With ``incoming_only`` only values held by an incoming row are counted:
+    the stored side is first cut down to those values by a semi-join, so a
+    large stored table is not shuffled whole for a small load (the planner
+    may broadcast the incoming keys and filter the stored scan in place).
+    """
+    if incoming_only:
+        keys = incoming.select(column).filter(F.col(column).isNotNull()).distinct()
+        stored = stored.select(column).join(keys, column, "left_semi")
     tagged = incoming.select(F.col(column).alias("_key"), F.lit(1).alias("_in"), F.lit(0).alias("_st")).unionByName(
         stored.select(F.col(column).alias("_key"), F.lit(0).alias("_in"), F.lit(1).alias("_st"))
     )
@@ -132,12 +141,17 @@ def _key_counts(incoming: DataFrame, stored: DataFrame, column: str) -> DataFram
     )
 
 
-def check_unique(incoming: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
-    """Values of unique columns occurring more than once over stored plus incoming rows."""
+def check_unique(
+    incoming: dict[str, DataFrame], stored: dict[str, DataFrame], incoming_only: bool = False
+) -> DataFrame:
+    """Values of unique columns occurring more than once over stored plus incoming rows.
+
+    ``incoming_only`` skips values held by stored rows alone.
+    """
     parts = []
     for table, df in incoming.items():
         for column in UNIQUE_COLUMNS[table]:
-            counts = _key_counts(df, stored[table], column)
+            counts = _key_counts(df, stored[table], column, incoming_only)
             parts.append(
                 counts.filter(F.col("_in") + F.col("_st") > 1).select(
                     F.lit(table).alias("table_name"),
@@ -220,7 +234,7 @@ def validation_report(
     """
     s = F.col
     local = row_rule_counts(incoming).select("table_name", "rule", "column_name", "value", s("rows").alias("violations"))
-    unique = check_unique(incoming, stored).select(
+    unique = check_unique(incoming, stored, incoming_only=True).select(
         "table_name", F.lit("unique").alias("rule"), "column_name", "value",
         (s("occurrences") - s("stored_occurrences")).alias("violations"),
     ).filter(s("violations") > 0)
@@ -247,7 +261,7 @@ def already_loaded(incoming: DataFrame, stored: DataFrame, table: str) -> DataFr
 
 def _repeated_keys(incoming: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """Keys held by more than one incoming row, or by an incoming and a stored row."""
-    counts = _key_counts(incoming, stored, column)
+    counts = _key_counts(incoming, stored, column, incoming_only=True)
     return counts.filter((F.col("_in") > 1) | ((F.col("_in") > 0) & (F.col("_st") > 0))).select(
         F.col("_key").alias(column), F.lit(True).alias(f"_dup_{column}")
     )
