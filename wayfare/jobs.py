@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import cleanse as C
+from wayfare.operators import constraints as K
 from wayfare.operators import report as R
 from wayfare.operators import snapshot as S
 from wayfare.operators.numbering import assign_batches as _assign_batches
@@ -22,7 +23,11 @@ from wayfare.operators.numbering import assign_serial_ids as _assign_serial_ids
 from wayfare.operators.numbering import batch_count
 from wayfare.operators.stats import approx_median
 from wayfare.functions.text import exact_decimal
+from wayfare.plans import daily as D
+from wayfare.plans import export as E
+from wayfare.plans import load as L
 from wayfare.plans.report import report_from_cleansed, report_from_snapshot, report_from_store
+from wayfare.session import new_run_folder
 from wayfare.sources.object_store import ObjectStore
 from wayfare.sources.raw_files import read_raw_file
 from wayfare.sources.tables import TableFolder
@@ -323,49 +328,37 @@ def report_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleansed(spark: SparkSession, tables_dir: str):
-    from wayfare.plans.load import cleanse_inputs
-
+    """The folder's raw files cleansed against its stored tables."""
     inputs = Inputs(spark, tables_dir)
-    return inputs, cleanse_inputs({t: inputs.raw(t) for t in ("customer", "destination", "booking")}, inputs.warehouse())
+    return inputs, L.cleanse_inputs({t: inputs.raw(t) for t in ("customer", "destination", "booking")}, inputs.warehouse())
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls left in required columns of the cleansed incoming rows."""
-    from wayfare.operators.constraints import check_not_null as check
-
-    return check(_cleansed(spark, tables_dir)[1].cleansed)
+    return K.check_not_null(_cleansed(spark, tables_dir)[1].cleansed)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids and emails that would occur more than once once incoming rows join stored ones."""
-    from wayfare.operators.constraints import check_unique as check
-
     c = _cleansed(spark, tables_dir)[1]
-    return check(c.cleansed, c.stored)
+    return K.check_unique(c.cleansed, c.stored)
 
 
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming bookings whose customer or destination exists nowhere."""
-    from wayfare.operators.constraints import check_foreign_key as check
-    from wayfare.plans.load import incoming_parents
-
     c = _cleansed(spark, tables_dir)[1]
-    return check(c.cleansed["booking"], incoming_parents(c))
+    return K.check_foreign_key(c.cleansed["booking"], L.incoming_parents(c))
 
 
 def check_enum_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming seasons, once capitalized, outside Spring, Summer, Autumn, Winter."""
-    from wayfare.operators.constraints import check_enum_season as check
-
-    return check(C.cleanse_destinations(Inputs(spark, tables_dir).raw("destination")))
+    return K.check_enum_season(C.cleanse_destinations(Inputs(spark, tables_dir).raw("destination")))
 
 
 def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming text values longer than their column allows."""
-    from wayfare.operators.constraints import check_length as check
-
     inputs = Inputs(spark, tables_dir)
-    return check(
+    return K.check_length(
         {
             "customer": C.cleanse_customers(inputs.raw("customer")),
             "destination": C.cleanse_destinations(inputs.raw("destination")),
@@ -375,9 +368,7 @@ def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_numeric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming numbers that do not fit the stored money and integer types."""
-    from wayfare.operators.constraints import check_numeric_range as check
-
-    return check(_cleansed(spark, tables_dir)[1].cleansed)
+    return K.check_numeric_range(_cleansed(spark, tables_dir)[1].cleansed)
 
 
 def validate_load_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,31 +377,23 @@ def validate_load_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the violations without writing anything; :func:`wayfare.plans.load.load_star_schema`
     with ``strict=True`` raises on a non-empty result before any write.
     """
-    from wayfare.plans.load import validate
 
-    return validate(_cleansed(spark, tables_dir)[1])
+    return L.validate(_cleansed(spark, tables_dir)[1])
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the load would set aside, with every rule each breaks."""
-    from wayfare.plans.load import plan_load, quarantined_rows
+    plan = L.plan_load(_cleansed(spark, tables_dir)[1])
+    return L.quarantined_rows(plan).select("table_name", "row_id", "line_no", "reasons")
 
-    plan = plan_load(_cleansed(spark, tables_dir)[1])
-    return quarantined_rows(plan).select("table_name", "row_id", "line_no", "reasons")
-
-
-def _run_load(spark: SparkSession, tables_dir: str, name: str, resume: bool, runs: int = 1):
-    from wayfare.plans.load import load_star_schema as load
-    from wayfare.session import new_run_folder
 
+def _run_load(spark: SparkSession, tables_dir: str, name: str, resume: bool) -> DataFrame:
+    """Load into a warehouse layered over the folder's stored tables, below a fresh run folder."""
     inputs = Inputs(spark, tables_dir)
     run = new_run_folder(spark, name)
     warehouse = Warehouse.create(spark, f"{run}/warehouse", inputs.stored_paths())
-    summary = None
-    for _ in range(runs):
-        raw = {t: inputs.raw(t) for t in ("customer", "destination", "booking")}
-        summary = load(raw, warehouse, f"{run}/quarantine", resume=resume)
-    return summary, warehouse, run
+    raw = {t: inputs.raw(t) for t in ("customer", "destination", "booking")}
+    return L.load_star_schema(raw, warehouse, f"{run}/quarantine", resume=resume)
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,22 +402,20 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     Passing rows are appended below a fresh run folder; the stored tables of
     the folder are read, never changed.
     """
-    summary, _, _ = _run_load(spark, tables_dir, "load", resume=False)
+    summary = _run_load(spark, tables_dir, "load", resume=False)
     return summary.select("table_name", "rows_read", "rows_cleansed", "rows_quarantined", "rows_appended")
 
 
 def resume_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load rerun after a stop: rows already stored verbatim are skipped."""
-    summary, _, _ = _run_load(spark, tables_dir, "resume-load", resume=True)
-    return summary
+    return _run_load(spark, tables_dir, "resume-load", resume=True)
 
 
 # ---------------------------------------------------------------- export and daily run
 
 
 def _run_store(spark: SparkSession, inputs: Inputs, name: str) -> ObjectStore:
-    from wayfare.session import new_run_folder
-
+    """A store layered over the folder's objects, writing below a fresh run folder."""
     return ObjectStore.create(spark, f"{new_run_folder(spark, name)}/bucket", inputs.folder.location("bucket_object"))
 
 
@@ -444,38 +425,30 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     Objects are added to a store layered over the folder's objects, below a
     fresh run folder.
     """
-    from wayfare.plans.export import export_snapshot as export
 
     inputs = Inputs(spark, tables_dir)
     store = _run_store(spark, inputs, "export")
-    return export(store, inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), EXPORT_DATE)
+    return E.export_snapshot(store, inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), EXPORT_DATE)
 
 
 def resume_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart the export of the last snapshot: only missing batches are written."""
-    from wayfare.plans.export import export_snapshot as export
-
     inputs = Inputs(spark, tables_dir)
     store = _run_store(spark, inputs, "resume-export")
-    return export(store, inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), SNAPSHOT_DATE)
+    return E.export_snapshot(store, inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), SNAPSHOT_DATE)
 
 
 def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored batches of the last snapshot whose row count an export would now change."""
-    from wayfare.plans.export import stale_batches as stale
-
     inputs = Inputs(spark, tables_dir)
-    return stale(inputs.store(), inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), SNAPSHOT_DATE)
+    return E.stale_batches(inputs.store(), inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), SNAPSHOT_DATE)
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files, export the next snapshot, report from that snapshot."""
-    from wayfare.plans.daily import daily_run as run
-    from wayfare.session import new_run_folder
-
     inputs = Inputs(spark, tables_dir)
     folder = new_run_folder(spark, "daily")
     warehouse = Warehouse.create(spark, f"{folder}/warehouse", inputs.stored_paths())
     store = ObjectStore.create(spark, f"{folder}/bucket", inputs.folder.location("bucket_object"))
     raw = {t: inputs.raw(t) for t in ("customer", "destination", "booking")}
-    return run(raw, warehouse, store, f"{folder}/quarantine", EXPORT_DATE)
+    return D.daily_run(raw, warehouse, store, f"{folder}/quarantine", EXPORT_DATE)
