@@ -23,6 +23,7 @@ from wayfare.schema import (
     MAX_CHARS,
     MONEY_COLUMNS,
     MONEY_MAX,
+    PRIMARY_KEYS,
     SEASONS,
     STORED_SCHEMAS,
     UNIQUE_COLUMNS,
@@ -165,26 +166,33 @@ def check_unique(
 
 
 def parent_keys(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """Distinct non-null keys of a parent table: stored plus incoming rows."""
-    return (
-        stored.select(column)
-        .unionByName(incoming.select(column))
-        .filter(F.col(column).isNotNull())
-        .distinct()
-    )
+    """Non-null keys of a parent table: stored plus incoming rows (repeats kept;
+    the checks reduce them to the referenced keys)."""
+    return stored.select(column).unionByName(incoming.select(column)).filter(F.col(column).isNotNull())
+
+
+def referenced_parents(children: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The distinct parent keys that ``children`` reference through ``column``.
+
+    The parent keys are semi-joined to the referenced ones, which a daily
+    load holds few of (the planner may broadcast them), so the parent table is
+    filtered where it is read instead of being shuffled whole.
+    """
+    referenced = children.select(column).filter(F.col(column).isNotNull()).distinct()
+    return keys.select(column).join(referenced, column, "left_semi").distinct()
 
 
 def check_foreign_key(bookings: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """``column_name, missing_id, bookings``: references to keys no parent row holds.
 
-    ``parents`` maps the referencing column to the distinct keys of its parent.
-    Bookings are counted per key first, so the anti-join only shuffles
-    distinct keys.
+    ``parents`` maps the referencing column to the keys of its parent.
+    Bookings are counted per key first, so a hot customer is one row before
+    any join.
     """
     parts = []
     for column, keys in parents.items():
         per_key = bookings.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("bookings"))
-        missing = per_key.join(keys, column, "left_anti")
+        missing = per_key.join(referenced_parents(per_key, keys, column), column, "left_anti")
         parts.append(
             missing.select(
                 F.lit(column).alias("column_name"),
@@ -252,7 +260,10 @@ def validation_report(
 def already_loaded(incoming: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """Add ``_loaded``: the row equals, in every stored column, a stored row."""
     cols = _required(table)
-    same = stored.select(*cols)
+    key = PRIMARY_KEYS[table]
+    # Only stored rows whose id an incoming row carries can be equal to one.
+    ids = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
+    same = stored.select(*cols).join(ids, key, "left_semi")
     # Semi and anti joins never multiply incoming rows, whatever the stored side holds.
     loaded = incoming.join(same, cols, "left_semi").withColumn("_loaded", F.lit(True))
     fresh = incoming.join(same, cols, "left_anti").withColumn("_loaded", F.lit(False))
@@ -292,7 +303,8 @@ def annotate(
         rules.append(_rule("unique", F.col(f"_dup_{column}").isNotNull()))
     for column, keys in (parents or {}).items():
         flag = f"_fk_{column}"
-        df = df.join(keys.select(column, F.lit(True).alias(flag)), column, "left")
+        present = referenced_parents(incoming, keys, column).withColumn(flag, F.lit(True))
+        df = df.join(present, column, "left")
         rules.append(_rule("foreign_key", F.col(column).isNotNull() & F.col(flag).isNull()))
     local = F.transform(row_violations(table), lambda v: v["rule"])
     every = F.concat(local, F.array(*rules)) if rules else local
