@@ -12,6 +12,7 @@ from wayfare.sources.object_store import ObjectStore, body_text
 
 
 def _tables(spark, n_bookings, names=None):
+    """Made-up stored tables for the tests."""
     names = names or ["Paris", "Oslo", 'Nolo, "Old" Town', "Évora"]
     customers = spark.createDataFrame(
         [(i, f"F{i}", f"L{i}", f"u{i}@example.com", f"555-{i:04d}") for i in range(1, 8)], STORED_SCHEMAS["customer"]

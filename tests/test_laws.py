@@ -63,3 +63,10 @@ def test_second_export_writes_nothing(spark, small_tables, scratch):
     stale_first = {(r.table_name, r.batch) for r in first.filter("status = 'stale'").collect()}
     stale_second = {(r.table_name, r.batch) for r in second.filter("status = 'stale'").collect()}
     assert stale_first == stale_second
+
+
+def test_stale_batches_are_the_stale_rows_of_a_resumed_export(spark, small_tables):
+    stale = {(r.table_name, r.batch, r.current_rows) for r in jobs.stale_batches(spark, small_tables).collect()}
+    resumed = jobs.resume_export(spark, small_tables).filter(F.col("status") == "stale")
+    assert stale == {(r.table_name, r.batch, r.row_count) for r in resumed.collect()}
+    assert stale

@@ -118,23 +118,42 @@ def export_snapshot(
     return manifest
 
 
-def stale_batches(store: ObjectStore, customers: DataFrame, destinations: DataFrame, bookings: DataFrame, snapshot_date: str) -> DataFrame:
-    """Stored batch objects of the date whose row count differs from what an export gives now."""
+def stale_batches(
+    store: ObjectStore,
+    customers: DataFrame,
+    destinations: DataFrame,
+    bookings: DataFrame,
+    snapshot_date: str,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Stored batch objects of the date whose row count differs from what an export gives now.
+
+    Batches are consecutive slices in key order, so batch n of a table of N
+    rows holds ``min(batch_size, N - batch_size * (n - 1))`` rows (0 past the
+    end): only the row count of each table is needed, not the numbering.
+    """
     from wayfare.operators.snapshot import batch_objects
 
-    numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date)
-    manifest = batch_manifest(numbered).select("table_name", "batch", "row_count")
+    sizes = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(table).alias("table_name"), "_n")
+            for table, df in export_rows(customers, destinations, bookings).items()
+        ],
+    )
     objects = batch_objects(store.with_prefix(f"{snapshot_date}/")).filter(
         (F.col("snapshot_date") == F.lit(snapshot_date).cast("date")) & F.col("table_name").isin(*TABLES)
     )
     counted = objects.select("object_key", "table_name", "batch").join(
         count_data_rows(objects), "object_key"
     )
-    out = counted.join(manifest, ["table_name", "batch"], "left").select(
+    current = F.greatest(F.lit(0), F.least(F.lit(batch_size), F.col("_n") - F.lit(batch_size) * (F.col("batch") - 1)))
+    # sizes holds one row per table.
+    out = counted.join(F.broadcast(sizes), "table_name").select(
         "table_name",
         "batch",
         "object_key",
         F.col("data_rows").cast("bigint").alias("stored_rows"),
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("current_rows"),
+        current.cast("bigint").alias("current_rows"),
     )
     return out.filter(F.col("stored_rows") != F.col("current_rows"))
