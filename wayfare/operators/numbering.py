@@ -103,14 +103,9 @@ def assign_serial_ids(
 ) -> DataFrame:
     """Give ``rows`` the ids M+1, M+2, ... in ``order``, where M is the largest
     id in ``used_ids`` (0 when there is none), so no id collides."""
-    top = used_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_top"))
+    top = used_ids.agg(F.max(id_col)).first()[0] or 0
     ranked = global_positions(rows, order, out="_serial", rows_per_bucket=rows_per_bucket)
-    # top is a single row.
-    return (
-        ranked.crossJoin(F.broadcast(top))
-        .withColumn(id_col, F.col("_top") + F.col("_serial"))
-        .drop("_top", "_serial")
-    )
+    return ranked.withColumn(id_col, (F.lit(top) + F.col("_serial")).cast("bigint")).drop("_serial")
 
 
 # ---------------------------------------------------------------- the same, as SQL (DuckDB dialect)

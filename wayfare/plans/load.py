@@ -136,7 +136,8 @@ def load_summary(plan: LoadPlan) -> DataFrame:
             F.count(F.when(F.col("_loaded"), 1)).alias("rows_already_loaded"),
             F.count(F.when(F.size("reasons") > 0, 1)).alias("rows_quarantined"),
         )
-        parts.append(read.crossJoin(counts).select(F.lit(table).alias("table_name"), "*"))
+        name = F.lit(table).alias("table_name")
+        parts.append(read.select(name, "*").join(counts.select(name, "*"), "table_name"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     cols = ["rows_read", "rows_cleansed", "rows_already_loaded", "rows_quarantined"]
     out = out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in cols])
