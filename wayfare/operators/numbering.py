@@ -55,14 +55,22 @@ def global_positions(
     # Range buckets: equal keys never straddle two buckets and bucket ids
     # follow key order.  Writing the assignment once pins it, so the totals
     # and the numbering below see the same buckets even if a task is rerun.
-    ranged = materialize(df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()), "ranges")
+    ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    if weight is None:
+        # Rows are numbered inside their range partition in the same stage:
+        # sorted, then counted by monotonically_increasing_id, whose lower 33
+        # bits are the record's index within the partition.  No second shuffle.
+        ranged = ranged.sortWithinPartitions(*order).withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_bucket").cast("bigint"), 33) + 1
+        )
+    ranged = materialize(ranged, "ranges")
     sizes = ranged.groupBy("_bucket").agg(F.sum(w_col).alias("_size"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(*order)
     if weight is None:
-        local = F.row_number().over(inside).cast("bigint")
+        local = F.col("_local")
     else:
+        inside = Window.partitionBy("_bucket").orderBy(*order)
         local = F.sum(w_col).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # offsets has one row per bucket, a bound fixed above: safe to broadcast.
     return (
