@@ -55,19 +55,23 @@ def _key(row):
     return repr(row)
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+def _duck(folder):
     con = duckdb.connect()
-    folder = f"{data_root}/sf0.01"
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(data_root):
+    return {name: _duck(f"{data_root}/{name}") for name in ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_sql(spark, data_root, duck, name):
-    ours = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, f"{data_root}/sf0.01").collect()]
-    theirs = [tuple(_norm(v) for v in r) for r in duck.execute(PAIRS[name]).fetchall()]
+def test_job_matches_sql(spark, data_root, duck, name, folder):
+    ours = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, f"{data_root}/{folder}").collect()]
+    theirs = [tuple(_norm(v) for v in r) for r in duck[folder].execute(PAIRS[name]).fetchall()]
     assert len(ours) == len(theirs)
     assert sorted(ours, key=_key) == sorted(theirs, key=_key)
 
