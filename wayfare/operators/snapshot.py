@@ -40,17 +40,34 @@ def list_snapshot_objects(objects: DataFrame, snapshot_date: str) -> DataFrame:
     return listed.select("object_key", _selected(key).alias("selected"), routed_table(key).alias("routed_table"))
 
 
-def routed_objects(objects: DataFrame, snapshot_date: str, table: str) -> DataFrame:
-    """Objects (with bodies) routed to ``table``; fails if the date has no
-    objects or none is routed to ``table``.  Only keys are read for the checks."""
+def require_tables(objects: DataFrame, snapshot_date: str, tables) -> None:
+    """Fail unless the date has objects and at least one is routed to each of
+    ``tables``.  One aggregation over the keys of the date answers all checks."""
     key = F.col("object_key")
-    dated = objects.filter(key.startswith(f"{snapshot_date}/"))
-    if dated.select("object_key").isEmpty():
+    counts = (
+        objects.select("object_key")
+        .filter(key.startswith(f"{snapshot_date}/"))
+        .agg(
+            F.count(F.lit(1)).alias("_all"),
+            *[F.count(F.when(routed_table(key) == t, 1)).alias(t) for t in tables],
+        )
+        .first()
+    )
+    if not counts["_all"]:
         raise SnapshotError(f"no objects under {snapshot_date}/")
-    chosen = dated.filter(routed_table(key) == table)
-    if chosen.select("object_key").isEmpty():
-        raise SnapshotError(f"no {table} objects under {snapshot_date}/")
-    return chosen
+    for t in tables:
+        if not counts[t]:
+            raise SnapshotError(f"no {t} objects under {snapshot_date}/")
+
+
+def routed_objects(objects: DataFrame, snapshot_date: str, table: str, checked: bool = False) -> DataFrame:
+    """Objects (with bodies) routed to ``table``; fails if the date has no
+    objects or none is routed to ``table`` (unless ``checked`` says the caller
+    already made sure).  Only keys are read for the checks."""
+    if not checked:
+        require_tables(objects, snapshot_date, [table])
+    key = F.col("object_key")
+    return objects.filter(key.startswith(f"{snapshot_date}/")).filter(routed_table(key) == table)
 
 
 BOOKING_FIELDS = (
@@ -96,12 +113,12 @@ def decode_destinations(objects: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_bookings(objects: DataFrame, snapshot_date: str) -> DataFrame:
-    return decode_bookings(routed_objects(objects, snapshot_date, "booking"))
+def snapshot_bookings(objects: DataFrame, snapshot_date: str, checked: bool = False) -> DataFrame:
+    return decode_bookings(routed_objects(objects, snapshot_date, "booking", checked))
 
 
-def snapshot_destinations(objects: DataFrame, snapshot_date: str) -> DataFrame:
-    return decode_destinations(routed_objects(objects, snapshot_date, "destination"))
+def snapshot_destinations(objects: DataFrame, snapshot_date: str, checked: bool = False) -> DataFrame:
+    return decode_destinations(routed_objects(objects, snapshot_date, "destination", checked))
 
 
 def batch_objects(objects: DataFrame) -> DataFrame:
@@ -155,6 +172,7 @@ def snapshot_duplicate_bookings(bookings: DataFrame) -> DataFrame:
 
 __all__ = [
     "SnapshotError",
+    "require_tables",
     "batch_objects",
     "decode_bookings",
     "decode_destinations",
