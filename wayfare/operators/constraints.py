@@ -1,11 +1,15 @@
 """The warehouse's integrity rules as set-based checks.
 
 Parquet tables do not enforce keys, lengths or enumerations, so every rule of
-the star schema is a query here.  The ``check_*`` functions summarise
-violations of the incoming cleansed rows; ``annotate_*`` attach to every
-incoming row the list of rules it breaks, which drives the quarantine of the
-load.  All checks aggregate before they join, so hot keys are reduced on
-every task before any shuffle.
+the star schema is a query here.  :func:`row_violations` defines the rules a
+row breaks on its own (nulls, season labels, lengths, numeric ranges); the
+``check_*`` functions summarise violations of the incoming cleansed rows;
+:func:`validation_report` lists them all for the strict load; and
+:func:`annotate` attaches to every incoming row the sorted rules it breaks,
+including repeated keys and missing parents, which drives the quarantine.
+Checks aggregate before they join, so hot keys are reduced on every task
+before any shuffle, and stored tables are cut down to the keys incoming rows
+hold before they meet them.
 """
 
 from __future__ import annotations
