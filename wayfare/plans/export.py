@@ -110,11 +110,14 @@ def export_snapshot(
     manifest = batch_manifest(numbered)
     manifest = materialize(with_status(manifest, stored_batch_rows(store, snapshot_date, manifest)), "manifest")
     to_write = manifest.filter(F.col("status") == "written").select("object_key")
+    encoded = []
     for table in TABLES:
         cols = EXPORT_COLUMNS[table]
         rows = numbered[table].join(to_write, "object_key", "left_semi")
         texts = rows.select("object_key", "position", *[_as_text(table, c).alias(c) for c in cols])
-        store.put(encode_csv_objects(texts, cols), prefix=f"{snapshot_date}/{table}/")
+        encoded.append(encode_csv_objects(texts, cols))
+    # One append for the three tables' objects.
+    store.put(reduce(lambda a, b: a.unionByName(b), encoded), prefix=f"{snapshot_date}/")
     return manifest
 
 
