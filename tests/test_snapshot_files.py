@@ -33,3 +33,14 @@ def test_file_layout_round_trip_and_rerun(spark, scratch):
     # a rerun adds no file
     write_snapshot_files(_texts(numbered, "booking"), root, "booking", "2026-02-01", cols)
     assert [f for f in os.listdir(f"{folder}/batch=3") if f.endswith(".csv.gz")] == files
+
+
+def test_export_plan_writes_every_table(spark, scratch):
+    from wayfare.plans.export import export_snapshot_files
+
+    customers, destinations, bookings = _tables(spark, 75)
+    export_snapshot_files(f"{scratch}/snap", customers, destinations, bookings, "2026-02-02")
+    for table, df in (("customer", customers), ("destination", destinations)):
+        back = read_snapshot_files(spark, f"{scratch}/snap", table, "2026-02-02", EXPORT_COLUMNS[table])
+        assert back.count() == df.count()
+    assert read_snapshot_files(spark, f"{scratch}/snap", "booking", "2026-02-02", EXPORT_COLUMNS["booking"]).count() == 75

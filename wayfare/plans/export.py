@@ -160,3 +160,22 @@ def stale_batches(
         current.cast("bigint").alias("current_rows"),
     )
     return out.filter(F.col("stored_rows") != F.col("current_rows"))
+
+
+def export_snapshot_files(
+    root: str,
+    customers: DataFrame,
+    destinations: DataFrame,
+    bookings: DataFrame,
+    snapshot_date: str,
+    batch_size: int = BATCH_SIZE,
+) -> None:
+    """Export the snapshot as partitioned gzip CSV files below ``root``
+    (``<table>/snapshot_date=<d>/batch=<n>/``), writing only missing batches."""
+    from wayfare.sinks.snapshot_files import write_snapshot_files
+
+    numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date, batch_size)
+    for table in TABLES:
+        cols = EXPORT_COLUMNS[table]
+        texts = numbered[table].select("batch", "position", *[_as_text(table, c).alias(c) for c in cols])
+        write_snapshot_files(texts, root, table, snapshot_date, cols)

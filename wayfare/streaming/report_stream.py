@@ -89,3 +89,25 @@ class StreamingReport:
             F.coalesce("value", F.lit(0)).cast("bigint").alias("total_booking_value_per_destination"),
             F.coalesce("passengers", F.lit(0)).cast("bigint").alias("total_passengers_booked_per_destination"),
         ).orderBy(F.asc_nulls_last("destination"))
+
+
+def watch_folder(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    snapshot_date: str,
+    files_per_trigger: int = 100,
+    trigger: dict | None = None,
+) -> tuple[StreamingReport, StreamingQuery]:
+    """Keep the report of ``snapshot_date`` current over object files landing in ``landing``.
+
+    Files hold object rows (``object_key, size_bytes, last_modified, body``)
+    and are taken oldest first, ``files_per_trigger`` per micro-batch.  The
+    state and partial results live below ``root``; starting again with the
+    same ``root`` resumes where the last run stopped.
+    """
+    from wayfare.sources.object_store import OBJECT_SCHEMA
+
+    source = spark.readStream.schema(OBJECT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    report = StreamingReport(root)
+    return report, report.start(source, snapshot_date, trigger)
