@@ -1,0 +1,43 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayfare.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for every node on an edge of ``edges(a, b)``.
+
+    The component id is the smallest node of the component.  Each round maps
+    every node to its smallest neighbour and replaces the edges by the edges
+    between those, which shrinks the graph by half at least; the maps are then
+    applied one after the other.  Edges and maps are written between rounds,
+    so a lost executor costs one round at most, a hot node is an ordinary
+    skewed join key, and nothing is gathered on one machine.  Null ends and
+    edges from a node to itself are ignored.
+    """
+    edges = materialize(edges.select("a", "b").filter("a <> b"), "edges")
+    maps = []
+    while not edges.isEmpty():
+        ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
+        nearest = materialize(nearest.select("node", F.least("node", "to").alias("to")), "nearest")
+        maps.append(nearest)
+        edges = (
+            edges.join(nearest.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
+            .join(nearest.select(F.col("node").alias("b"), F.col("to").alias("b2")), "b")
+            .filter("a2 <> b2")
+            .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
+            .distinct()
+        )
+        edges = materialize(edges, "edges")
+    if not maps:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
+    found = maps[0]
+    for step in maps[1:]:
+        onward = step.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        found = found.join(onward, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
+    return found.withColumnRenamed("to", "component_id")
