@@ -7,8 +7,9 @@ with it.
 * Search.  Two sets with a Jaccard similarity of at least ``percent`` % differ
   in at most D n-grams, where D follows from their sizes.  Cut into more than
   D fragments, they agree on a whole fragment.  So only documents that share a
-  fragment can link, whatever else many documents have in common; no list of
-  frequent n-grams is needed and no link can be missed.
+  fragment can link, and no link can be missed.  N-grams of passages that many
+  documents repeat are left out of the fragments, which changes none of this
+  and keeps unrelated documents apart.
 * Count.  Documents connected by shared fragments form a family.  Inside a
   family, the overlap of every pair is counted fragment by fragment and summed
   per pair.  A large family is dealt out as pairs of tiles, and a tile pair
@@ -41,6 +42,13 @@ TILE_DOCS, TILE_NGRAMS = 1024, 1 << 20
 #: Distinct n-grams whose partial overlaps are counted at once.
 FRAGMENT_COLUMNS = 2048
 
+#: An n-gram in this many documents is frequent.
+FREQUENT = 30
+#: Places of the table in which frequent n-grams are counted.
+PLACES = 1 << 22
+#: Fragments for every difference that there may be.
+SPARE = 1.3
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = byte_table(b" \t\n\v\f\r")
 
@@ -93,7 +101,7 @@ def _levels(size: int, percent: int) -> range:
 def fragment_count(level: int, percent: int) -> tuple[int, int]:
     """``(differences, fragments)`` of a level.
 
-    There are more fragments than differences, with some to spare so that
+    There are more fragments than differences, with enough to spare that
     hardly any set leaves so many fragments empty that its filled ones could
     all be hit by differences.
     """
@@ -102,23 +110,54 @@ def fragment_count(level: int, percent: int) -> tuple[int, int]:
     if not most:
         return 0, 1
     empty = math.exp(-top / LEVEL_RATIO / (most + 1)) * (most + 1)
-    return most, most + 1 + math.ceil(empty + 4 * math.sqrt(empty))
+    return most, max(most + 1 + math.ceil(empty + 4 * math.sqrt(empty)), math.ceil(SPARE * (most + 1)))
+
+
+def _place(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def _frequent(documents: DataFrame, n: int) -> np.ndarray:
+    """Which of ``PLACES`` hold an n-gram of ``FREQUENT`` documents or more.
+
+    Each task counts all of its documents in a table of fixed size and reports
+    the places that stand out from the mass of single n-grams; the reports are
+    added up.  A frequent n-gram that is missed costs time, not links.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PLACES, np.int32)
+        for rows in text_slices(batches, "text"):
+            sets = list(ngram_sets(rows.column("text"), n))
+            counts += np.bincount(_place(np.concatenate(sets)), minlength=PLACES).astype(np.int32)
+        mean = counts.mean()
+        held = np.flatnonzero(counts > 2 + mean + 6 * math.sqrt(mean))
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(counts[held], pa.int64())], names=["place", "documents"])
+
+    found = documents.select("text").mapInArrow(run, "place bigint, documents bigint")
+    found = found.groupBy("place").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= FREQUENT)
+    table = np.zeros(PLACES, bool)
+    table[found.select("place").toPandas()["place"].to_numpy(np.int64)] = True
+    return table
 
 
-def fragment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's fragments; linked sets have at least one in common.
+def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Hashes of the set's fragments without ``frequent`` n-grams; linked sets have at least one in common.
 
     A set that fills no more fragments than there may be differences also
     gives its empty ones: of two such sets, only empty fragments might agree.
     """
     keys = []
-    for level in _levels(len(ngrams), percent) if len(ngrams) else ():
+    levels = _levels(len(ngrams), percent) if len(ngrams) else ()
+    ngrams = ngrams[~frequent[_place(ngrams)]]
+    hashes = mixed(ngrams)
+    for level in levels:
         most, count = fragment_count(level, percent)
         salt = np.uint64(level << 40)
         place = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.concatenate(([0], np.flatnonzero(place[1:] != place[:-1]) + 1))
-        held = np.add.reduceat(mixed(ngrams), starts)
-        keys.append(mixed(held + mixed(place[starts] + salt)))
+        starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
+        if len(starts):
+            keys.append(mixed(np.add.reduceat(hashes, starts) + mixed(place[starts] + salt)))
         if len(starts) <= most:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts])
             keys.append(mixed(mixed(empty + salt)))
@@ -127,15 +166,17 @@ def fragment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
 def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: size of its set, a 128-bit hash of it and its fragment keys."""
+    packed = np.packbits(_frequent(documents, n))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.unpackbits(packed).astype(bool)
         for rows in text_slices(batches, "text"):
             sizes, first, second, keys = [], [], [], []
             for s in ngram_sets(rows.column("text"), n):
                 sizes.append(len(s))
                 first.append(int(mixed(s).sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mixed(s * _ODD).sum(dtype=np.uint64).view(np.int64)))
-                keys.append(fragment_keys(s, percent).view(np.int64))
+                keys.append(fragment_keys(s, percent, frequent).view(np.int64))
             bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
