@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
@@ -117,27 +117,42 @@ def _place(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams & np.uint64(PLACES - 1)).astype(np.int64)
 
 
-def _frequent(documents: DataFrame, n: int) -> np.ndarray:
-    """Which of ``PLACES`` hold an n-gram of ``FREQUENT`` documents or more.
+def _survey(documents: DataFrame, n: int) -> DataFrame:
+    """One pass over all texts: rows for documents, and rows that report frequent n-grams.
 
-    Each task counts all of its documents in a table of fixed size and reports
-    the places that stand out from the mass of single n-grams; the reports are
-    added up.  A frequent n-gram that is missed costs time, not links.
+    A document's row has the size of its set and a 128-bit hash of it.  Each
+    task also counts its documents by n-gram in a table of fixed size, and
+    reports the places that stand out from the mass of single n-grams.
     """
+    names = ["doc_id", "n_shingles", "h1", "h2", "place", "documents"]
+
+    def rows_of(*columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+        size = next(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()) if c is None else pa.array(c, pa.int64()) for c in columns], names=names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(PLACES, np.int32)
         for rows in text_slices(batches, "text"):
             sets = list(ngram_sets(rows.column("text"), n))
             counts += np.bincount(_place(np.concatenate(sets)), minlength=PLACES).astype(np.int32)
+            first = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+            second = [int(mixed(s * _ODD).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+            yield rows_of(rows.column("doc_id"), [len(s) for s in sets], first, second, None, None)
         mean = counts.mean()
         held = np.flatnonzero(counts > 2 + mean + 6 * math.sqrt(mean))
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(counts[held], pa.int64())], names=["place", "documents"])
+        yield rows_of(None, None, None, None, held, counts[held])
+
+    return documents.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+
 
-    found = documents.select("text").mapInArrow(run, "place bigint, documents bigint")
-    found = found.groupBy("place").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= FREQUENT)
+def _frequent(survey: DataFrame) -> np.ndarray:
+    """Which of ``PLACES`` hold an n-gram of ``FREQUENT`` documents or more, by the tasks' reports.
+
+    A frequent n-gram that is missed costs time, not links.
+    """
+    found = survey.filter("place is not null").groupBy("place").agg(F.sum("documents").alias("documents"))
     table = np.zeros(PLACES, bool)
-    table[found.select("place").toPandas()["place"].to_numpy(np.int64)] = True
+    table[found.filter(F.col("documents") >= FREQUENT).select("place").toPandas()["place"].to_numpy(np.int64)] = True
     return table
 
 
@@ -164,45 +179,25 @@ def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: size of its set, a 128-bit hash of it and its fragment keys."""
-    packed = np.packbits(_frequent(documents, n))
+def _fragments(documents: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Rows ``(doc_id, key)``: the fragment keys of every document."""
+    packed = np.packbits(frequent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(packed).astype(bool)
+        table = np.unpackbits(packed).astype(bool)
         for rows in text_slices(batches, "text"):
-            sizes, first, second, keys = [], [], [], []
-            for s in ngram_sets(rows.column("text"), n):
-                sizes.append(len(s))
-                first.append(int(mixed(s).sum(dtype=np.uint64).view(np.int64)))
-                second.append(int(mixed(s * _ODD).sum(dtype=np.uint64).view(np.int64)))
-                keys.append(fragment_keys(s, percent, frequent).view(np.int64))
-            bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(first, pa.int64()),
-                    pa.array(second, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-                ],
-                names=["doc_id", "n_shingles", "h1", "h2", "keys"],
-            )
-
-    schema = "doc_id bigint, n_shingles bigint, h1 bigint, h2 bigint, keys array<bigint>"
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
-
-
-def _families(entries: DataFrame) -> DataFrame:
-    """``(doc_id, family)``: entries connected by shared fragments, two or more in each family."""
-    keyed = entries.select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
-    hubs = materialize(hubs.select("key", "hub"), "shared-fragments")
-    edges = keyed.join(hubs, "key").filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    return connected_components(edges.distinct()).select(
-        F.col("node").alias("doc_id"), F.col("component_id").alias("family")
-    )
+            keys = [fragment_keys(s, percent, table).view(np.int64) for s in ngram_sets(rows.column("text"), n)]
+            ids = np.repeat(rows.column("doc_id").to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(keys))], names=["doc_id", "key"])
+
+    return documents.mapInArrow(run, "doc_id bigint, key bigint")
+
+
+def _families(fragments: DataFrame) -> DataFrame:
+    """``(doc_id, family)``: documents connected by shared fragments, two or more in each family."""
+    hub = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
+    edges = fragments.select(F.col("doc_id").alias("a"), hub.alias("b")).filter("a <> b").distinct()
+    return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component_id").alias("family"))
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -335,13 +330,14 @@ def ngram_jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80) ->
     empty table gives an empty result.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    profiles = materialize(_profiles(documents, n, percent), "ngram-profiles")
+    survey = materialize(_survey(documents, n), "ngram-survey")
+    profiles = survey.filter("doc_id is not null").drop("place", "documents")
     # Documents with equal sets are represented by the first of them.
     same = ["n_shingles", "h1", "h2"]
     entries = profiles.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("entry"), F.count("*").alias("weight"))
     entries = materialize(entries, "ngram-entries")
-    unique = profiles.join(entries.select(F.col("entry").alias("doc_id"), "weight"), "doc_id")
-    families = materialize(_families(unique), "ngram-families")
+    unique = join_small(documents, entries.select(F.col("entry").alias("doc_id")), "doc_id")
+    families = materialize(_families(_fragments(unique, n, percent, _frequent(survey))), "ngram-families")
     members = materialize(
         families.join(entries.select(F.col("entry").alias("doc_id"), "weight", "n_shingles"), "doc_id"), "family-members"
     )
@@ -356,8 +352,7 @@ def ngram_jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80) ->
         .select(*same, "weight", F.coalesce("component_id", "entry").alias("component_id"), F.coalesce("linked", F.lit(0)).alias("linked"))
     )
     return (
-        profiles.drop("keys")
-        .join(found, same, "left")
+        profiles.join(found, same, "left")
         .select(
             "doc_id",
             "n_shingles",
