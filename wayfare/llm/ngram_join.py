@@ -156,13 +156,16 @@ def _frequent(survey: DataFrame) -> np.ndarray:
     return table
 
 
-def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
-    """Hashes of the set's fragments without ``frequent`` n-grams; linked sets have at least one in common.
-
-    A set that fills no more fragments than there may be differences also
-    gives its empty ones: of two such sets, only empty fragments might agree.
+def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """For each level of the set: hashes of its fragments without ``frequent``
+    n-grams, and how many of them any linked set has in common with it.
+
+    Differences hit at most as many fragments as there are differences, and
+    leave the other filled ones alike.  A set that fills no more fragments than
+    that also gives its empty ones: of two such sets, only empty fragments
+    might agree.
     """
-    keys = []
+    found = []
     levels = _levels(len(ngrams), percent) if len(ngrams) else ()
     ngrams = ngrams[~frequent[_place(ngrams)]]
     hashes = mixed(ngrams)
@@ -171,32 +174,55 @@ def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.
         salt = np.uint64(level << 40)
         place = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
-        if len(starts):
-            keys.append(mixed(np.add.reduceat(hashes, starts) + mixed(place[starts] + salt)))
+        keys = mixed(np.add.reduceat(hashes, starts) + mixed(place[starts] + salt)) if len(starts) else hashes[:0]
         if len(starts) <= most:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts])
-            keys.append(mixed(mixed(empty + salt)))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+            keys = np.concatenate((keys, mixed(mixed(empty + salt))))
+        found.append((keys, max(1, len(starts) - most)))
+    return found
 
 
 def _fragments(documents: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows ``(doc_id, key)``: the fragment keys of every document."""
+    """Rows ``(doc_id, key, level, least)``: the fragment keys of every document.
+
+    ``level`` tells the keys of a document's levels apart, and ``least`` of
+    those must be shared for any link at that level.
+    """
     packed = np.packbits(frequent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(packed).astype(bool)
         for rows in text_slices(batches, "text"):
-            keys = [fragment_keys(s, percent, table).view(np.int64) for s in ngram_sets(rows.column("text"), n)]
-            ids = np.repeat(rows.column("doc_id").to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(keys))], names=["doc_id", "key"])
-
-    return documents.mapInArrow(run, "doc_id bigint, key bigint")
+            ids, keys, levels, least = [], [], [], []
+            for doc_id, ngrams in zip(rows.column("doc_id").to_pylist(), ngram_sets(rows.column("text"), n)):
+                for level, (own, shared) in enumerate(fragment_keys(ngrams, percent, table)):
+                    ids.append(doc_id)
+                    keys.append(own.view(np.int64))
+                    levels.append(level)
+                    least.append(shared)
+            if keys:
+                sizes = [len(k) for k in keys]
+                columns = [np.repeat(np.array(ids, np.int64), sizes), np.concatenate(keys)]
+                columns += [np.repeat(np.array(x, np.int32), sizes) for x in (levels, least)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "key", "level", "least"])
+
+    return documents.mapInArrow(run, "doc_id bigint, key bigint, level int, least int")
 
 
 def _families(fragments: DataFrame) -> DataFrame:
-    """``(doc_id, family)``: documents connected by shared fragments, two or more in each family."""
-    hub = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    edges = fragments.select(F.col("doc_id").alias("a"), hub.alias("b")).filter("a <> b").distinct()
+    """``(doc_id, family)``: documents connected by shared fragments, two or more in each family.
+
+    A document that shares fewer fragments with all others together than a
+    link takes has no link and leaves; that is done twice, since its partners
+    may then have too few.
+    """
+    same = Window.partitionBy("key")
+    for _ in range(2):
+        ends = fragments.withColumn("hub", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
+        shared = materialize(ends.filter("hub < last").select("doc_id", "key", "level", "least"), "shared-fragments")
+        enough = shared.groupBy("doc_id", "level").agg((F.count("*") >= F.max("least")).alias("enough")).filter("enough")
+        fragments = shared.join(enough.select("doc_id", "level"), ["doc_id", "level"])
+    edges = fragments.select(F.col("doc_id").alias("a"), F.min("doc_id").over(same).alias("b")).filter("a <> b").distinct()
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component_id").alias("family"))
 
 
