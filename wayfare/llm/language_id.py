@@ -29,7 +29,7 @@ SAMPLE_PER_LANGUAGE = 400
 WINDOW = 6
 UNDETERMINED = "und"
 #: Distinct windows whose scores a task keeps.
-KNOWN_WINDOWS = 1_000_000
+KNOWN_WINDOWS = 300_000
 #: ASCII letters and all bytes of other characters belong to words.
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 

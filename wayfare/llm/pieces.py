@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; one longer text forms a slice of its own.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -29,6 +29,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
         starts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]))
         for a, b in zip(starts[:-1], starts[1:]):
             yield batch.slice(int(a), int(b - a))
+    # Workers outlive their tasks; what a task has freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -128,7 +130,7 @@ def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class IdMemo:
     """Token ids of pieces by the pieces' hashes, kept between slices for at most ``limit`` pieces."""
 
-    def __init__(self, limit: int = 2_000_000):
+    def __init__(self, limit: int = 500_000):
         self.limit = limit
         self.clear()
 
