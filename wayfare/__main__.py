@@ -3,6 +3,7 @@
 Without ``--output`` the first rows are shown; with it the result is written
 as Parquet.  ``spark.checkpoint.dir`` must name a folder every executor can
 reach (set it in spark-defaults or with ``--conf`` through spark-submit).
+``validate_load_batch`` ends with an error if it finds any violation.
 """
 
 from __future__ import annotations
@@ -38,8 +39,11 @@ def main(argv=None) -> None:
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
+        result = spark.read.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
+    if args.job == "validate_load_batch" and not result.isEmpty():
+        raise SystemExit("the batch breaks rules of the stored tables")
 
 
 if __name__ == "__main__":

@@ -35,12 +35,12 @@ _TIME = r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?
 
 # The layouts in the order they are tried.  Month-first and day-first forms
 # share a pattern; the month-first reading is tried first.
-ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + "$"  # yyyy-MM-dd, optional time of day
-YEAR_FIRST = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"  # yyyy/M/d
-SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"  # M/d/yyyy, then d/M/yyyy
-DASHED = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"  # M-d-yyyy, then d-M-yyyy
-LONG_NAME = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"  # MMMM d, yyyy
-SHORT_NAME = r"^[0-9]{1,2} (" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{4}$"  # d MMM yyyy
+ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + r"\z"  # yyyy-MM-dd, optional time of day
+YEAR_FIRST = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"  # yyyy/M/d
+SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"  # M/d/yyyy, then d/M/yyyy
+DASHED = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"  # M-d-yyyy, then d-M-yyyy
+LONG_NAME = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}\z"  # MMMM d, yyyy
+SHORT_NAME = r"^[0-9]{1,2} (" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{4}\z"  # d MMM yyyy
 
 
 def _calendar_day(year: Column, month: Column, day: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # '<date>/<table>/<table>_<date>_batch_<n>.csv' with the same date and table
 # word twice.  Groups: 1 date, 2 table, 3 batch number.
-BATCH_KEY_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/\2_\1_batch_([0-9]+)\.csv$"
+BATCH_KEY_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/\2_\1_batch_([0-9]+)\.csv\z"
 
 
 def batch_object_key(snapshot_date: Column, table: Column, batch: Column) -> Column:

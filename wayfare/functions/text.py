@@ -29,8 +29,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?\z"
 
 
 def null_tokens_to_null(c: Column) -> Column:
@@ -57,7 +57,7 @@ def whole_number_text(c: Column) -> Column:
     return F.when(c.rlike(_WHOLE_NUMBER), F.regexp_extract(c, _WHOLE_NUMBER, 1).try_cast("bigint"))
 
 
-def exact_decimal(c: Column, precision: int = 18, scale: int = 6) -> Column:
+def exact_decimal(c: Column, precision: int = 28, scale: int = 6) -> Column:
     """Exact decimal from numeric text; text that is no number gives null."""
     return c.try_cast(f"decimal({precision},{scale})")
 

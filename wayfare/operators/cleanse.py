@@ -129,19 +129,20 @@ def prepare_bookings(raw: DataFrame, mapping: DataFrame) -> PreparedBookings:
             F.col("booking_date").alias("booking_date_text"),
             parse_free_date(F.col("booking_date")).alias("booking_date"),
             passengers.alias("_passengers"),
+            F.col("number_of_passengers").isNull().alias("passengers_filled"),
             exact_decimal(F.col("cost_per_passenger")).alias("_cost"),
+            F.col("cost_per_passenger").isNull().alias("cost_filled"),
         ),
         "resolved-bookings",
     )
     median = exact_median(parsed, "_cost", cut_lineage=False)
-    median_lit = F.lit(median.value).cast("decimal(18,6)")
+    median_lit = F.lit(median.value).cast("decimal(28,6)")
     rows = parsed.select(
         "*",
         date_status(F.col("booking_date_text"), F.col("booking_date")).alias("date_status"),
-        F.coalesce(F.col("_passengers"), F.lit(1).cast("bigint")).alias("number_of_passengers"),
-        F.col("_passengers").isNull().alias("passengers_filled"),
-        F.coalesce(F.col("_cost"), median_lit).alias("cost"),
-        F.col("_cost").isNull().alias("cost_filled"),
+        # Only a missing value is filled; an unreadable one stays null for the rules to find.
+        F.when(F.col("passengers_filled"), F.lit(1).cast("bigint")).otherwise(F.col("_passengers")).alias("number_of_passengers"),
+        F.when(F.col("cost_filled"), median_lit).otherwise(F.col("_cost")).alias("cost"),
     ).drop("_passengers", "_cost")
     return PreparedBookings(rows, median)
 
@@ -175,18 +176,21 @@ def drop_incomplete_bookings(prepared: PreparedBookings) -> DataFrame:
 
 
 def cleanse_bookings_wide(prepared: PreparedBookings) -> DataFrame:
-    """Complete bookings in the stored shape plus ``line_no``; passengers kept as BIGINT."""
+    """Complete bookings in the stored shape plus ``line_no``.
+
+    Numbers are kept wider than the stored types, so that the rules can report
+    and set aside those that do not fit.
+    """
+    total = F.try_multiply(F.col("number_of_passengers").cast("decimal(20,0)"), F.col("cost"))
     return prepared.rows.filter(is_complete_booking()).select(
         "line_no",
         "booking_id",
         "customer_id",
         "destination_id",
         "booking_date",
-        round_cents(F.col("cost"), 12).alias("cost_per_passenger"),
+        round_cents(F.col("cost"), 26).alias("cost_per_passenger"),
         "number_of_passengers",
-        round_cents(F.col("number_of_passengers").cast("decimal(20,0)") * F.col("cost"), 18).alias(
-            "total_booking_value"
-        ),
+        round_cents(total, 38).alias("total_booking_value"),
     )
 
 
@@ -195,11 +199,11 @@ def cleanse_bookings(prepared: PreparedBookings) -> DataFrame:
 
     The total is passengers times the unrounded cost, rounded on its own, so it
     can differ by a cent from the rounded cost times passengers.  Repeated
-    rows and name fan-out are kept.
+    rows and name fan-out are kept.  A number too large for its column is null
+    here; :func:`cleanse_bookings_wide` keeps it.
     """
-    return cleanse_bookings_wide(prepared).withColumn(
-        "number_of_passengers", F.col("number_of_passengers").try_cast("int")
-    )
+    types = {"cost_per_passenger": "decimal(12,2)", "number_of_passengers": "int", "total_booking_value": "decimal(18,2)"}
+    return cleanse_bookings_wide(prepared).withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
 def dropped_rows_by_reason(raw_customers: DataFrame, raw_destinations: DataFrame, prepared: PreparedBookings) -> DataFrame:

@@ -150,7 +150,7 @@ def stale_batches(
     counted = objects.select("object_key", "table_name", "batch").join(
         count_data_rows(objects), "object_key"
     )
-    current = F.greatest(F.lit(0), F.least(F.lit(batch_size), F.col("_n") - F.lit(batch_size) * (F.col("batch") - 1)))
+    current = F.greatest(F.lit(0), F.least(F.lit(batch_size), F.col("_n") - F.lit(batch_size) * (F.col("batch").cast("bigint") - 1)))
     # sizes holds one row per table.
     out = counted.join(F.broadcast(sizes), "table_name").select(
         "table_name",
