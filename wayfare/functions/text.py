@@ -42,9 +42,13 @@ def capitalize_first(c: Column) -> Column:
     """First character upper case, every other character lower case.
 
     Only the first character of the whole value is raised (not of each word)
-    and nothing is trimmed.  Null stays null.
+    and nothing is trimmed.  Where one character has two as its upper case, the
+    second is lower case too (``ß`` gives ``Ss``), so applying this twice changes
+    nothing.  Null stays null.
     """
-    return F.concat(F.upper(c.substr(F.lit(1), F.lit(1))), F.lower(c.substr(F.lit(2), F.length(c))))
+    first = F.upper(c.substr(F.lit(1), F.lit(1)))
+    rest = F.concat(first.substr(F.lit(2), F.length(first)), c.substr(F.lit(2), F.length(c)))
+    return F.concat(first.substr(F.lit(1), F.lit(1)), F.lower(rest))
 
 
 def integer_text(c: Column) -> Column:

@@ -49,9 +49,6 @@ class Inputs:
     def raw(self, table: str) -> DataFrame:
         return read_raw_file(self.spark, self.folder.location(f"{table}_file"), table, fmt="parquet")
 
-    def raw_paths(self) -> dict[str, str]:
-        return {t: self.folder.location(f"{t}_file") for t in ("customer", "destination", "booking")}
-
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, None, self.stored_paths())
 
@@ -172,6 +169,12 @@ def dropped_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dropped_rows_by_reason(inputs.raw("customer"), inputs.raw("destination"), inputs.prepared())
 
 
+def late_booking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bookings dated before the first stored booking."""
+    inputs = Inputs(spark, tables_dir)
+    return C.late_booking_rows(inputs.raw("booking"), inputs.stored("booking"))
+
+
 def duplicate_destination_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names held by several destination rows, which multiply bookings."""
     return R.duplicate_destination_names(Inputs(spark, tables_dir).mapping())
@@ -295,6 +298,11 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.snapshot_inventory(Inputs(spark, tables_dir).objects())
 
 
+def snapshot_object_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot date and table: bytes stored, the smallest and the largest object."""
+    return S.snapshot_object_sizes(Inputs(spark, tables_dir).objects())
+
+
 def snapshot_duplicate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking ids the last snapshot delivers more than once."""
     return S.snapshot_duplicate_bookings(S.snapshot_bookings(Inputs(spark, tables_dir).objects(), SNAPSHOT_DATE))
@@ -327,26 +335,27 @@ def report_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rules and load
 
 
-def _cleansed(spark: SparkSession, tables_dir: str):
+def _cleansed(spark: SparkSession, tables_dir: str, keys_only: bool = False) -> L.CleansedInputs:
     """The folder's raw files cleansed against its stored tables."""
     inputs = Inputs(spark, tables_dir)
-    return inputs, L.cleanse_inputs({t: inputs.raw(t) for t in ("customer", "destination", "booking")}, inputs.warehouse())
+    raw = {t: inputs.raw(t) for t in ("customer", "destination", "booking")}
+    return L.cleanse_inputs(raw, inputs.warehouse(), keys_only=keys_only)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls left in required columns of the cleansed incoming rows."""
-    return K.check_not_null(_cleansed(spark, tables_dir)[1].cleansed)
+    return K.check_not_null(_cleansed(spark, tables_dir).cleansed)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids and emails that would occur more than once once incoming rows join stored ones."""
-    c = _cleansed(spark, tables_dir)[1]
+    c = _cleansed(spark, tables_dir, keys_only=True)
     return K.check_unique(c.cleansed, c.stored)
 
 
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming bookings whose customer or destination exists nowhere."""
-    c = _cleansed(spark, tables_dir)[1]
+    c = _cleansed(spark, tables_dir, keys_only=True)
     return K.check_foreign_key(c.cleansed["booking"], L.incoming_parents(c))
 
 
@@ -368,7 +377,7 @@ def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_numeric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming numbers that do not fit the stored money and integer types."""
-    return K.check_numeric_range(_cleansed(spark, tables_dir)[1].cleansed)
+    return K.check_numeric_range(_cleansed(spark, tables_dir).cleansed)
 
 
 def validate_load_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,13 +386,12 @@ def validate_load_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the violations without writing anything; :func:`wayfare.plans.load.load_star_schema`
     with ``strict=True`` raises on a non-empty result before any write.
     """
-
-    return L.validate(_cleansed(spark, tables_dir)[1])
+    return L.validate(_cleansed(spark, tables_dir))
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the load would set aside, with every rule each breaks."""
-    plan = L.plan_load(_cleansed(spark, tables_dir)[1])
+    plan = L.plan_load(_cleansed(spark, tables_dir))
     return L.quarantined_rows(plan).select("table_name", "row_id", "line_no", "reasons")
 
 

@@ -12,6 +12,7 @@ computed from the unrounded cost.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,54 +98,55 @@ def median_cost(resolved: DataFrame) -> Median:
 
 @dataclass(frozen=True)
 class PreparedBookings:
-    """Raw bookings after lookup, date parsing and filling, plus the median used.
+    """Raw bookings after lookup and date parsing; gaps are filled on demand.
 
-    ``rows`` keeps every looked-up row, complete or not, with the columns
-    ``line_no, booking_id_text, booking_id, customer_id, destination,
-    destination_id, booking_date_text, booking_date, date_status,
-    number_of_passengers, passengers_filled, cost, cost_filled``.
+    ``looked_up`` keeps every looked-up row, complete or not, with the columns
+    ``line_no, booking_id, customer_id, destination, destination_id,
+    booking_date, date_status, passengers, passengers_filled, known_cost,
+    cost_filled``.
     """
 
-    rows: DataFrame
-    median: Median
+    looked_up: DataFrame
 
+    @cached_property
+    def median(self) -> Median:
+        """The median of the known costs; computed when first needed."""
+        return exact_median(self.looked_up, "known_cost")
 
-def prepare_bookings(raw: DataFrame, mapping: DataFrame) -> PreparedBookings:
-    """Look bookings up, parse and type them, take the median cost, fill gaps.
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``looked_up`` with ``number_of_passengers`` and ``cost``, gaps filled."""
+        median = F.lit(self.median.value).cast("decimal(28,6)")
+        return self.looked_up.select(
+            "*",
+            # Only a missing value is filled; an unreadable one stays null for the rules to find.
+            F.when(F.col("passengers_filled"), F.lit(1).cast("bigint")).otherwise(F.col("passengers")).alias("number_of_passengers"),
+            F.when(F.col("cost_filled"), median).otherwise(F.col("known_cost")).alias("cost"),
+        ).drop("passengers", "known_cost")
 
-    The looked-up and parsed rows are written once as an intermediate table:
-    the median pass and every later pass read it instead of parsing again,
-    and both see exactly the same rows.
+
+def prepare_bookings(raw: DataFrame, mapping: DataFrame, write_once: bool = False) -> PreparedBookings:
+    """Look bookings up, parse and type them.
+
+    With ``write_once`` the rows are written as an intermediate table, which
+    pays where many passes need them, as in a load.
     """
-    resolved = resolve_destination_ids(raw, mapping)
     passengers = F.round(exact_decimal(F.col("number_of_passengers")), 0).try_cast("bigint")
-    parsed = materialize(
-        resolved.select(
-            "line_no",
-            F.col("booking_id").alias("booking_id_text"),
-            integer_text(F.col("booking_id")).alias("booking_id"),
-            whole_number_text(F.col("customer_id")).alias("customer_id"),
-            "destination",
-            "destination_id",
-            F.col("booking_date").alias("booking_date_text"),
-            parse_free_date(F.col("booking_date")).alias("booking_date"),
-            passengers.alias("_passengers"),
-            F.col("number_of_passengers").isNull().alias("passengers_filled"),
-            exact_decimal(F.col("cost_per_passenger")).alias("_cost"),
-            F.col("cost_per_passenger").isNull().alias("cost_filled"),
-        ),
-        "resolved-bookings",
+    parsed = resolve_destination_ids(raw, mapping).select(
+        "line_no",
+        integer_text(F.col("booking_id")).alias("booking_id"),
+        whole_number_text(F.col("customer_id")).alias("customer_id"),
+        "destination",
+        "destination_id",
+        F.col("booking_date").alias("_date_text"),
+        parse_free_date(F.col("booking_date")).alias("booking_date"),
+        passengers.alias("passengers"),
+        F.col("number_of_passengers").isNull().alias("passengers_filled"),
+        exact_decimal(F.col("cost_per_passenger")).alias("known_cost"),
+        F.col("cost_per_passenger").isNull().alias("cost_filled"),
     )
-    median = exact_median(parsed, "_cost", cut_lineage=False)
-    median_lit = F.lit(median.value).cast("decimal(28,6)")
-    rows = parsed.select(
-        "*",
-        date_status(F.col("booking_date_text"), F.col("booking_date")).alias("date_status"),
-        # Only a missing value is filled; an unreadable one stays null for the rules to find.
-        F.when(F.col("passengers_filled"), F.lit(1).cast("bigint")).otherwise(F.col("_passengers")).alias("number_of_passengers"),
-        F.when(F.col("cost_filled"), median_lit).otherwise(F.col("_cost")).alias("cost"),
-    ).drop("_passengers", "_cost")
-    return PreparedBookings(rows, median)
+    looked_up = parsed.withColumn("date_status", date_status(F.col("_date_text"), F.col("booking_date"))).drop("_date_text")
+    return PreparedBookings(materialize(looked_up, "looked-up-bookings") if write_once else looked_up)
 
 
 def fill_booking_defaults(prepared: PreparedBookings) -> DataFrame:
@@ -170,11 +172,20 @@ def is_complete_booking() -> F.Column:
 
 def drop_incomplete_bookings(prepared: PreparedBookings) -> DataFrame:
     """Looked-up bookings that have a destination, customer, booking id and a date."""
-    return prepared.rows.filter(is_complete_booking()).select(
+    return prepared.looked_up.filter(is_complete_booking()).select(
         "line_no", "booking_id", "customer_id", "destination_id"
     )
 
 
+def late_booking_rows(raw: DataFrame, stored_bookings: DataFrame) -> DataFrame:
+    """Raw bookings dated before the first stored booking, with the date parsed; none if nothing is stored."""
+    first = stored_bookings.agg(F.min("booking_date")).first()[0]
+    dated = raw.withColumn("booking_date", parse_free_date(F.col("booking_date")))
+    return dated.filter(F.col("booking_date") < F.lit(first).cast("date")).select(
+        "line_no", "booking_id", "customer_id", "booking_date", "destination", "number_of_passengers", "cost_per_passenger"
+    )
+
+
 def cleanse_bookings_wide(prepared: PreparedBookings) -> DataFrame:
     """Complete bookings in the stored shape plus ``line_no``.
 
@@ -222,7 +233,7 @@ def dropped_rows_by_reason(raw_customers: DataFrame, raw_destinations: DataFrame
         "missing_date": F.col("date_status") == "missing",
         "bad_date": F.col("date_status") == "bad",
     }
-    counted = prepared.rows.filter(~is_complete_booking()).agg(
+    counted = prepared.looked_up.filter(~is_complete_booking()).agg(
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in reasons.items()]
     )
     stacked = counted.select(
@@ -241,7 +252,7 @@ def dropped_rows_by_reason(raw_customers: DataFrame, raw_destinations: DataFrame
 
 def imputation_audit(prepared: PreparedBookings) -> DataFrame:
     """One row: looked-up rows, rows with cost or passengers filled, the median used."""
-    return prepared.rows.agg(
+    return prepared.looked_up.agg(
         F.count(F.lit(1)).cast("bigint").alias("resolved_rows"),
         F.count(F.when(F.col("cost_filled"), 1)).cast("bigint").alias("cost_filled_rows"),
         F.count(F.when(F.col("passengers_filled"), 1)).cast("bigint").alias("passengers_filled_rows"),

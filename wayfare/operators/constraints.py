@@ -32,6 +32,7 @@ from wayfare.schema import (
     STORED_SCHEMAS,
     UNIQUE_COLUMNS,
 )
+from wayfare.session import materialize
 
 VALIDATION_COLUMNS = ("table_name", "rule", "column_name", "value", "violations")
 
@@ -302,14 +303,16 @@ def annotate(
     df = already_loaded(incoming, stored, table) if resume else incoming.withColumn("_loaded", F.lit(False))
     checked = df.filter(~F.col("_loaded"))
     rules = []
+    # Breaking keys are written down first.  They are usually few enough to be
+    # broadcast, and if not, a plain scan lets Spark split the rows of a hot key.
     for column in UNIQUE_COLUMNS[table]:
-        df = df.join(_repeated_keys(checked, stored, column), column, "left")
+        df = df.join(materialize(_repeated_keys(checked, stored, column), f"repeated-{column}"), column, "left")
         rules.append(_rule("unique", F.col(f"_dup_{column}").isNotNull()))
     for column, keys in (parents or {}).items():
         flag = f"_fk_{column}"
-        present = referenced_parents(incoming, keys, column).withColumn(flag, F.lit(True))
-        df = df.join(present, column, "left")
-        rules.append(_rule("foreign_key", F.col(column).isNotNull() & F.col(flag).isNull()))
+        missing = check_foreign_key(incoming, {column: keys}).select(F.col("missing_id").alias(column), F.lit(True).alias(flag))
+        df = df.join(materialize(missing, f"missing-{column}"), column, "left")
+        rules.append(_rule("foreign_key", F.col(flag).isNotNull()))
     local = F.transform(row_violations(table), lambda v: v["rule"])
     every = F.concat(local, F.array(*rules)) if rules else local
     broken = F.array_sort(F.array_distinct(F.filter(every, lambda r: r.isNotNull())))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from wayfare.schema import BATCH_SIZE
 from wayfare.session import materialize
 
-# Rows numbered by one task; more rows are split into range buckets.
+# Rows numbered by one task; beyond MOST_BUCKETS buckets, each holds more rows,
+# which its task sorts on disk.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MOST_BUCKETS = 20_000
 
 
 def _cols(order) -> list[Column]:
@@ -31,26 +33,16 @@ def global_positions(
     weight: str | None = None,
     out: str = "position",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running total of ``weight`` (1 per row when None) in
     ``order``, so with no weight it is the 1-based rank of the row.
 
     Rows with equal keys get consecutive positions in an arbitrary order.  The
-    result does not depend on how ``df`` is partitioned.  ``rows`` is the row
-    count of ``df`` when the caller already knows it.
+    result does not depend on how ``df`` is partitioned.
     """
     order = _cols(order)
     w_col = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    n = df.count() if rows is None else rows
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        # At most rows_per_bucket rows: one ordered window is bounded work.
-        frame = Window.orderBy(*order)
-        if weight is None:
-            return df.withColumn(out, F.row_number().over(frame).cast("bigint"))
-        running = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(w_col).over(running))
+    buckets = min(max(1, math.ceil(df.count() / rows_per_bucket)), MOST_BUCKETS)
 
     # Range buckets: equal keys never straddle two buckets and bucket ids
     # follow key order.  Writing the assignment once pins it, so the totals

@@ -137,11 +137,8 @@ def batch_objects(objects: DataFrame) -> DataFrame:
 def snapshot_inventory(objects: DataFrame) -> DataFrame:
     """Per snapshot date and table: objects, data rows, largest batch number,
     missing batch numbers and objects written after the snapshot date (UTC)."""
-    parsed = batch_objects(objects)
-    rows = count_data_rows(parsed)
     return (
-        parsed.drop("body")
-        .join(rows, "object_key")
+        count_data_rows(batch_objects(objects).select("snapshot_date", "table_name", "batch", "last_modified", "body"))
         .groupBy("snapshot_date", "table_name")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("objects"),
@@ -157,6 +154,32 @@ def snapshot_inventory(objects: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_object_sizes(objects: DataFrame) -> DataFrame:
+    """Per snapshot date and table: batch objects, their bytes, and the smallest and
+    largest object (of equal ones, the first key)."""
+    size = F.col("size_bytes")
+    return (
+        batch_objects(objects.select("object_key", "size_bytes"))
+        .groupBy("snapshot_date", "table_name")
+        .agg(
+            F.count("*").alias("objects"),
+            F.sum(size).alias("total_bytes"),
+            F.min(F.struct(size.alias("size"), "object_key")).alias("smallest"),
+            F.min(F.struct((-size).alias("size"), "object_key")).alias("largest"),
+        )
+        .select(
+            "snapshot_date",
+            "table_name",
+            "objects",
+            "total_bytes",
+            F.col("smallest.size").alias("smallest_bytes"),
+            F.col("smallest.object_key").alias("smallest_key"),
+            (-F.col("largest.size")).alias("largest_bytes"),
+            F.col("largest.object_key").alias("largest_key"),
+        )
+    )
+
+
 def snapshot_duplicate_bookings(bookings: DataFrame) -> DataFrame:
     """Booking ids delivered on more than one data line, with the objects holding them."""
     return (
@@ -183,4 +206,5 @@ __all__ = [
     "snapshot_destinations",
     "snapshot_duplicate_bookings",
     "snapshot_inventory",
+    "snapshot_object_sizes",
 ]

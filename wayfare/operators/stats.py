@@ -8,10 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.numbering import DEFAULT_ROWS_PER_BUCKET, global_positions
-from wayfare.session import materialize
-
 _SIX_PLACES = Decimal("0.000001")
+#: Parts into which each pass cuts the range that still holds the median.
+PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -20,51 +19,39 @@ class Median:
     value: Decimal | None
 
 
-def exact_median(
-    values: DataFrame,
-    col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    cut_lineage: bool = True,
-) -> Median:
+def exact_median(values: DataFrame, col: str, parts: int = PARTS) -> Median:
     """Exact median of a decimal column; nulls are skipped.
 
     The middle value, or the mean of the two middle values when the count is
-    even; None when there are no values.  Values are first collapsed to
-    (value, count) pairs, so a value held by many rows costs one row; the
-    middle ranks are then found with distributed positions.  Only the one or
-    two values at the middle ranks reach the driver.
-
-    The pairs are read by three passes; with ``cut_lineage`` they are written
-    once first.  Pass False when ``values`` is itself a written table.
+    even; None when there are no values.  Each pass cuts the range of values
+    that holds the middle into ``parts`` and counts the rows in each, so only
+    counts are shuffled, nothing is sorted or written, and at most ``parts``
+    rows reach the driver.  Prices need two to four passes.
     """
-    counted = (
-        values.select(F.col(col).alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    if cut_lineage:
-        counted = materialize(counted, "value-counts")
-    sizes = counted.agg(F.sum("_n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    total = sizes["total"] or 0
-    if total == 0:
+    value = F.col("_v")
+    present = values.select(F.col(col).alias("_v")).filter(value.isNotNull())
+    kind = present.schema["_v"].dataType
+    whole = present.agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).first()
+    total, low, high, before = whole["n"], whole["low"], whole["high"], 0
+    if not total:
         return Median(0, None)
-    low, high = (total + 1) // 2, total // 2 + 1
-    ranked = global_positions(
-        counted, ["_v"], weight="_n", out="_end", rows_per_bucket=rows_per_bucket, rows=sizes["distinct"]
-    )
-    start = F.col("_end") - F.col("_n") + 1
-    hits = ranked.filter(
-        ((start <= low) & (F.col("_end") >= low)) | ((start <= high) & (F.col("_end") >= high))
-    ).select("_v", "_end", "_n")
-    picked = {}
-    for row in hits.collect():
-        first = row["_end"] - row["_n"] + 1
-        for k in (low, high):
-            if first <= k <= row["_end"]:
-                picked[k] = Decimal(row["_v"])
-    value = ((picked[low] + picked[high]) / 2).quantize(_SIX_PLACES)
-    return Median(int(total), value)
+    first, second = (total + 1) // 2, total // 2 + 1
+    while low != high:
+        share = (value - F.lit(low).cast(kind)).cast("double") / float(high - low)
+        part = F.least(F.floor(share * parts), F.lit(parts - 1))
+        within = present.filter(value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        counted = within.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+        ends = []
+        for row in sorted(counted.collect(), key=lambda r: r["part"]):
+            ends.append((before, before + row["n"], row["low"], row["high"]))
+            before += row["n"]
+        lower, upper = (next(e for e in ends if e[0] < rank <= e[1]) for rank in (first, second))
+        if lower != upper:
+            # The middle pair lies on both sides of a cut.
+            low, high = lower[3], upper[2]
+            break
+        before, _, low, high = lower
+    return Median(int(total), ((low + high) / 2).quantize(_SIX_PLACES))
 
 
 def approx_median(values: DataFrame, col: str, accuracy: int = 10_000) -> DataFrame:

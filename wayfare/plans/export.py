@@ -80,7 +80,7 @@ def batch_manifest(numbered: dict[str, DataFrame]) -> DataFrame:
 def stored_batch_rows(store: ObjectStore, snapshot_date: str, manifest: DataFrame) -> DataFrame:
     """``object_key, stored_rows`` for objects already stored under a manifest key."""
     existing = store.with_prefix(f"{snapshot_date}/").join(manifest.select("object_key"), "object_key", "left_semi")
-    return count_data_rows(existing).withColumnRenamed("data_rows", "stored_rows")
+    return count_data_rows(existing.select("object_key", "body")).withColumnRenamed("data_rows", "stored_rows")
 
 
 def with_status(manifest: DataFrame, stored: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def export_snapshot(
     the state the run started from.  Existing objects are never overwritten.
     """
     numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date, batch_size, rows_per_bucket)
-    manifest = batch_manifest(numbered)
+    manifest = materialize(batch_manifest(numbered), "batches")
     manifest = materialize(with_status(manifest, stored_batch_rows(store, snapshot_date, manifest)), "manifest")
     to_write = manifest.filter(F.col("status") == "written").select("object_key")
     encoded = []
@@ -116,8 +116,8 @@ def export_snapshot(
         rows = numbered[table].join(to_write, "object_key", "left_semi")
         texts = rows.select("object_key", "position", *[_as_text(table, c).alias(c) for c in cols])
         encoded.append(encode_csv_objects(texts, cols))
-    # One append for the three tables' objects.
-    store.put(reduce(lambda a, b: a.unionByName(b), encoded), prefix=f"{snapshot_date}/")
+    # One append for the three tables' objects; the manifest has left out existing keys.
+    store.put(reduce(lambda a, b: a.unionByName(b), encoded))
     return manifest
 
 
@@ -147,9 +147,7 @@ def stale_batches(
     objects = batch_objects(store.with_prefix(f"{snapshot_date}/")).filter(
         (F.col("snapshot_date") == F.lit(snapshot_date).cast("date")) & F.col("table_name").isin(*TABLES)
     )
-    counted = objects.select("object_key", "table_name", "batch").join(
-        count_data_rows(objects), "object_key"
-    )
+    counted = count_data_rows(objects.select("object_key", "table_name", "batch", "body"))
     current = F.greatest(F.lit(0), F.least(F.lit(batch_size), F.col("_n") - F.lit(batch_size) * (F.col("batch").cast("bigint") - 1)))
     # sizes holds one row per table.
     out = counted.join(F.broadcast(sizes), "table_name").select(

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import cleanse as C
 from wayfare.operators.constraints import annotate, parent_keys, validation_report
+from wayfare.operators.stats import Median
 from wayfare.schema import PRIMARY_KEYS, STORED_SCHEMAS, TABLES
-from wayfare.session import materialize
+from wayfare.session import materialize, read_if_written
 from wayfare.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ("table_name", "row_id", "line_no", "reasons", "record")
@@ -41,15 +42,21 @@ class CleansedInputs:
     raw: dict[str, DataFrame]
     cleansed: dict[str, DataFrame]
     stored: dict[str, DataFrame]
-    median: object
+    prepared: C.PreparedBookings
 
+    @property
+    def median(self) -> Median:
+        return self.prepared.median
 
-def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool = False) -> CleansedInputs:
+
+def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool = False, keys_only: bool = False) -> CleansedInputs:
     """Cleanse the raw frames against the warehouse's stored destinations.
 
     Bookings look names up in the stored destinations plus the incoming ones.
     With ``resume``, incoming destinations an interrupted run already stored
     verbatim are those stored rows, so they are not looked up a second time.
+    With ``keys_only``, bookings carry their keys alone, for which no median is
+    computed and nothing is written.
     """
     stored = {t: warehouse.read(t) for t in TABLES}
     customers = C.cleanse_customers(raw["customer"])
@@ -58,9 +65,9 @@ def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool
     if resume:
         cols = [f.name for f in STORED_SCHEMAS["destination"].fields]
         lookup = destinations.join(stored["destination"].select(*cols), cols, "left_anti")
-    prepared = C.prepare_bookings(raw["booking"], C.destination_mapping(stored["destination"], lookup))
-    bookings = C.cleanse_bookings_wide(prepared)
-    return CleansedInputs(raw, {"customer": customers, "destination": destinations, "booking": bookings}, stored, prepared.median)
+    prepared = C.prepare_bookings(raw["booking"], C.destination_mapping(stored["destination"], lookup), write_once=not keys_only)
+    bookings = C.drop_incomplete_bookings(prepared) if keys_only else C.cleanse_bookings_wide(prepared)
+    return CleansedInputs(raw, {"customer": customers, "destination": destinations, "booking": bookings}, stored, prepared)
 
 
 def incoming_parents(inputs: CleansedInputs) -> dict[str, DataFrame]:
@@ -146,15 +153,21 @@ def load_summary(plan: LoadPlan) -> DataFrame:
     )
 
 
-def execute_load(plan: LoadPlan, warehouse: Warehouse, quarantine_path: str) -> DataFrame:
+def execute_load(plan: LoadPlan, warehouse: Warehouse, quarantine_path: str, resume: bool = False) -> DataFrame:
     """Append passing rows (customers, destinations, bookings) and write the quarantine.
 
-    Returns the load summary, computed from the checkpointed rows.
+    With ``resume``, rows that an earlier run already set aside are not added to
+    the quarantine again.  Returns the load summary, computed from the
+    written rows.
     """
+    spark: SparkSession = plan.annotated["customer"].sparkSession
     for table in TABLES:
         warehouse.append(_passing(plan.annotated[table]), table)
-    quarantined_rows(plan).write.mode("append").parquet(quarantine_path)
-    spark: SparkSession = plan.annotated["customer"].sparkSession
+    aside = quarantined_rows(plan)
+    earlier = read_if_written(lambda: spark.read.parquet(quarantine_path)) if resume else None
+    if earlier is not None:
+        aside = aside.exceptAll(earlier.select(aside.columns))
+    aside.write.mode("append").parquet(quarantine_path)
     summary = load_summary(plan)
     # Three rows of counts, fixed now so later reads of the grown tables cannot change them.
     return spark.createDataFrame(summary.collect(), summary.schema)
@@ -179,4 +192,4 @@ def load_star_schema(
         if n:
             raise LoadRejected(violations, n)
     plan = plan_load(inputs, resume=resume)
-    return execute_load(plan, warehouse, quarantine_path)
+    return execute_load(plan, warehouse, quarantine_path, resume=resume)

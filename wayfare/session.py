@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,15 +56,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions.
+    """Deal a scan's rows over as many partitions as ``wayfare.scan.partitions`` says.
 
-    A small file held in one row group is read by one task; everything
-    downstream of it would then run on a single core.  Large inputs already
-    split into at least as many partitions as there are cores and are
-    returned unchanged, so no shuffle is added where it does not pay.
+    A small file held in one row group is read by one task, and so is everything
+    up to the next shuffle.  Sessions that work on such files can set this
+    option; without it scans stay as they are, and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Round-robin depends on no column, so column pruning still reaches the scan.
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("wayfare.scan.partitions", None)
+    # Round-robin depends on no column, so column pruning still reaches the scan.
+    return df.repartition(int(partitions)) if partitions else df
+
+
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read()`` returns, or None where nothing has been written yet.  Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

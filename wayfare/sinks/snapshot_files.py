@@ -10,10 +10,11 @@ writes only what is missing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.session import read_if_written
+
 CSV_OPTIONS = {
     "header": "true",
     "compression": "gzip",
@@ -26,9 +27,8 @@ CSV_OPTIONS = {
 
 def existing_batches(df_reader, folder: str) -> DataFrame | None:
     """``snapshot_date, batch`` of the batches already written below ``folder``."""
-    try:
-        found = df_reader.options(**CSV_OPTIONS).csv(folder)
-    except AnalysisException:
+    found = read_if_written(lambda: df_reader.options(**CSV_OPTIONS).csv(folder))
+    if found is None:
         return None
     return found.select(F.col("snapshot_date").cast("string").alias("snapshot_date"), "batch").distinct()
 

@@ -8,9 +8,10 @@ UTF-8 CSV with a header, whatever the name says.
 The store may start from objects held elsewhere (``seed``); objects it writes
 go below ``root``.  Objects are only ever added, never overwritten.
 
-Decoding runs as an Arrow-batched Python step on the executors: each object
-is at most a few kilobytes, and gzip and CSV quoting are the only work that
-the JVM functions do not cover.
+Decoding runs as an Arrow-batched Python step on the executors: gzip and CSV
+quoting are the only work that the JVM functions do not cover.  Bodies are
+unpacked as streams and rows handed on in small batches, so memory does not
+grow with the size of an object.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ import io
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfare.session import spread
+from wayfare.session import read_if_written, spread
 
 OBJECT_SCHEMA = T.StructType(
     [
@@ -38,23 +38,25 @@ OBJECT_SCHEMA = T.StructType(
 )
 
 _GZIP_MAGIC = b"\x1f\x8b"
+#: Decoded rows handed on together.
+ROWS_AT_ONCE = 8192
+
+
+def _opened(body: bytes | None) -> io.TextIOWrapper:
+    """An object body as a stream of UTF-8 text, gunzipped when it is gzip."""
+    raw = io.BytesIO(body or b"")
+    packed = raw.getbuffer()[:2] == _GZIP_MAGIC
+    return io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if packed else raw, "utf-8", newline="")
 
 
 def body_text(body: bytes | None) -> str:
     """The UTF-8 text of an object body, gunzipped when it is gzip."""
-    if not body:
-        return ""
-    raw = bytes(body)
-    if raw[:2] == _GZIP_MAGIC:
-        raw = gzip.decompress(raw)
-    return raw.decode("utf-8")
+    return _opened(body).read()
 
 
-def csv_records(text: str):
-    """Records of a CSV text (comma, double-quote quoting); blank lines skipped."""
-    for rec in csv.reader(io.StringIO(text, newline="")):
-        if rec:
-            yield rec
+def csv_records(body: bytes | None):
+    """Records of a CSV body (comma, double-quote quoting); blank lines skipped."""
+    return (record for record in csv.reader(_opened(body)) if record)
 
 
 def _decode_fn(columns: tuple[str, ...]):
@@ -64,11 +66,9 @@ def _decode_fn(columns: tuple[str, ...]):
 
     def decode(batches):
         for rb in batches:
-            keys = rb.column("object_key").to_pylist()
-            bodies = rb.column("body").to_pylist()
             out = {name: [] for name in out_schema.names}
-            for key, body in zip(keys, bodies):
-                records = csv_records(body_text(body))
+            for key, body in zip(rb.column("object_key").to_pylist(), rb.column("body")):
+                records = csv_records(body.as_py())
                 header = next(records, None)
                 if header is None:
                     continue
@@ -77,8 +77,10 @@ def _decode_fn(columns: tuple[str, ...]):
                     out["object_key"].append(key)
                     out["row_no"].append(row_no)
                     for c, i in zip(columns, where):
-                        v = rec[i] if i is not None and i < len(rec) else None
-                        out[c].append(v if v != "" else None)
+                        out[c].append(rec[i] if i is not None and i < len(rec) else None)
+                    if len(out["row_no"]) == ROWS_AT_ONCE:
+                        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+                        out = {name: [] for name in out_schema.names}
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
     return decode
@@ -87,7 +89,7 @@ def _decode_fn(columns: tuple[str, ...]):
 def decode_csv_objects(objects: DataFrame, columns) -> DataFrame:
     """One row per data line of every object: ``object_key``, ``row_no`` (from 1)
     and the named ``columns`` as text, bound by the header of each object.
-    An empty field or a column the header lacks gives null."""
+    An empty field is empty text; a column the header lacks gives null."""
     columns = tuple(columns)
     schema = T.StructType(
         [T.StructField("object_key", T.StringType()), T.StructField("row_no", T.IntegerType())]
@@ -98,22 +100,32 @@ def decode_csv_objects(objects: DataFrame, columns) -> DataFrame:
 
 def _count_fn(batches):
     for rb in batches:
-        keys = rb.column("object_key").to_pylist()
-        counts = []
-        for body in rb.column("body").to_pylist():
-            records = csv_records(body_text(body))
-            header = next(records, None)
-            counts.append(0 if header is None else sum(1 for _ in records))
-        yield pa.RecordBatch.from_pydict(
-            {"object_key": keys, "data_rows": counts},
-            schema=pa.schema([("object_key", pa.string()), ("data_rows", pa.int64())]),
-        )
+        counts = [max(0, sum(1 for _ in csv_records(body.as_py())) - 1) for body in rb.column("body")]
+        kept = [name for name in rb.schema.names if name != "body"]
+        columns = [rb.column(name) for name in kept] + [pa.array(counts, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*kept, "data_rows"])
 
 
 def count_data_rows(objects: DataFrame) -> DataFrame:
-    """``object_key`` and ``data_rows``: the records after the header of each body."""
-    schema = "object_key string, data_rows bigint"
-    return objects.select("object_key", "body").mapInArrow(_count_fn, schema)
+    """``objects`` with ``data_rows``, the records after the header of each body, in place of ``body``."""
+    schema = T.StructType([*objects.drop("body").schema.fields, T.StructField("data_rows", T.LongType())])
+    return objects.mapInArrow(_count_fn, schema)
+
+
+def read_object_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The files below ``root`` as objects ``object_key, size_bytes, last_modified, body``.
+
+    An object's key is its path below ``root``.  With ``prefix``, only the files
+    of that subfolder are listed.
+    """
+    root = root.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{prefix}")
+    # Spark writes local paths with a scheme, whether or not the caller does.
+    start = F.lit(f"{root.removeprefix('file:').replace('///', '/')}/")
+    key = F.expr("substring(path, _at)")
+    return files.withColumn("_at", F.instr("path", start) + F.length(start)).select(
+        key.alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"), F.col("content").alias("body")
+    )
 
 
 @dataclass(frozen=True)
@@ -139,10 +151,8 @@ class ObjectStore:
             raise FileNotFoundError("object store has no location")
         found = [self.spark.read.parquet(self.seed)] if self.seed else []
         if self.root:
-            try:
-                found.append(self.spark.read.parquet(self.location))
-            except AnalysisException:
-                pass  # nothing written yet
+            written = read_if_written(lambda: self.spark.read.parquet(self.location))
+            found += [] if written is None else [written]
         if not found:
             return self.spark.createDataFrame([], OBJECT_SCHEMA)
         frames = [spread(f).select(*[F.col(x.name).cast(x.dataType) for x in OBJECT_SCHEMA.fields]) for f in found]
@@ -155,17 +165,15 @@ class ObjectStore:
         """Objects whose key starts with ``prefix`` (pushed down to the scan)."""
         return self.objects().filter(F.col("object_key").startswith(prefix))
 
-    def put(self, objects: DataFrame, prefix: str = "") -> None:
-        """Add objects (``object_key``, ``body``); keys already present are left alone.
+    def put(self, objects: DataFrame) -> None:
+        """Add objects (``object_key``, ``body``), whose keys the store must not hold yet.
 
-        ``size_bytes`` is the body length and ``last_modified`` the time of
-        the write.  When every new key starts with ``prefix``, only existing
-        keys with that prefix are read to find the ones already present.
+        ``size_bytes`` is the body length and ``last_modified`` the time of the
+        write.  Callers leave out existing keys before they make the bodies, which
+        are the heaviest rows to compare.
         """
-        existing = self.with_prefix(prefix).select("object_key")
-        new = objects.join(existing, "object_key", "left_anti")
         (
-            new.select(
+            objects.select(
                 "object_key",
                 F.length("body").cast("bigint").alias("size_bytes"),
                 F.current_timestamp().alias("last_modified"),

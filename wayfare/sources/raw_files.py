@@ -38,27 +38,37 @@ def read_raw_file(
     table: str,
     fmt: str | None = None,
     multiline: bool = False,
-    label: str = BOOKING_LABEL,
+    label: str | None = None,
 ) -> DataFrame:
     """Read one raw file of ``table`` ('customer', 'destination' or 'booking').
 
     Columns are selected by name, so extra columns and any column order are
     accepted.  A missing path raises at once.  Bookings keep their row label,
-    read from column ``label`` and returned as ``line_no``.
+    read from column ``label`` (the file's first column by default) and
+    returned as ``line_no``.  ``multiline`` allows line breaks in quoted fields.
     """
     df = spread(_load(spark, path, fmt, multiline))
     cols = [null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS[table]]
     if table == "booking":
-        cols = [F.col(label).cast("bigint").alias(BOOKING_LABEL)] + cols
+        cols = [df[label or df.columns[0]].cast("bigint").alias(BOOKING_LABEL)] + cols
     return df.select(*cols)
 
 
-def read_raw_inputs(spark: SparkSession, paths: dict[str, str], fmt: str | None = None) -> dict[str, DataFrame]:
-    """Read the three raw files; fails before anything else if any is missing."""
+def read_raw_inputs(
+    spark: SparkSession,
+    paths: dict[str, str],
+    fmt: str | None = None,
+    multiline: bool = False,
+    label: str | None = None,
+) -> dict[str, DataFrame]:
+    """Read the three raw files; fails before anything else if any is missing.
+
+    The options are those of :func:`read_raw_file`.
+    """
     missing = [t for t in ("customer", "destination", "booking") if t not in paths]
     if missing:
         raise FileNotFoundError(f"raw input missing for: {', '.join(missing)}")
-    return {t: read_raw_file(spark, paths[t], t, fmt) for t in ("customer", "destination", "booking")}
+    return {t: read_raw_file(spark, paths[t], t, fmt, multiline, label) for t in ("customer", "destination", "booking")}
 
 
 def _scan_sql(table: str, source: str) -> str:

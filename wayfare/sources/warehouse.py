@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.schema import STORED_SCHEMAS, TABLES
-from wayfare.session import spread
+from wayfare.session import read_if_written, spread
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -44,10 +43,8 @@ class Warehouse:
         if table in self.seed:
             frames.append(self.spark.read.parquet(self.seed[table]))
         if self.root is not None:
-            try:
-                frames.append(self.spark.read.parquet(self.location(table)))
-            except AnalysisException:
-                pass  # nothing appended yet
+            appended = read_if_written(lambda: self.spark.read.parquet(self.location(table)))
+            frames += [] if appended is None else [appended]
         if not frames and self.root is None:
             raise FileNotFoundError(f"no stored table {table!r}")
         if not frames:

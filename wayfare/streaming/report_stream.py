@@ -55,6 +55,8 @@ class StreamingReport:
         return f"{self.root}/checkpoint"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Two writes read the batch; its input and state are gone through once.
+        batch = batch.persist()
         bookings = decode_bookings(batch.filter(F.col("routed_table") == "booking"))
         totals = totals_per_name(bookings)
         totals.write.mode("overwrite").parquet(f"{self.totals}/batch_id={batch_id}")
@@ -62,6 +64,7 @@ class StreamingReport:
         rows.select("object_key", "destination").write.mode("overwrite").parquet(
             f"{self.destinations}/batch_id={batch_id}"
         )
+        batch.unpersist()
 
     def start(self, objects: DataFrame, snapshot_date: str, trigger: dict | None = None) -> StreamingQuery:
         """Start (or resume from its checkpoint) the stream over ``objects``."""
