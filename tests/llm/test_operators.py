@@ -172,6 +172,14 @@ def test_secrets_below_layers_of_encoding(spark):
     assert [clean[i].text for i in (3, 4, 5)] == texts[3:]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    inner = base64.b64encode(b"password=hunter2hunter2").decode()
+    outer = base64.b64encode(f"a {inner} b".encode()).decode()
+    text = f"{inner} and {inner}, {outer} %41 {outer}"
+    places = [m.span() for m in re.finditer(f"{re.escape(inner)}|{re.escape(outer)}", text)]
+    assert len(places) == 4 and find_in_text(text) == [("assign", *p, False) for p in places]
+
+
 def test_byte_level_encoding_equals_the_library(spark):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library, own = Tokenizer.from_str(vocabulary), BytePairTokenizer(vocabulary)

@@ -4,8 +4,8 @@ A text is searched for assignments of passwords and keys, cloud access keys
 and long hexadecimal strings.  Then its encoded parts are unwrapped (URL and
 Unicode escapes, base64, compressed data), and every new layer is searched and
 unwrapped in turn until nothing new appears.  A layer that has been seen is
-not entered again, so cycles end.  Each finding is mapped back, layer by
-layer, to the stretch of the original text that holds it.
+not unwrapped again, so cycles end.  Each finding is mapped back, layer by
+layer, to every stretch of the original text that holds it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -54,13 +54,10 @@ class Layer:
     """
 
     text: str
-    parent: Layer | None = None
-    steps: list[tuple[int, int, int, bool]] = field(default_factory=list)
+    steps: list[tuple[int, int, int, bool]]
 
     def source(self, start: int, end: int) -> tuple[int, int, bool]:
-        """The span of the original text behind ``text[start:end]``, and whether any of it was decoded here."""
-        if self.parent is None:
-            return start, end, False
+        """The span of the outer text behind ``text[start:end]``, and whether any of it was decoded."""
         first = bisect_right(self.steps, start, key=lambda s: s[0]) - 1
         last = bisect_right(self.steps, end - 1, key=lambda s: s[0]) - 1
         decoded = any(not s[3] for s in self.steps[first : last + 1])
@@ -68,14 +65,14 @@ class Layer:
         a = a + start - at if literal else a
         at, b, until, literal = self.steps[last]
         b = b + end - at if literal else until
-        return *self.parent.source(a, b)[:2], decoded
+        return a, b, decoded
 
 
-def _escapes(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
+def _escapes(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
     """The whole text with every escaped run replaced by what it stands for."""
     out, steps, at, done = [], [], 0, 0
-    for m in pattern.finditer(layer.text):
-        plain, decoded = layer.text[done : m.start()], decode(m[0])
+    for m in pattern.finditer(text):
+        plain, decoded = text[done : m.start()], decode(m[0])
         if plain:
             steps.append((at, done, m.start(), True))
         if decoded:
@@ -83,9 +80,9 @@ def _escapes(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) ->
         out += plain, decoded
         at, done = at + len(plain) + len(decoded), m.end()
     if done:
-        if done < len(layer.text):
-            steps.append((at, done, len(layer.text), True))
-        yield Layer("".join(out) + layer.text[done:], layer, steps)
+        if done < len(text):
+            steps.append((at, done, len(text), True))
+        yield Layer("".join(out) + text[done:], steps)
 
 
 def _unicode_escapes(run: str) -> str:
@@ -106,9 +103,9 @@ def _unfold(data: bytes) -> bytes | None:
     return None
 
 
-def _packed(layer: Layer) -> Iterator[Layer]:
+def _packed(text: str) -> Iterator[Layer]:
     """Base64 runs that hold text, compressed or not."""
-    for m in _BASE64.finditer(layer.text):
+    for m in _BASE64.finditer(text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4))
@@ -117,17 +114,17 @@ def _packed(layer: Layer) -> Iterator[Layer]:
         while (inner := _unfold(data)) is not None:
             data = inner
         try:
-            text = data.decode()
+            held = data.decode()
         except UnicodeDecodeError:
             continue
-        if text and all(c.isprintable() or c in "\t\r\n" for c in text):
-            yield Layer(text, layer, [(0, m.start(), m.end(), False)])
+        if held and all(c.isprintable() or c in "\t\r\n" for c in held):
+            yield Layer(held, [(0, m.start(), m.end(), False)])
 
 
-def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    yield from _escapes(layer, _URL, unquote)
-    yield from _escapes(layer, _UNICODE, _unicode_escapes)
-    yield from _packed(layer)
+def _unwrapped(text: str) -> Iterator[Layer]:
+    yield from _escapes(text, _URL, unquote)
+    yield from _escapes(text, _UNICODE, _unicode_escapes)
+    yield from _packed(text)
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -146,19 +143,32 @@ def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
     """
     order = list(KINDS)
     plain = set(_matches(text))
-    hidden: set[tuple[str, int, int]] = set()
-    work, seen = [Layer(text)], {text}
+    # Every distinct text is unwrapped once; ``places`` lists all layers that hold it, with the text around each.
+    places: dict[str, list[tuple[str, Layer]]] = {text: []}
+    work = [text]
     while work:
-        layer = work.pop()
-        if layer.parent is not None:
-            for kind, a, b in _matches(layer.text):
+        outer = work.pop()
+        for layer in _unwrapped(outer):
+            if layer.text not in places:
+                places[layer.text] = []
+                work.append(layer.text)
+            places[layer.text].append((outer, layer))
+    # What a text holds is handed on to all places of the text, up to the original.
+    fresh = []
+    for inner, around in places.items():
+        for kind, a, b in _matches(inner) if around else ():
+            for outer, layer in around:
                 start, end, decoded = layer.source(a, b)
-                if decoded and (kind, start, end) not in plain:
-                    hidden.add((kind, start, end))
-        for inner in _unwrapped(layer):
-            if inner.text not in seen:
-                seen.add(inner.text)
-                work.append(inner)
+                if decoded:
+                    fresh.append((outer, (kind, start, end)))
+    below: dict[str, set[tuple[str, int, int]]] = {inner: set() for inner in places}
+    while fresh:
+        inner, finding = fresh.pop()
+        if finding not in below[inner]:
+            below[inner].add(finding)
+            kind, a, b = finding
+            fresh += [(outer, (kind, *layer.source(a, b)[:2])) for outer, layer in places[inner]]
+    hidden = below[text] - plain
     found = [(*x, True) for x in plain] + [(*x, False) for x in hidden]
     return sorted(found, key=lambda x: (x[1], order.index(x[0]), x[2]))
 
@@ -180,7 +190,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
             holds = pc.or_(pc.match_substring_regex(texts, _MAY_HOLD), pc.match_substring_regex(texts, _MAY_WRAP))
             found = []
             for text, look in zip(texts.to_pylist(), holds.to_pylist()):
-                spans = find_in_text(text) if look or next(_packed(Layer(text)), None) else []
+                spans = find_in_text(text) if look or next(_packed(text), None) else []
                 found.append([dict(zip(("kind", "start", "end", "plain"), s)) for s in spans])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(f.name) for f in kept] + [pa.array(found, pa.list_(span))], names=[f.name for f in kept] + ["secrets"]
