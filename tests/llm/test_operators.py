@@ -23,7 +23,7 @@ from wayfare.llm.decontamination import find_contamination
 from wayfare.llm.embedding_dedup import near_duplicate_vectors
 from wayfare.llm.language_id import identify_language, train
 from wayfare.llm.ngram_join import ngram_jaccard_groups
-from wayfare.llm.queries import URL_RULES, read_vocabulary
+from wayfare.llm.queries import URL_RULES, document_secrets, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
@@ -180,6 +180,14 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert len(places) == 4 and find_in_text(text) == [("assign", *p, False) for p in places]
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    text = "password=hunter2hunter2 " + "0f" * 16 + " " + "1e" * 16
+    spark.createDataFrame([(1, text, "x")], DOCUMENTS).write.parquet(f"{path}/documents.parquet")
+    (row,) = document_secrets(spark, path).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 2, "assign:0:23,hex:24:56,hex:57:89")
+
+
 def test_byte_level_encoding_equals_the_library(spark):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library, own = Tokenizer.from_str(vocabulary), BytePairTokenizer(vocabulary)

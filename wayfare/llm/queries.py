@@ -118,8 +118,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, _sha256(listed(plain)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), _sha256(listed(plain)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
