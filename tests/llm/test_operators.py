@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wayfare.llm import chat_format, toxicity
+from wayfare.llm import chat_format, secret_scan, toxicity
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.llm.components import connected_components
 from wayfare.llm.decontamination import find_contamination
@@ -188,6 +188,35 @@ def test_secrets_are_counted_by_kind(spark, scratch):
     assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 2, "assign:0:23,hex:24:56,hex:57:89")
 
 
+@pytest.mark.parametrize("odd", ["\xa0", "\ufeff", "\u200d", "\0", "\x1b[31m", "\udcff"])
+def test_encoded_secrets_beside_odd_characters(odd):
+    packed = base64.b64encode(f"{odd} password=hunter2hunter2 {odd}".encode(errors="surrogateescape")).decode()
+    assert find_in_text(f"see {packed} end") == [("assign", 4, 4 + len(packed), False)]
+
+
+@pytest.mark.parametrize("width", [10, 64, 75, 76])
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n  "])
+def test_secrets_in_wrapped_base64(width, newline):
+    def wrapped(data):
+        run = base64.b64encode(data).decode()
+        return newline.join(run[i : i + width] for i in range(0, len(run), width))
+
+    noise = random.Random(6).randbytes(300).hex(" ").encode()
+    members = wrapped(gzip.compress(b"pass") + gzip.compress(b"word=hunter2hunter2 " + noise))
+    text = f"as follows{newline}{members}\n\nend"
+    start = text.index(members)
+    assert ("assign", start, start + len(members), False) in find_in_text(text)
+    # The secret lies across the end of a line.
+    across = wrapped(b"." * (width * 3 // 4 - 12) + b" password=hunter2hunter2 " + b"." * 90)
+    assert any(a < across.index("\n") < b for _, a, b, _ in find_in_text(across))
+
+
+def test_data_that_unfolds_to_itself_ends(monkeypatch):
+    data = gzip.compress(b"stands for data that holds itself")
+    monkeypatch.setattr(secret_scan, "_unfold", lambda found: (found, [(0, 0, len(found), False)]))
+    assert find_in_text(base64.b64encode(data).decode()) == []
+
+
 def test_byte_level_encoding_equals_the_library(spark):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library, own = Tokenizer.from_str(vocabulary), BytePairTokenizer(vocabulary)

@@ -11,13 +11,14 @@ layer, to every stretch of the original text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -33,13 +34,16 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 32),
 }
-#: Bytes that compressed data may unfold to; beyond that it is left alone.
+#: Bytes of compressed data that are unfolded at once; what follows them is not read.
 MAX_UNFOLDED = 64 << 20
 
 _HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_STANDARD = str.maketrans("-_", "+/")
 # The same searches for whole columns at once: texts without a match need no closer look.
 _MAY_HOLD = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]|[0-9a-f]{32}"
 _MAY_WRAP = r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}"
@@ -49,11 +53,11 @@ _MAY_WRAP = r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}"
 class Layer:
     """A text unwrapped from a part of another one, and where its characters come from.
 
-    ``steps`` lists, by rising position in ``text``, where a decoded or a
+    Data that is still compressed is a layer of bytes.  ``steps`` lists, by rising position in ``text``, where a decoded or a
     literal stretch begins: ``(position, source start, source end, literal)``.
     """
 
-    text: str
+    text: str | bytes
     steps: list[tuple[int, int, int, bool]]
 
     def source(self, start: int, end: int) -> tuple[int, int, bool]:
@@ -90,44 +94,104 @@ def _unicode_escapes(run: str) -> str:
     return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
-def _unfold(data: bytes) -> bytes | None:
-    """What compressed ``data`` holds, or None if it is not compressed."""
-    for magic, opener in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor)):
-        if data.startswith(magic):
-            try:
-                machine = opener()
-                found = machine.decompress(data, MAX_UNFOLDED)
-                return found if machine.eof else None
-            except (zlib.error, OSError, ValueError):
-                return None
-    return None
+def _opener(data: bytes) -> Callable | None:
+    """What unfolds ``data``, judged by its first bytes, or None if it is not compressed."""
+    if data.startswith(b"\x1f\x8b"):
+        return lambda: zlib.decompressobj(31)
+    if data.startswith(b"BZh"):
+        return bz2.BZ2Decompressor
+    return zlib.decompressobj if data.startswith(b"\x78") and int.from_bytes(data[:2]) % 31 == 0 else None
+
+
+def _unfold(data: bytes) -> tuple[bytes, list[tuple[int, int, int, bool]]]:
+    """What the compressed members that ``data`` begins with hold together, and the steps from one to the next."""
+    found, steps, at, rest = [], [], 0, data
+    while at < MAX_UNFOLDED and (opener := _opener(rest)):
+        machine, start = opener(), len(data) - len(rest)
+        try:
+            found.append(machine.decompress(rest, MAX_UNFOLDED - at))
+        except (zlib.error, OSError, ValueError):
+            break
+        rest = machine.unused_data if machine.eof else b""
+        steps.append((at, start, len(data) - len(rest), False))
+        at += len(found[-1])
+        # Members may be padded with zeros.
+        rest = rest.lstrip(b"\0")
+    return b"".join(found), steps
+
+
+def _decoded(run: str) -> bytes:
+    """The bytes of a base64 run without padding; a last character that holds no whole byte is left out."""
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run.translate(_STANDARD) + "=" * (-len(run) % 4))
+
+
+def _opened(data: bytes, steps: list[tuple[int, int, int, bool]]) -> Iterator[Layer]:
+    """``data`` as text, with a mark for what is none, and as compressed data if it looks so; ``steps`` count bytes."""
+    decoder, held, places, size = getincrementaldecoder("utf-8")("replace"), [], [], 0
+    for (at, *source), until in zip(steps, [s[0] for s in steps[1:]] + [len(data)]):
+        places.append((size, *source))
+        held.append(decoder.decode(data[at:until], until == len(data)))
+        size += len(held[-1])
+    if size:
+        yield Layer("".join(held), places)
+    if _opener(data):
+        yield Layer(data, steps)
+
+
+def _joined(text: str, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What base64 ``lines`` hold together.
+
+    Words before the data may look like its first lines, so the lines are read
+    from up to four starts, which together fit every line's place among the
+    groups of four characters; compressed data may begin with any line.
+    """
+    run = "".join(text[a:b] for a, b in lines).rstrip("=")
+    if len(run) < 16:
+        return
+    starts = list(accumulate((b - a for a, b in lines), initial=0))
+    for first in {starts[k] % 4: k for k in reversed(range(len(lines) - 1))}.values():
+        data = _decoded(run[starts[first] :])
+        steps, begins, done = [], [], 0
+        for k in range(first, len(lines)):
+            size = starts[k + 1] - starts[first]
+            if (starts[k] - starts[first]) % 4 == 0 and _opener(data[done : done + 3]):
+                begins.append(len(steps))
+            # A byte may begin in one line and end in the next.
+            for until, end in ((size * 3 // 4, k), (-(-size * 3 // 4), min(k + 1, len(lines) - 1))):
+                if done < min(until, len(data)):
+                    steps.append((done, lines[k][0], lines[end][1], False))
+                    done = until
+        yield from _opened(data, steps)
+        done = 0
+        for k in begins:
+            start = steps[k][0]
+            if start >= done and (members := _unfold(data[start:])[1]):
+                done = start + members[-1][2]
+                if start:
+                    yield Layer(data[start:done], [(at - start, *source) for at, *source in steps[k:] if at < done])
 
 
 def _packed(text: str) -> Iterator[Layer]:
-    """Base64 runs that hold text, compressed or not."""
+    """What base64 runs hold, each by itself and joined over line breaks."""
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        while (inner := _unfold(data)) is not None:
-            data = inner
-        try:
-            held = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if held and all(c.isprintable() or c in "\t\r\n" for c in held):
-            yield Layer(held, [(0, m.start(), m.end(), False)])
+        yield from _opened(_decoded(m[0].rstrip("=")), [(0, m.start(), m.end(), False)])
+    for m in _LINES.finditer(text):
+        yield from _joined(text, [line.span() for line in _LINE.finditer(text, m.start(), m.end())])
 
 
-def _unwrapped(text: str) -> Iterator[Layer]:
+def _unwrapped(text: str | bytes) -> Iterator[Layer]:
+    if isinstance(text, bytes):
+        yield from _opened(*_unfold(text))
+        return
     yield from _escapes(text, _URL, unquote)
     yield from _escapes(text, _UNICODE, _unicode_escapes)
     yield from _packed(text)
 
 
-def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _matches(text: str | bytes) -> Iterator[tuple[str, int, int]]:
+    if isinstance(text, bytes):
+        return
     for kind, (pattern, group, least) in KINDS.items():
         # A long run of hexadecimal digits begins where a run begins, so shorter ones need no look.
         for m in (_HEX_RUN if kind == "hex" else pattern).finditer(text):
@@ -144,7 +208,7 @@ def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
     order = list(KINDS)
     plain = set(_matches(text))
     # Every distinct text is unwrapped once; ``places`` lists all layers that hold it, with the text around each.
-    places: dict[str, list[tuple[str, Layer]]] = {text: []}
+    places: dict[str | bytes, list[tuple[str | bytes, Layer]]] = {text: []}
     work = [text]
     while work:
         outer = work.pop()
@@ -161,7 +225,7 @@ def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
                 start, end, decoded = layer.source(a, b)
                 if decoded:
                     fresh.append((outer, (kind, start, end)))
-    below: dict[str, set[tuple[str, int, int]]] = {inner: set() for inner in places}
+    below: dict[str | bytes, set[tuple[str, int, int]]] = {inner: set() for inner in places}
     while fresh:
         inner, finding = fresh.pop()
         if finding not in below[inner]:
