@@ -281,6 +281,13 @@ def test_urls_by_rule_and_by_template(spark):
     assert (found[32].host, found[33].host, found[34].host, found[34].verdict) == ("", "", "h.org", "block")
 
 
+def test_deep_branches_are_judged_apart(spark):
+    rules = [("block", "x.org/a/b/c/d/bad/"), ("allow", "x.org/a/b/c/d/good/")]
+    urls = [f"http://x.org/a/b/c/d/{k}/{i}" for k in ("bad", "good") for i in range(30)] + ["http://y.org/a/b/c/d/bad/7", "http://y.org/a/b/c/d/good/7"]
+    found = rows_by_id(filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules), "page_id")
+    assert [(found[i].verdict, found[i].template) for i in (60, 61)] == [("block", "/a/b/c/d/bad/*"), ("allow", "/a/b/c/d/good/*")]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id bigint, text string")

@@ -13,14 +13,13 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.session import materialize
 
-#: Path segments that a template tells apart; what follows them is one ``**``.
-DEPTH = 3
 #: A node with more distinct children than this, on average fewer than two URLs each, has a variable segment.
 MANY_CHILDREN = 20
 #: Labelled URLs that the estimate of a wider level counts as.
@@ -60,10 +59,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _segments(path: Column) -> Column:
-    """The first ``DEPTH`` segments, with obvious variables as ``*``, and ``**`` for any further ones."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    known = F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(F.lower(s).rlike(_VARIABLE), "*").otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.array_append(known, F.lit("**"))).otherwise(known)
+    """All segments, with obvious variables as ``*``."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(F.lower(s).rlike(_VARIABLE), "*").otherwise(s))
 
 
 def _generalised(urls: DataFrame, level: int) -> DataFrame:
@@ -71,15 +68,17 @@ def _generalised(urls: DataFrame, level: int) -> DataFrame:
 
     Its children make no difference if a chi-square test finds their blocked
     shares alike; a node without at least two labelled children is left as it
-    is.
+    is.  ``alone`` marks paths that share their node with no other: further
+    levels cannot change them.
     """
     node = ["host", "parent"]
     urls = urls.withColumn("parent", F.array_join(F.slice("template", 1, level), "/")).withColumn("child", F.get("template", F.lit(level)))
     children = urls.filter("child is not null").groupBy(*node, "child").agg(
-        F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
+        F.count("*").alias("paths"), F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     )
     totals = children.groupBy(*node).agg(
         F.count("*").alias("children"),
+        F.sum("paths").alias("paths"),
         F.sum("n").alias("n"),
         F.sum("labelled").alias("labelled"),
         F.sum("blocked").alias("blocked"),
@@ -94,9 +93,11 @@ def _generalised(urls: DataFrame, level: int) -> DataFrame:
     limit = freedom * F.pow(1 - 2 / (9 * freedom) + 1.645 * F.sqrt(2 / (9 * freedom)), F.lit(3))
     alike = (F.col("with_labels") > 1) & (F.col("with_labels") == F.col("children")) & ((F.col("blocked") == 0) | (F.col("blocked") == F.col("labelled")) | (statistic <= limit))
     varies = (F.col("children") > MANY_CHILDREN) & (F.col("n") < 2 * F.col("children"))
-    wild = materialize(totals.filter(varies | alike).select(*node, F.lit(True).alias("wild")), "wild-nodes")
-    changed = F.transform("template", lambda s, i: F.when((i == level) & (s != "**"), "*").otherwise(s))
-    return urls.join(wild, node, "left").withColumn("template", F.when(F.col("wild"), changed).otherwise(F.col("template"))).drop("parent", "child", "wild")
+    alone = F.col("paths") == 1
+    known = materialize(totals.filter(alone | varies | alike).select(*node, alone.alias("alone")), "known-nodes")
+    changed = F.transform("template", lambda s, i: F.when(i == level, "*").otherwise(s))
+    urls = urls.join(known, node, "left").withColumn("template", F.when(~F.col("alone"), changed).otherwise(F.col("template")))
+    return urls.withColumn("alone", F.coalesce("alone", F.lit(False))).drop("parent", "child")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -115,9 +116,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     # The tree is built over distinct paths, so a host with most of the URLs is no larger than its variety.
     blocked = F.count_if(F.col("found.verdict") == "block")
     shapes = judged.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("found").alias("labelled"), blocked.alias("blocked"))
-    tree = materialize(shapes.withColumn("template", F.col("shape")), "path-shapes")
-    for level in range(DEPTH):
-        tree = materialize(_generalised(tree, level), "path-templates")
+    growing = materialize(shapes.withColumn("template", F.col("shape")).withColumn("alone", F.lit(False)), "path-shapes")
+    level, done = 0, []
+    while True:
+        ended = F.col("alone") | (F.size("template") <= level)
+        done.append(growing.filter(ended))
+        growing = growing.filter(~ended).drop("alone")
+        if growing.isEmpty():
+            break
+        growing = materialize(_generalised(growing, level), "path-templates")
+        level += 1
+    tree = materialize(reduce(DataFrame.unionByName, done), "path-tree")
     own = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     common = tree.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
     prior = tree.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("prior"))
