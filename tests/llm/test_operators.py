@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wayfare.llm import chat_format, secret_scan, toxicity
+from wayfare.llm import chat_format, components, secret_scan, toxicity
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.llm.components import connected_components
 from wayfare.llm.decontamination import find_contamination
@@ -27,6 +27,7 @@ from wayfare.llm.queries import URL_RULES, document_secrets, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
+from wayfare.session import materialize
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
@@ -66,6 +67,13 @@ def test_components_of_chain_star_and_loop(spark):
     assert {r.node: r.component_id for r in found} == {i: 1 for i in range(1, 21)} | {i: 100 for i in range(100, 130)}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(1, 60)], "a bigint, b bigint")).collect()
+    assert {r.node: r.component_id for r in found} == {i: 1 for i in range(1, 61)} and len(written) < 15
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
 def test_ngram_join_equals_brute_force(spark, n, percent):
     rng = random.Random(3)
