@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wayfare.llm import chat_format, components, secret_scan, toxicity
+from wayfare.llm import chat_format, components, ngram_join, secret_scan, toxicity
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.llm.components import connected_components
 from wayfare.llm.decontamination import find_contamination
@@ -93,6 +93,19 @@ def test_ngram_join_equals_brute_force(spark, n, percent):
         assert (found[i].n_shingles, found[i].component_id, found[i].n_links) == (len(s), label[i], sum(i in x for x in links))
 
 
+def test_common_fragments_are_summed_up_before_the_shuffle(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(ngram_join, "materialize", noted)
+    text = " ".join(f"w{i}" for i in range(40))
+    found = rows_by_id(ngram_jaccard_groups(spark.createDataFrame([(i, f"{text} v{i}", "x") for i in range(30)], DOCUMENTS)))
+    assert {(r.component_id, r.n_links) for r in found.values()} == {(0, 29)} and not any("Window" in p for p in plans)
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(5)
     words = [f"t{i}" for i in range(60)]

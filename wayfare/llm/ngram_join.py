@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
@@ -214,15 +214,19 @@ def _families(fragments: DataFrame) -> DataFrame:
 
     A document that shares fewer fragments with all others together than a
     link takes has no link and leaves; that is done twice, since its partners
-    may then have too few.
+    may then have too few.  Fragments are summed up before they are joined with
+    their documents, so a fragment of very many documents can be split.
     """
-    same = Window.partitionBy("key")
     for _ in range(2):
-        ends = fragments.withColumn("hub", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
-        shared = materialize(ends.filter("hub < last").select("doc_id", "key", "level", "least"), "shared-fragments")
+        fragments = materialize(fragments, "fragments")
+        common = fragments.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
+        shared = fragments.join(materialize(common.select("key"), "common-keys"), "key")
+        shared = materialize(shared.select("doc_id", "key", "level", "least"), "shared-fragments")
         enough = shared.groupBy("doc_id", "level").agg((F.count("*") >= F.max("least")).alias("enough")).filter("enough")
         fragments = shared.join(enough.select("doc_id", "level"), ["doc_id", "level"])
-    edges = fragments.select(F.col("doc_id").alias("a"), F.min("doc_id").over(same).alias("b")).filter("a <> b").distinct()
+    fragments = materialize(fragments.select("doc_id", "key"), "fragments")
+    hubs = materialize(fragments.groupBy("key").agg(F.min("doc_id").alias("b")), "fragment-hubs")
+    edges = fragments.join(hubs, "key").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component_id").alias("family"))
 
 
