@@ -293,6 +293,14 @@ def test_events_fold_into_messages(spark):
     assert [tuple(t) for t in found[2].turns] == [("", "")]
 
 
+def test_messages_without_a_conversation_id_form_one(spark):
+    messages = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (1, 1, "user", "hey")]
+    shown = chat_format.render(spark.createDataFrame(messages, "conv_id int, turn int, role string, text string"))
+    learned = chat_format.read_learned(shown.formatted, shown.loss_mask)
+    found = rows_by_id(shown.withColumn("learned", learned), "conv_id")
+    assert {k: r.learned for k, r in found.items()} == {None: "hello", 1: ""}
+
+
 def test_urls_by_rule_and_by_template(spark):
     urls = [f"https://a{i}.example.com/en/{i}" for i in range(30)] + ["http://www.example.com/en/1?x=/", "HTTP://b.com", None, "no url", "x://H.org/en/7#f", "x://n.net/es/", "x://n.net/es/"]
     found = rows_by_id(filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), URL_RULES), "page_id")

@@ -43,7 +43,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``delta``.  A null text is empty, a null turn is the first, and a null
     ``seq`` precedes all others; events equal in ``seq`` are taken by kind,
     role and text.  The role is the last one given for the turn.  A turn
-    whose events are all void is gone.
+    whose events are all void is gone.  Events with a null ``conv_id`` form
+    one conversation.
     """
     seq, turn = F.coalesce("seq", F.lit(_FIRST)), F.coalesce("turn", F.lit(_FIRST))
     events = events.select("conv_id", seq.alias("seq"), turn.alias("turn"), "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
@@ -72,6 +73,7 @@ def render(messages: DataFrame, learned: str = LEARNED) -> DataFrame:
 
     ``loss_mask`` lists stretches of ``formatted`` as ``start`` and ``length``
     in code points: the escaped texts of the role ``learned``, in order.
+    Messages with a null ``conv_id`` form one conversation.
     """
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(TEXT))
     body = escape(F.col("text"))
@@ -99,8 +101,9 @@ def render(messages: DataFrame, learned: str = LEARNED) -> DataFrame:
         "start", F.sum("turn.size").over(Window.partitionBy("conv_id").orderBy("place")) - F.col("turn.size") + F.col("turn.skip")
     )
     mask = F.struct("start", F.col("turn.learned").alias("length"))
-    masks = masks.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.when(F.col("turn.learned").isNotNull(), mask))).alias("loss_mask"))
-    return whole.select("conv_id", F.array_join("parts.shown", "").alias("formatted")).join(masks, "conv_id")
+    masks = masks.groupBy(F.col("conv_id").alias("masked")).agg(F.array_sort(F.collect_list(F.when(F.col("turn.learned").isNotNull(), mask))).alias("loss_mask"))
+    shown = whole.select("conv_id", F.array_join("parts.shown", "").alias("formatted"))
+    return shown.join(masks, F.col("conv_id").eqNullSafe(F.col("masked"))).drop("masked")
 
 
 def read_turns(formatted: Column) -> Column:
