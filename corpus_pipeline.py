@@ -30,8 +30,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep the smallest row of each ``doc_id``; rows without an id all stay.
+
+    Only rows whose id is repeated are shuffled with their texts.
+    """
+    counts = docs.filter("doc_id is not null").groupBy("doc_id").count()
+    repeated = materialize(counts.filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(*[c for c in docs.columns if c != "doc_id"])
+    first = join_small(docs, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*")
+    return join_small(docs, repeated, "doc_id", "left_anti").unionByName(materialize(first, "first-rows"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop near-duplicates: of each group that similarity connects, the smallest id stays."""
+    """Drop repeated ids and near-duplicates: of each group that similarity connects, the smallest id stays, once."""
+    docs = one_row_per_id(docs)
     groups = ngram_jaccard_groups(docs, n=5, percent=80)
     return join_small(docs, groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wayfare.llm import chat_format, components, ngram_join, secret_scan, toxicity
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.llm.components import connected_components
@@ -317,6 +318,13 @@ def test_deep_branches_are_judged_apart(spark):
     assert [(found[i].verdict, found[i].template) for i in (60, 61)] == [("block", "/a/b/c/d/bad/*"), ("allow", "/a/b/c/d/good/*")]
 
 
+def test_repeated_rows_stay_once(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text, "x"), (1, text, "x"), (2, text, "x"), (3, "other words", "x"), (3, "other words", "x"), (4, "alone", "x")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[5]]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id bigint, text string")
