@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wayfare.llm import chat_format, toxicity
 from wayfare.llm.bpe_stream import encode_and_decode
+from wayfare.llm.centroid_clusters import cluster_vectors
+from wayfare.llm.chunked_bpe import encode_in_chunks
 from wayfare.llm.decontamination import find_contamination
 from wayfare.llm.embedding_dedup import near_duplicate_vectors
 from wayfare.llm.language_id import fold, identify_language, train_from
@@ -149,3 +151,16 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with a byte-level vocabulary and decoded again, as digests."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return encode_and_decode(documents, read_vocabulary("byte_bpe_50k.json"), keep_ids=False)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster of 16, its squared distance, and a digest of the cluster's centroid."""
+    found = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    centroid = _sha256(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","))
+    return found.withColumn("centroid_sha256", centroid).drop("centroid")
+
+
+def chunk_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by ranks, in chunks, and decoded again, as digests."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_in_chunks(documents, read_vocabulary("byte_bpe_50k.tiktoken"), keep_ids=False)
