@@ -52,7 +52,7 @@ def chats(seed):
     rng = random.Random(seed)
     turns = [("user", "é"), ("assistant", "b" * 9), ("user", "b" * 9), (None, None), ("user", "c")]
     rows = [(i, rng.choices(turns, weights=(9, 3, 1, 1, 1), k=rng.randrange(7))) for i in range(60)]
-    rows += [(100 + i, rows[7][1]) for i in range(40)] + [(200, turns * 30), (201, turns * 30 + turns[:1]), (-5, None), (300, [])]
+    rows += [(100 + i, rows[7][1]) for i in range(40)] + [*[(200 + i, turns * (12 + i % 2) + turns[i % 3 :]) for i in range(9)], (-5, None), (300, [])]
     return rows + rows[:2]
 
 
@@ -77,9 +77,9 @@ def test_padded_matrix_in_narrow_parts(monkeypatch):
     order, shared = trie.sorted_with_shared(np.array([x for r in rows for x in r]), np.cumsum(length) - length, length)
     ranked = [rows[i] for i in order]
     assert ranked == sorted(rows)
-    for a, b, i in zip(ranked, ranked[1:], order[1:]):
+    for a, b, found in zip(ranked, ranked[1:], shared[1:]):
         same = [a[k : k + 2] == b[k : k + 2] for k in range(0, min(len(a), len(b)), 2)]
-        assert shared[i] == (same + [False]).index(False)
+        assert found == (same + [False]).index(False)
 
 
 # ---------------------------------------------------------------- centroid clusters

@@ -92,7 +92,7 @@ def _rows(found: list[list], names: list[str]) -> pa.RecordBatch:
 
 
 def sorted_with_shared(ids: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of distinct sequences, and how many turns each shares with the one before it.
+    """The order of distinct sequences and, in that order, how many turns each shares with the one before it.
 
     ``ids`` holds two numbers a turn, and sequence i has ``length[i]`` turns from
     turn ``first[i]`` on.  The padded matrix takes ``COLUMNS`` turns at a time;
@@ -116,7 +116,7 @@ def sorted_with_shared(ids: np.ndarray, first: np.ndarray, length: np.ndarray) -
         changed[1:, 0] |= group[rows[1:]] != group[rows[:-1]]
         # A node starts in a column if this one or any before it changes.
         changed = np.logical_or.accumulate(changed, axis=1)
-        shared[rows] += (~changed & real).sum(axis=1)
+        shared[places] += (~changed & real).sum(axis=1)
         group[rows] = np.cumsum(changed[:, -1])
     return order, shared
 
@@ -146,7 +146,7 @@ def _shard_nodes(table: pa.Table) -> pa.Table:
     order, shared = sorted_with_shared(ids, first, length)
     before, after = table.column("before")[0].as_py(), table.column("after")[0].as_py()
     sizes = np.concatenate(([0], np.cumsum(table.column("sizes").combine_chunks().flatten().to_numpy(), dtype=np.int64)))
-    length, first, shared = length[order], first[order], shared[order]
+    length, first = length[order], first[order]
     n, conv = (table.column(c).to_numpy()[order] for c in ("n_convs", "conv_id"))
     ends = table.column("ends_sha256").to_numpy(zero_copy_only=False)[order]
     total = sizes[first + length]
