@@ -24,7 +24,7 @@ from wayfare.llm.decontamination import find_contamination
 from wayfare.llm.embedding_dedup import near_duplicate_vectors
 from wayfare.llm.language_id import identify_language, train
 from wayfare.llm.ngram_join import ngram_jaccard_groups
-from wayfare.llm.queries import URL_RULES, document_secrets, read_vocabulary
+from wayfare.llm.queries import URL_RULES, document_languages, document_secrets, document_toxicity, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
@@ -180,6 +180,31 @@ def test_toxicity_learns_from_document_labels(spark):
     assert "vilewort" in unseen[span.start : span.end] and "." not in unseen[span.start : span.end]
 
 
+def test_only_drawn_texts_are_trained_on(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, share: seen.append((list(texts), list(labels), share)))
+    documents = spark.createDataFrame([(i, None if i == 7 else f"text {i}", "x") for i in range(2000)], DOCUMENTS)
+    labels = spark.createDataFrame([(i, None if i % 10 == 1 else int(i % 10 == 0)) for i in range(2500)], "doc_id bigint, toxic int")
+    toxicity.train_from(documents, labels, per_class=50)
+    ((texts, toxic, share),) = seen
+    assert 20 < sum(toxic) < 80 and 20 < len(toxic) - sum(toxic) < 80 and share == 250 / 2250
+    assert all(y == (int(t.split()[1]) % 10 == 0) for t, y in zip(texts, toxic)) and "text 7" not in texts
+
+
+@pytest.mark.parametrize("query", [document_toxicity, document_languages])
+def test_held_out_accuracy(spark, data_root, query):
+    folder = f"{data_root}/sf0.01"
+    found = query(spark, folder).filter("held_out")
+    if query is document_toxicity:
+        truth = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null")
+        hits = found.join(truth, "doc_id").selectExpr("predicted = toxic as hit")
+    else:
+        truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").filter("lang is not null")
+        hits = found.join(truth, "doc_id").selectExpr("lang_pred = lang as hit")
+    counts = {r.hit: r["count"] for r in hits.groupBy("hit").count().collect()}
+    assert counts[True] > 0.95 * sum(counts.values()) > 100
+
+
 def test_secrets_below_layers_of_encoding(spark):
     secret = "password=hunter2hunter2"
     packed = base64.b64encode(gzip.compress(b"see " + base64.b64encode(secret.encode()))).decode()

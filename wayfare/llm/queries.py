@@ -129,8 +129,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity and its toxic sentences; a third of the documents is never trained on."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(fold(F.col("doc_id"), 3) != 1)
-    model = toxicity.train_from(documents.join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").filter(fold(F.col("doc_id"), 3) != 1)
+    model = toxicity.train_from(documents, labels)
     held_out = fold(F.col("doc_id"), 3) == 1
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.pieces import ByteWords, byte_table, text_slices
+from wayfare.llm.sizes import join_small
 
 #: Labelled documents of each class that are drawn for training, on average.
 SAMPLE_PER_CLASS = 3000
@@ -148,18 +149,20 @@ def train(texts: Iterable[str], labels: Iterable[int], share_toxic: float | None
     return ToxicityModel(kinds[kept], w, float(bias))
 
 
-def train_from(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Train on a sample of ``labelled(doc_id, text, toxic)``.
+def train_from(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+    """Train on a sample of ``documents(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
-    About ``per_class`` documents of each class are drawn by a hash of their
-    id; the training sees no others.  Rows without a text or a label are left
-    out.
+    About ``per_class`` documents of each class are drawn by a hash of their id.
+    They are drawn from the labels alone, so only texts that are trained on
+    leave the scan.  Labels other than 0 and 1, and documents without a text,
+    are left out.
     """
-    labelled = labelled.select("doc_id", "text", "toxic").filter("text is not null and toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic in (0, 1)")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chance = F.when(F.col("toxic") == 1, per_class / counts.get(1, 1)).otherwise(per_class / counts.get(0, 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < chance * (1 << 30)
-    sample = labelled.filter(drawn).toPandas().sort_values("doc_id")
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < chance * (1 << 30))
+    texts = documents.select("doc_id", "text").filter("text is not null")
+    sample = join_small(texts, drawn, "doc_id").toPandas().sort_values("doc_id")
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train(sample["text"], sample["toxic"], share)
 
