@@ -31,6 +31,12 @@ NULL_TOKENS = (
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?\z"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?\z"
+_LONGEST = "decimal(38,6)"
+
+
+def _largest(sign: str = "") -> Column:
+    return F.lit(f"{sign}{'9' * 32}.999999").cast(_LONGEST)
 
 
 def null_tokens_to_null(c: Column) -> Column:
@@ -61,9 +67,20 @@ def whole_number_text(c: Column) -> Column:
     return F.when(c.rlike(_WHOLE_NUMBER), F.regexp_extract(c, _WHOLE_NUMBER, 1).try_cast("bigint"))
 
 
-def exact_decimal(c: Column, precision: int = 28, scale: int = 6) -> Column:
-    """Exact decimal from numeric text; text that is no number gives null."""
-    return c.try_cast(f"decimal({precision},{scale})")
+def exact_decimal(c: Column) -> Column:
+    """DECIMAL(38,6) from numeric text; text that is no number gives null.
+
+    A number with more digits than that holds becomes the largest one of its
+    sign, so that it still counts as present and as too large.
+    """
+    beyond = F.when(c.rlike(_NUMBER), F.when(c.startswith("-"), _largest("-")).otherwise(_largest()))
+    return F.coalesce(c.try_cast(_LONGEST), beyond)
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """The product of two decimals as DECIMAL(38,6), or the largest number of its sign if it has more digits."""
+    beyond = F.when((a < 0) == (b < 0), _largest()).when(a.isNotNull() & b.isNotNull(), _largest("-"))
+    return F.coalesce(F.try_multiply(a, b).cast(_LONGEST), beyond)
 
 
 def null_token_sql(column: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import date_status, parse_free_date
 from wayfare.functions.money import round_cents
-from wayfare.functions.text import capitalize_first, exact_decimal, integer_text, whole_number_text
+from wayfare.functions.text import capitalize_first, exact_decimal, exact_product, integer_text, whole_number_text
 from wayfare.operators.stats import Median, exact_median
 from wayfare.session import join_dimension, materialize
 from wayfare.sources.raw_files import RAW_BOOKING_SCAN_SQL, RAW_CUSTOMER_SCAN_SQL, RAW_DESTINATION_SCAN_SQL
@@ -116,11 +116,11 @@ class PreparedBookings:
     @cached_property
     def rows(self) -> DataFrame:
         """``looked_up`` with ``number_of_passengers`` and ``cost``, gaps filled."""
-        median = F.lit(self.median.value).cast("decimal(28,6)")
+        median = F.lit(self.median.value).cast("decimal(38,6)")
         return self.looked_up.select(
             "*",
             # Only a missing value is filled; an unreadable one stays null for the rules to find.
-            F.when(F.col("passengers_filled"), F.lit(1).cast("bigint")).otherwise(F.col("passengers")).alias("number_of_passengers"),
+            F.when(F.col("passengers_filled"), F.lit(1).cast("decimal(38,0)")).otherwise(F.col("passengers")).alias("number_of_passengers"),
             F.when(F.col("cost_filled"), median).otherwise(F.col("known_cost")).alias("cost"),
         ).drop("passengers", "known_cost")
 
@@ -131,7 +131,7 @@ def prepare_bookings(raw: DataFrame, mapping: DataFrame, write_once: bool = Fals
     With ``write_once`` the rows are written as an intermediate table, which
     pays where many passes need them, as in a load.
     """
-    passengers = F.round(exact_decimal(F.col("number_of_passengers")), 0).try_cast("bigint")
+    passengers = F.round(exact_decimal(F.col("number_of_passengers")), 0).cast("decimal(38,0)")
     parsed = resolve_destination_ids(raw, mapping).select(
         "line_no",
         integer_text(F.col("booking_id")).alias("booking_id"),
@@ -155,7 +155,7 @@ def fill_booking_defaults(prepared: PreparedBookings) -> DataFrame:
         "line_no",
         "destination_id",
         F.col("number_of_passengers").try_cast("int").alias("number_of_passengers"),
-        F.col("cost").alias("cost_per_passenger"),
+        F.col("cost").try_cast("decimal(18,6)").alias("cost_per_passenger"),
         "passengers_filled",
         "cost_filled",
     )
@@ -192,14 +192,14 @@ def cleanse_bookings_wide(prepared: PreparedBookings) -> DataFrame:
     Numbers are kept wider than the stored types, so that the rules can report
     and set aside those that do not fit.
     """
-    total = F.try_multiply(F.col("number_of_passengers").cast("decimal(20,0)"), F.col("cost"))
+    total = exact_product(F.col("number_of_passengers"), F.col("cost"))
     return prepared.rows.filter(is_complete_booking()).select(
         "line_no",
         "booking_id",
         "customer_id",
         "destination_id",
         "booking_date",
-        round_cents(F.col("cost"), 26).alias("cost_per_passenger"),
+        round_cents(F.col("cost"), 38).alias("cost_per_passenger"),
         "number_of_passengers",
         round_cents(total, 38).alias("total_booking_value"),
     )
@@ -210,10 +210,11 @@ def cleanse_bookings(prepared: PreparedBookings) -> DataFrame:
 
     The total is passengers times the unrounded cost, rounded on its own, so it
     can differ by a cent from the rounded cost times passengers.  Repeated
-    rows and name fan-out are kept.  A number too large for its column is null
-    here; :func:`cleanse_bookings_wide` keeps it.
+    rows and name fan-out are kept.  Numbers beyond the
+    stored types stay as they are.  Only one too large even for the column here is
+    null; :func:`cleanse_bookings_wide` keeps it.
     """
-    types = {"cost_per_passenger": "decimal(12,2)", "number_of_passengers": "int", "total_booking_value": "decimal(18,2)"}
+    types = {"cost_per_passenger": "decimal(20,2)", "number_of_passengers": "bigint"}
     return cleanse_bookings_wide(prepared).withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 

@@ -48,8 +48,9 @@ def totals_per_name(bookings: DataFrame) -> DataFrame:
         .groupBy("destination")
         .agg(
             F.count("booking_id").cast("bigint").alias("bookings"),
-            F.sum(F.col("total_booking_value").cast("decimal(18,2)")).cast("decimal(20,2)").alias("value"),
-            F.sum(F.col("number_of_passengers").cast("bigint")).cast("bigint").alias("passengers"),
+            # Unchecked bookings may hold numbers of any size; a sum beyond its column is null.
+            F.try_sum(F.col("total_booking_value").cast("decimal(38,2)")).alias("value"),
+            F.sum(F.col("number_of_passengers").cast("decimal(20,0)")).try_cast("bigint").alias("passengers"),
         )
     )
 
@@ -60,10 +61,15 @@ def bookings_per_destination(denormalized: DataFrame) -> DataFrame:
 
 def value_passengers_per_destination(denormalized: DataFrame) -> DataFrame:
     return totals_per_name(denormalized).select(
-        "destination", F.col("value").alias("total_value"), "passengers"
+        "destination", F.col("value").try_cast("decimal(20,2)").alias("total_value"), "passengers"
     )
 
 
+def _or_zero(total: str) -> F.Column:
+    """A total as a whole number; 0 for a destination without bookings."""
+    return F.when(F.col("bookings").isNull(), F.lit(0)).otherwise(F.col(total).try_cast("bigint"))
+
+
 def destination_report(destinations: DataFrame, bookings: DataFrame) -> DataFrame:
     """The report: one row per destination row, zero-filled, ordered by name.
 
@@ -75,9 +81,9 @@ def destination_report(destinations: DataFrame, bookings: DataFrame) -> DataFram
     joined = destinations.select("destination").join(totals, "destination", "left")
     return joined.select(
         "destination",
-        F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("total_bookings_per_destination"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("total_booking_value_per_destination"),
-        F.coalesce(F.col("passengers"), F.lit(0)).cast("bigint").alias("total_passengers_booked_per_destination"),
+        _or_zero("bookings").alias("total_bookings_per_destination"),
+        _or_zero("value").alias("total_booking_value_per_destination"),
+        _or_zero("passengers").alias("total_passengers_booked_per_destination"),
     ).orderBy(F.asc_nulls_last("destination"))
 
 
