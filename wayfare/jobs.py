@@ -18,15 +18,19 @@ from wayfare.operators import cleanse as C
 from wayfare.operators import constraints as K
 from wayfare.operators import report as R
 from wayfare.operators import snapshot as S
+from wayfare.operators.identities import customer_identities as _customer_identities
 from wayfare.operators.numbering import assign_batches as _assign_batches
 from wayfare.operators.numbering import assign_serial_ids as _assign_serial_ids
 from wayfare.operators.numbering import batch_count
 from wayfare.operators.stats import approx_median
 from wayfare.functions.text import exact_decimal
+from wayfare.plans import changes as H
 from wayfare.plans import daily as D
 from wayfare.plans import export as E
 from wayfare.plans import load as L
+from wayfare.plans import update as U
 from wayfare.plans.report import report_from_cleansed, report_from_snapshot, report_from_store
+from wayfare.plans.restore import restore_from_snapshot as restore
 from wayfare.session import new_run_folder
 from wayfare.sources.object_store import ObjectStore
 from wayfare.sources.raw_files import read_raw_file
@@ -34,8 +38,9 @@ from wayfare.sources.tables import TableFolder
 from wayfare.sources.warehouse import Warehouse
 
 # The snapshot dates the jobs over a tables folder work on: the last stored
-# snapshot, and the date of the next export.
+# snapshot, the last full one, and the date of the next export.
 SNAPSHOT_DATE = "2026-12-30"
+FULL_DATE = "2026-12-29"
 EXPORT_DATE = "2026-12-31"
 
 
@@ -419,6 +424,24 @@ def resume_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_load(spark, tables_dir, "resume-load", resume=True)
 
 
+# ---------------------------------------------------------------- identities and updates
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which customer ids, stored or incoming, share emails and so belong to one customer."""
+    inputs = Inputs(spark, tables_dir)
+    stored, incoming = inputs.stored("customer"), C.cleanse_customers(inputs.raw("customer"))
+    return _customer_identities(stored.select("customer_id", "email").unionByName(incoming.select("customer_id", "email")))
+
+
+def update_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored customers brought up to date from the raw file, in a warehouse layered over the stored tables."""
+    inputs = Inputs(spark, tables_dir)
+    run = new_run_folder(spark, "update-customers")
+    warehouse = Warehouse.create(spark, f"{run}/warehouse", inputs.stored_paths())
+    return U.update_customers(inputs.raw("customer"), warehouse, f"{run}/rejected")
+
+
 # ---------------------------------------------------------------- export and daily run
 
 
@@ -452,6 +475,20 @@ def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.stale_batches(inputs.store(), inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), SNAPSHOT_DATE)
 
 
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the rows that differ from the full snapshot; returns their ids and kinds of change."""
+    inputs = Inputs(spark, tables_dir)
+    store = _run_store(spark, inputs, "export-changes")
+    return H.export_changes(store, inputs.stored("customer"), inputs.stored("destination"), inputs.stored("booking"), FULL_DATE, EXPORT_DATE)
+
+
+def restore_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored tables from the full snapshot, below a fresh run folder; returns the bookings."""
+    run = new_run_folder(spark, "restore")
+    warehouse = Warehouse.create(spark, f"{run}/warehouse")
+    return restore(Inputs(spark, tables_dir).objects(), FULL_DATE, warehouse, f"{run}/set-aside").bookings
+
+
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files, export the next snapshot, report from that snapshot."""
     inputs = Inputs(spark, tables_dir)

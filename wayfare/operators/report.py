@@ -41,11 +41,11 @@ def denormalize_bookings(bookings: DataFrame, destinations: DataFrame) -> DataFr
     )
 
 
-def totals_per_name(bookings: DataFrame) -> DataFrame:
-    """``destination, bookings, value, passengers`` per exact name (null names skipped)."""
+def totals_per_name(bookings: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """``destination, bookings, value, passengers`` per exact name (null names skipped), for each value of the columns ``within``."""
     return (
         bookings.filter(F.col("destination").isNotNull())
-        .groupBy("destination")
+        .groupBy(*within, "destination")
         .agg(
             F.count("booking_id").cast("bigint").alias("bookings"),
             # Unchecked bookings may hold numbers of any size; a sum beyond its column is null.
@@ -70,21 +70,23 @@ def _or_zero(total: str) -> F.Column:
     return F.when(F.col("bookings").isNull(), F.lit(0)).otherwise(F.col(total).try_cast("bigint"))
 
 
-def destination_report(destinations: DataFrame, bookings: DataFrame) -> DataFrame:
+def destination_report(destinations: DataFrame, bookings: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The report: one row per destination row, zero-filled, ordered by name.
 
     ``destinations`` needs a ``destination`` column; ``bookings`` needs
     ``destination``, ``booking_id``, ``total_booking_value`` and
-    ``number_of_passengers``.  Names order by code point.
+    ``number_of_passengers``.  Names order by code point.  Columns ``within``, which
+    both sides hold, keep reports apart, such as those of several dates.
     """
-    totals = totals_per_name(bookings)
-    joined = destinations.select("destination").join(totals, "destination", "left")
+    by = [*within, "destination"]
+    joined = destinations.select(*by).join(totals_per_name(bookings, within), by, "left")
     return joined.select(
+        *within,
         "destination",
         _or_zero("bookings").alias("total_bookings_per_destination"),
         _or_zero("value").alias("total_booking_value_per_destination"),
         _or_zero("passengers").alias("total_passengers_booked_per_destination"),
-    ).orderBy(F.asc_nulls_last("destination"))
+    ).orderBy(*within, F.asc_nulls_last("destination"))
 
 
 def unbooked_destinations(destinations: DataFrame, denormalized: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.keys import BATCH_KEY_PATTERN, utc_date
+from wayfare.schema import EXPORT_COLUMNS, STORED_SCHEMAS
 from wayfare.sources.object_store import count_data_rows, decode_csv_objects
 
 
@@ -134,6 +135,27 @@ def batch_objects(objects: DataFrame) -> DataFrame:
     return parsed.filter(F.col("snapshot_date").isNotNull() & (F.col("batch") > 0))
 
 
+def typed_rows(texts: DataFrame, table: str) -> DataFrame:
+    """Decoded text rows with the exported columns of ``table`` typed, and ``object_key`` if there is one.
+
+    Text that is no number or date, or doesn't fit its column, gives null.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in STORED_SCHEMAS[table].fields}
+
+    def typed(c: str) -> F.Column:
+        kind = kinds.get(c, "string")
+        value = F.col(c) if kind in ("string", "date") else _number(c)
+        return value.try_cast(kind).alias(c)
+
+    return texts.select(*[c for c in texts.columns if c == "object_key"], *[typed(c) for c in EXPORT_COLUMNS[table]])
+
+
+def snapshot_rows(objects: DataFrame, snapshot_date: str, table: str) -> DataFrame:
+    """Typed data rows of the batch objects of ``table`` in the snapshot of ``snapshot_date``."""
+    batches = batch_objects(objects.filter(F.col("object_key").startswith(f"{snapshot_date}/{table}/")))
+    return typed_rows(decode_csv_objects(batches, EXPORT_COLUMNS[table]), table).drop("object_key")
+
+
 def snapshot_inventory(objects: DataFrame) -> DataFrame:
     """Per snapshot date and table: objects, data rows, largest batch number,
     missing batch numbers and objects written after the snapshot date (UTC)."""
@@ -207,4 +229,6 @@ __all__ = [
     "snapshot_duplicate_bookings",
     "snapshot_inventory",
     "snapshot_object_sizes",
+    "snapshot_rows",
+    "typed_rows",
 ]

@@ -36,7 +36,8 @@ def export_rows(customers: DataFrame, destinations: DataFrame, bookings: DataFra
     }
 
 
-def _as_text(table: str, column: str) -> F.Column:
+def as_text(table: str, column: str) -> F.Column:
+    """A column of ``table`` as its export files write it."""
     c = F.col(column)
     if column in MONEY_COLUMNS.get("booking", ()) and table == "booking":
         return money_text(c)
@@ -114,7 +115,7 @@ def export_snapshot(
     for table in TABLES:
         cols = EXPORT_COLUMNS[table]
         rows = numbered[table].join(to_write, "object_key", "left_semi")
-        texts = rows.select("object_key", "position", *[_as_text(table, c).alias(c) for c in cols])
+        texts = rows.select("object_key", "position", *[as_text(table, c).alias(c) for c in cols])
         encoded.append(encode_csv_objects(texts, cols))
     # One append for the three tables' objects; the manifest has left out existing keys.
     store.put(reduce(lambda a, b: a.unionByName(b), encoded))
@@ -175,5 +176,5 @@ def export_snapshot_files(
     numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date, batch_size)
     for table in TABLES:
         cols = EXPORT_COLUMNS[table]
-        texts = numbered[table].select("batch", "position", *[_as_text(table, c).alias(c) for c in cols])
+        texts = numbered[table].select("batch", "position", *[as_text(table, c).alias(c) for c in cols])
         write_snapshot_files(texts, root, table, snapshot_date, cols)

@@ -115,7 +115,7 @@ def count_data_rows(objects: DataFrame) -> DataFrame:
 def read_object_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The files below ``root`` as objects ``object_key, size_bytes, last_modified, body``.
 
-    An object's key is its path below ``root``.  With ``prefix``, only the files
+    An object's key is its path below ``root``.  Spark leaves out empty files.  With ``prefix``, only the files
     of that subfolder are listed.
     """
     root = root.rstrip("/")

@@ -39,15 +39,20 @@ def read_raw_file(
     fmt: str | None = None,
     multiline: bool = False,
     label: str | None = None,
+    first_is_label: bool = False,
 ) -> DataFrame:
     """Read one raw file of ``table`` ('customer', 'destination' or 'booking').
 
     Columns are selected by name, so extra columns and any column order are
     accepted.  A missing path raises at once.  Bookings keep their row label,
     read from column ``label`` (the file's first column by default) and
-    returned as ``line_no``.  ``multiline`` allows line breaks in quoted fields.
+    returned as ``line_no``.  With ``first_is_label``, the first column of
+    customers and destinations is their id too, whatever its header.
+    ``multiline`` allows line breaks in quoted fields.
     """
     df = spread(_load(spark, path, fmt, multiline))
+    if first_is_label and table != "booking":
+        df = df.toDF(RAW_COLUMNS[table][0], *df.columns[1:])
     cols = [null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS[table]]
     if table == "booking":
         cols = [df[label or df.columns[0]].cast("bigint").alias(BOOKING_LABEL)] + cols
@@ -60,6 +65,7 @@ def read_raw_inputs(
     fmt: str | None = None,
     multiline: bool = False,
     label: str | None = None,
+    first_is_label: bool = False,
 ) -> dict[str, DataFrame]:
     """Read the three raw files; fails before anything else if any is missing.
 
@@ -68,7 +74,7 @@ def read_raw_inputs(
     missing = [t for t in ("customer", "destination", "booking") if t not in paths]
     if missing:
         raise FileNotFoundError(f"raw input missing for: {', '.join(missing)}")
-    return {t: read_raw_file(spark, paths[t], t, fmt, multiline, label) for t in ("customer", "destination", "booking")}
+    return {t: read_raw_file(spark, paths[t], t, fmt, multiline, label, first_is_label) for t in ("customer", "destination", "booking")}
 
 
 def _scan_sql(table: str, source: str) -> str:
