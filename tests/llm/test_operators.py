@@ -17,9 +17,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from wayfare.llm import chat_format, components, ngram_join, secret_scan, toxicity
+from wayfare.llm import chat_format, ngram_join, secret_scan, toxicity
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
-from wayfare.llm.components import connected_components
+from wayfare.operators.components import connected_components
 from wayfare.llm.decontamination import find_contamination
 from wayfare.llm.embedding_dedup import near_duplicate_vectors
 from wayfare.llm.language_id import identify_language, train
@@ -28,6 +28,7 @@ from wayfare.llm.queries import URL_RULES, document_languages, document_secrets,
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
+from wayfare.operators import components
 from wayfare.session import materialize
 
 DOCUMENTS = "doc_id bigint, text string, source string"
