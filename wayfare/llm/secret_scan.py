@@ -6,12 +6,17 @@ Unicode escapes, base64, compressed data), and every new layer is searched and
 unwrapped in turn until nothing new appears.  A layer that has been seen is
 not unwrapped again, so cycles end.  Each finding is mapped back, layer by
 layer, to every stretch of the original text that holds it.
+
+Compressed data is unfolded and searched piece by piece, so memory doesn't grow
+with what it unfolds to.  Escapes that are escaped many times over
+(``%252541``) are undone at once, not one layer at a time.
 """
 
 from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -34,12 +39,16 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 32),
 }
-#: Bytes of compressed data that are unfolded at once; what follows them is not read.
-MAX_UNFOLDED = 64 << 20
+#: Bytes of compressed data that are unfolded at once, and bytes that the next piece repeats.
+PIECE_BYTES = 8 << 20
+REPEATED_BYTES = 64 << 10
 
 _HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+_URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_UNICODE = re.compile(r"(?:\\u(?:005[Cc]u)*[0-9A-Fa-f]{4}|\\x(?:5[Cc]x)*[0-9A-Fa-f]{2})+")
+# What escapes the sign of another escape, as often as it is repeated.
+_URL_AGAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+_UNICODE_AGAIN = re.compile(r"(\\u)(?:005[Cc]u)+(?=[0-9A-Fa-f]{4})|(\\x)(?:5[Cc]x)+(?=[0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
@@ -89,8 +98,12 @@ def _escapes(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> It
         yield Layer("".join(out) + text[done:], steps)
 
 
+def _url_escapes(run: str) -> str:
+    return unquote(_URL_AGAIN.sub("%", run))
+
+
 def _unicode_escapes(run: str) -> str:
-    units = [int(x, 16) for x in re.findall(r"\\[ux]([0-9A-Fa-f]+)", run)]
+    units = [int(x, 16) for x in re.findall(r"\\[ux]([0-9A-Fa-f]+)", _UNICODE_AGAIN.sub(lambda m: m[1] or m[2], run))]
     return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
@@ -103,21 +116,54 @@ def _opener(data: bytes) -> Callable | None:
     return zlib.decompressobj if data.startswith(b"\x78") and int.from_bytes(data[:2]) % 31 == 0 else None
 
 
-def _unfold(data: bytes) -> tuple[bytes, list[tuple[int, int, int, bool]]]:
-    """What the compressed members that ``data`` begins with hold together, and the steps from one to the next."""
-    found, steps, at, rest = [], [], 0, data
-    while at < MAX_UNFOLDED and (opener := _opener(rest)):
-        machine, start = opener(), len(data) - len(rest)
+def _members(data: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """Up to ``PIECE_BYTES`` at a time of what the compressed members at the start of ``data`` hold, and where each member lies."""
+    rest = data
+    while opener := _opener(rest):
+        machine, start, fed = opener(), len(data) - len(rest), rest
+        found = []
         try:
-            found.append(machine.decompress(rest, MAX_UNFOLDED - at))
+            while not machine.eof:
+                piece = machine.decompress(fed, PIECE_BYTES)
+                # A zlib object hands back what it has not read; a bz2 one keeps it.
+                fed = getattr(machine, "unconsumed_tail", b"")
+                if not piece:
+                    break
+                if found:
+                    yield found.pop(), start, len(data)
+                found.append(piece)
         except (zlib.error, OSError, ValueError):
-            break
+            if not found:
+                return
         rest = machine.unused_data if machine.eof else b""
-        steps.append((at, start, len(data) - len(rest), False))
-        at += len(found[-1])
+        end = len(data) - len(rest)
+        yield (found.pop() if found else b""), start, end
         # Members may be padded with zeros.
         rest = rest.lstrip(b"\0")
-    return b"".join(found), steps
+
+
+def _unfold(data: bytes) -> Iterator[tuple[bytes, list[tuple[int, int, int, bool]]]]:
+    """What the compressed members that ``data`` begins with hold together, in pieces, with the steps in each.
+
+    A piece repeats the end of the one before, so that what lies across the cut is found.
+    """
+    held, steps = b"", []
+    for found, start, end in _members(data):
+        if len(held) >= PIECE_BYTES:
+            yield held, steps
+            cut = len(held) - REPEATED_BYTES
+            last = max(i for i, s in enumerate(steps) if s[0] <= cut)
+            steps = [(max(0, at - cut), *source) for at, *source in steps[last:]]
+            held = held[cut:]
+        steps.append((len(held), start, end, False))
+        held += found
+    if steps:
+        yield held, steps
+
+
+def _members_end(data: bytes) -> int:
+    """Where the compressed members that ``data`` begins with end; 0 without any."""
+    return max((end for _, _, end in _members(data)), default=0)
 
 
 def _decoded(run: str) -> bytes:
@@ -166,8 +212,8 @@ def _joined(text: str, lines: list[tuple[int, int]]) -> Iterator[Layer]:
         done = 0
         for k in begins:
             start = steps[k][0]
-            if start >= done and (members := _unfold(data[start:])[1]):
-                done = start + members[-1][2]
+            if start >= done and (size := _members_end(data[start:])):
+                done = start + size
                 if start:
                     yield Layer(data[start:done], [(at - start, *source) for at, *source in steps[k:] if at < done])
 
@@ -180,18 +226,13 @@ def _packed(text: str) -> Iterator[Layer]:
         yield from _joined(text, [line.span() for line in _LINE.finditer(text, m.start(), m.end())])
 
 
-def _unwrapped(text: str | bytes) -> Iterator[Layer]:
-    if isinstance(text, bytes):
-        yield from _opened(*_unfold(text))
-        return
-    yield from _escapes(text, _URL, unquote)
+def _unwrapped(text: str) -> Iterator[Layer]:
+    yield from _escapes(text, _URL, _url_escapes)
     yield from _escapes(text, _UNICODE, _unicode_escapes)
     yield from _packed(text)
 
 
-def _matches(text: str | bytes) -> Iterator[tuple[str, int, int]]:
-    if isinstance(text, bytes):
-        return
+def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, least) in KINDS.items():
         # A long run of hexadecimal digits begins where a run begins, so shorter ones need no look.
         for m in (_HEX_RUN if kind == "hex" else pattern).finditer(text):
@@ -199,29 +240,41 @@ def _matches(text: str | bytes) -> Iterator[tuple[str, int, int]]:
                 yield kind, m.start(), m.end()
 
 
-def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
-    """Secrets of one text as ``(kind, start, end, plain)``, by start and then kind.
+def _in_compressed(data: bytes, around: frozenset[bytes]) -> set[tuple[str, int, int]]:
+    """Findings in what ``data`` unfolds to, as spans of ``data``; none if it lies in itself."""
+    name = hashlib.sha256(data).digest()
+    found = set()
+    for piece, steps in _unfold(data) if name not in around else ():
+        for layer in _opened(piece, steps):
+            if isinstance(layer.text, bytes):
+                inside = _in_compressed(layer.text, around | {name})
+            else:
+                inside = set().union(*_search(layer.text, around | {name}))
+            found |= {(kind, *layer.source(a, b)[:2]) for kind, a, b in inside}
+    return found
 
-    Positions are code points, end exclusive.  ``plain`` findings lie in the
-    text itself; for the others the span covers the encoded stretch.
+
+def _search(text: str, around: frozenset[bytes] = frozenset()) -> tuple[set[tuple[str, int, int]], set[tuple[str, int, int]]]:
+    """Findings ``(kind, start, end)`` in the text itself, and those below layers of encoding.
+
+    ``around`` names the compressed data that the text lies in.
     """
-    order = list(KINDS)
-    plain = set(_matches(text))
     # Every distinct text is unwrapped once; ``places`` lists all layers that hold it, with the text around each.
-    places: dict[str | bytes, list[tuple[str | bytes, Layer]]] = {text: []}
-    work = [text]
+    places: dict[str | bytes, list[tuple[str, Layer]]] = {text: []}
+    work, fresh = [text], []
     while work:
         outer = work.pop()
         for layer in _unwrapped(outer):
             if layer.text not in places:
                 places[layer.text] = []
-                work.append(layer.text)
+                if isinstance(layer.text, str):
+                    work.append(layer.text)
             places[layer.text].append((outer, layer))
     # What a text holds is handed on to all places of the text, up to the original.
-    fresh = []
-    for inner, around in places.items():
-        for kind, a, b in _matches(inner) if around else ():
-            for outer, layer in around:
+    for inner, held_by in places.items():
+        packed = isinstance(inner, bytes)
+        for kind, a, b in (_in_compressed(inner, around) if packed else _matches(inner)) if held_by else ():
+            for outer, layer in held_by:
                 start, end, decoded = layer.source(a, b)
                 if decoded:
                     fresh.append((outer, (kind, start, end)))
@@ -232,8 +285,18 @@ def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
             below[inner].add(finding)
             kind, a, b = finding
             fresh += [(outer, (kind, *layer.source(a, b)[:2])) for outer, layer in places[inner]]
-    hidden = below[text] - plain
-    found = [(*x, True) for x in plain] + [(*x, False) for x in hidden]
+    return set(_matches(text)), below[text]
+
+
+def find_in_text(text: str) -> list[tuple[str, int, int, bool]]:
+    """Secrets of one text as ``(kind, start, end, plain)``, by start and then kind.
+
+    Positions are code points, end exclusive.  ``plain`` findings lie in the
+    text itself; for the others the span covers the encoded stretch.
+    """
+    order = list(KINDS)
+    plain, hidden = _search(text)
+    found = [(*x, True) for x in plain] + [(*x, False) for x in hidden - plain]
     return sorted(found, key=lambda x: (x[1], order.index(x[0]), x[2]))
 
 
