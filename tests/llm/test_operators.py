@@ -4,15 +4,18 @@ All texts, chats and credentials here are made up for the tests.
 """
 
 import base64
+import bz2
 import gzip
 import os
 import random
 import re
+import time
 import urllib.parse
 import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,8 +25,9 @@ from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_de
 from wayfare.operators.components import connected_components
 from wayfare.llm.decontamination import find_contamination
 from wayfare.llm.embedding_dedup import near_duplicate_vectors
-from wayfare.llm.language_id import identify_language, train
+from wayfare.llm.language_id import LETTERS, WordWindows, identify_language, train
 from wayfare.llm.ngram_join import ngram_jaccard_groups
+from wayfare.llm.pieces import ByteWords
 from wayfare.llm.queries import URL_RULES, document_languages, document_secrets, document_toxicity, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -162,6 +166,32 @@ def test_language_on_unseen_texts(spark):
     assert found[6].lang_pred in words and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_that_differ_in_the_order_of_syllables(spark):
+    # Both made-up languages use the same Cyrillic syllables; only their order within a word tells them apart.
+    syllables, rng = ["ка", "ми", "то", "ру", "не"], random.Random(8)
+    pairs = [(a, b) for a in syllables for b in syllables if a < b]
+
+    def text(k):
+        return " ".join("".join(a + b if k == "aa" else b + a for a, b in rng.choices(pairs, k=2)) for _ in range(30))
+
+    made = [(k, text(k)) for k in ("aa", "bb") for _ in range(60)]
+    network = train([t for _, t in made], [k for k, _ in made], steps=300)
+    found = rows_by_id(identify_language(spark.createDataFrame([(i, text("ab"[i % 2] * 2), "x") for i in range(40)], DOCUMENTS), network))
+    assert sum(r.lang_pred == "ab"[i % 2] * 2 for i, r in found.items()) >= 38
+
+
+def test_long_words_are_read_in_overlapping_windows():
+    words = ["кот" * 9, "日本語" * 20, "short", "x" * 25]
+    found = ByteWords(pa.array([" ".join(words)]), LETTERS)
+    windows = WordWindows(found, np.arange(4))
+    for place, word in enumerate(words):
+        own = windows.owner == place
+        start = found.starts[place]
+        cores = [(a - start, b - start) for a, b in zip(windows.core_start[own], windows.core_end[own])]
+        assert cores[0][0] == 0 and cores[-1][1] == len(word.encode()) and all(a[1] == b[0] for a, b in zip(cores, cores[1:]))
+        assert all(word.encode()[a:b].decode() for a, b in cores)
+
+
 def test_toxicity_learns_from_document_labels(spark):
     rng = random.Random(4)
     words = [f"{a}{b}" for a in "bdfgk" for b in ("an", "el", "or", "im", "ut")]
@@ -261,10 +291,24 @@ def test_secrets_in_wrapped_base64(width, newline):
 
 def test_data_that_unfolds_to_itself_ends(monkeypatch):
     data = gzip.compress(b"stands for data that holds itself")
-    monkeypatch.setattr(secret_scan, "_unfold", lambda found: (found, [(0, 0, len(found), False)]))
+    monkeypatch.setattr(secret_scan, "_unfold", lambda found: [(found, [(0, 0, len(found), False)])])
     assert find_in_text(base64.b64encode(data).decode()) == []
 
 
+@pytest.mark.parametrize(("pack", "before"), [(zlib.compress, secret_scan.PIECE_BYTES - 12), (bz2.compress, 9 << 20), (gzip.compress, 70 << 20)])
+def test_secrets_far_into_unpacked_data(pack, before):
+    packed = base64.b64encode(pack(b"." * before + b" password=hunter2hunter2 " + b"." * 90_000)).decode()
+    assert ("assign", 4, 4 + len(packed), False) in find_in_text(f"see {packed} end")
+
+
+@pytest.mark.parametrize(("again", "last"), [("%" + "25" * 50_000, "3Dhunter2hunter2"), ("\\" + "u005c" * 20_000, "u003dhunter2hunter2")])
+def test_escapes_that_are_escaped_many_times(again, last):
+    text = f"password{again}{last}"
+    began = time.monotonic()
+    found = [s for s in find_in_text(text) if s[0] == "assign"]
+    assert found == [("assign", 0, len(text), False)] and time.monotonic() - began < 5
+
+
 def test_byte_level_encoding_equals_the_library(spark):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library, own = Tokenizer.from_str(vocabulary), BytePairTokenizer(vocabulary)

@@ -2,8 +2,10 @@
 
 The network reads the UTF-8 bytes of words in both directions and gives every
 byte position a probability for each language.  A document's probabilities
-pool those of all its positions.  Words are read in windows of a few bytes, so
-a task runs the network once per distinct window, whatever the texts' length.
+pool those of all its positions.  A word is read whole, with the bytes around
+it that mark its ends; a task runs the network once per distinct word.  Words of
+more than ``WHOLE`` bytes, as scripts without spaces have, are read in windows
+that overlap and never cut a character.
 
 The network is trained with numpy by backpropagation through time on a bounded
 sample of labelled documents.
@@ -25,11 +27,14 @@ from wayfare.llm.pieces import ByteWords, byte_table, sums_by_text, text_slices
 
 #: Labelled documents of each language that are drawn for training, on average.
 SAMPLE_PER_LANGUAGE = 400
-#: Bytes the network reads in one run; longer words are read in several runs.
-WINDOW = 6
+#: Bytes of the longest word that is read in one run.  Of a longer one, each run
+#: judges about ``CORE`` bytes and reads ``CONTEXT`` more on both sides.
+WHOLE, CORE, CONTEXT = 24, 16, 8
+#: The byte that marks a word's ends.
+END = 0x20
 UNDETERMINED = "und"
-#: Distinct windows whose scores a task keeps.
-KNOWN_WINDOWS = 300_000
+#: Distinct words whose scores a task keeps.
+KNOWN_WORDS = 300_000
 #: ASCII letters and all bytes of other characters belong to words.
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
@@ -38,6 +43,46 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+class WordWindows:
+    """What the network reads of the words ``at`` (their places in ``found``).
+
+    Window i belongs to word ``owner[i]`` and spans ``start[i]:end[i]`` of the
+    bytes; its positions from ``core_start[i]`` to ``core_end[i]`` are judged.
+    Every byte of a word is judged once.
+    """
+
+    def __init__(self, found: ByteWords, at: np.ndarray):
+        self.raw = found.raw
+        size = found.ends[at] - found.starts[at]
+        parts = np.where(size <= WHOLE, 1, -(-size // CORE))
+        self.owner = np.repeat(np.arange(len(at)), parts)
+        nth = np.arange(len(self.owner)) - np.repeat(np.cumsum(parts) - parts, parts)
+        self.word_start, self.word_end = found.starts[at][self.owner], found.ends[at][self.owner]
+        last = nth == parts[self.owner] - 1
+        self.core_start = self._character(self.word_start + nth * CORE)
+        self.core_end = np.where(last, self.word_end, self._character(self.word_start + (nth + 1) * CORE))
+        start, end = self._character(self.core_start - CONTEXT), np.where(last, self.word_end, self._character(self.core_end + CONTEXT))
+        # The marks stand beside the first and the last byte of the word.
+        self.start, self.end = start - (start == self.word_start), end + (end == self.word_end)
+
+    def _character(self, place: np.ndarray) -> np.ndarray:
+        """The beginning of the character at ``place``, within the word."""
+        place = np.clip(place, self.word_start, self.word_end)
+        for _ in range(3):
+            place = place - ((self.raw[place] & 0xC0 == 0x80) & (place > self.word_start) & (place < self.word_end))
+        return place
+
+    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows of equal length together: their places, their bytes, and which of those are judged."""
+        length = self.end - self.start
+        for n in np.unique(length):
+            at = np.flatnonzero(length == n)
+            place = self.start[at, None] + np.arange(n)
+            inside = (place >= self.word_start[at, None]) & (place < self.word_end[at, None])
+            judged = (place >= self.core_start[at, None]) & (place < self.core_end[at, None])
+            yield at, np.where(inside, self.raw[np.maximum(place, 0)], END), judged
+
+
 @dataclass
 class Direction:
     """One reading direction: gate inputs by byte, and recurrent weights.
@@ -101,41 +146,38 @@ class ByteNetwork:
         logits -= logits.max(axis=2, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=2, keepdims=True)), both, (steps_a, steps_b)
 
-    def window_scores(self, packed: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Log-probabilities of each language, summed over the positions of each window."""
-        scores = np.zeros((len(packed), len(self.languages)), np.float32)
-        for n in np.unique(length):
-            at = np.flatnonzero(length == n)
-            rows = packed[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :n]
-            for start in range(0, len(at), 1024):
-                scores[at[start : start + 1024]] = self.positions(rows[start : start + 1024])[0].sum(axis=0)
+    def word_scores(self, found: ByteWords, at: np.ndarray) -> np.ndarray:
+        """Log-probabilities of each language, summed over the bytes of each of the words ``at``."""
+        windows, scores = WordWindows(found, at), np.zeros((len(at), len(self.languages)), np.float32)
+        for places, rows, judged in windows.by_length():
+            for i in range(0, len(places), 1024):
+                part = slice(i, i + 1024)
+                logs = self.positions(rows[part])[0]
+                np.add.at(scores, windows.owner[places[part]], np.einsum("tnk,nt->nk", logs, judged[part].astype(np.float32)))
         return scores
 
 
 def train(texts: Iterable[str], labels: Iterable[str], size: int = 16, steps: int = 500, batch: int = 384, seed: int = 7) -> ByteNetwork:
-    """Train the network: every position of a window learns the language of its document.
+    """Train the network: every position of a word learns the language of its document.
 
-    Windows are drawn by how often they occur in each language, each language
+    Words are drawn by how often they occur in each language, each language
     equally often, in batches of equal length.
     """
     rows = pd.DataFrame({"text": list(texts), "label": list(labels)}).dropna()
-    found = []
+    languages, draws = [], {}
     for label, held in rows.groupby("label", sort=True)["text"]:
-        packed, length, _ = ByteWords(pc.utf8_lower(pa.array(held, pa.string())), LETTERS).windows(WINDOW)
-        if len(packed):
-            kinds, first, count = np.unique(packed, return_index=True, return_counts=True)
-            found.append((label, kinds, length[first], count / count.sum()))
-    languages = [x[0] for x in found]
-    draws = {}
-    for n in range(1, WINDOW + 1):
-        parts = [(kinds[length == n], k, share[length == n]) for k, (_, kinds, length, share) in enumerate(found)]
-        if any(len(p[0]) for p in parts):
-            kinds = np.concatenate([p[0] for p in parts]).astype("<u8")
-            classes = np.concatenate([np.full(len(p[0]), p[1]) for p in parts])
-            draws[n] = kinds.view(np.uint8).reshape(-1, 8)[:, :n], classes, np.cumsum(np.concatenate([p[2] for p in parts]))
+        found = ByteWords(pc.utf8_lower(pa.array(held, pa.string())), LETTERS)
+        if len(found.starts):
+            _, first, count = np.unique(found.hashes(), return_index=True, return_counts=True)
+            windows, share = WordWindows(found, first), count / count.sum()
+            for at, read, _ in windows.by_length():
+                draws.setdefault(read.shape[1], []).append((read, np.full(len(at), len(languages)), share[windows.owner[at]]))
+            languages.append(label)
+    joined = {n: [np.concatenate(x) for x in zip(*parts)] for n, parts in draws.items()}
+    draws = {n: (read, classes, np.cumsum(share)) for n, (read, classes, share) in joined.items()}
     rng = np.random.default_rng(seed)
     lengths = list(draws)
-    # A longer window counts more: it has more positions.
+    # A longer word counts more: it has more positions.
     share = np.array([draws[n][2][-1] * n for n in lengths])
 
     def weights(rows: int, columns: int) -> np.ndarray:
@@ -211,21 +253,18 @@ def identify_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
         for rows in text_slices(batches, "text"):
             text = rows.column("text")
             found = ByteWords(pc.utf8_lower(text), LETTERS)
-            packed, length, first = found.windows(WINDOW)
-            codes, kinds = pd.factorize(packed)
-            if len(known) > KNOWN_WINDOWS:
+            codes, kinds = pd.factorize(found.hashes())
+            if len(known) > KNOWN_WORDS:
                 known, scores = known[:0], scores[:0]
             new = np.flatnonzero(~np.isin(kinds, known))
-            # A window's length follows from its bytes: only the last of them can be zero.
-            sizes = np.zeros(len(kinds), np.int64)
-            sizes[codes] = length
+            example = np.zeros(len(kinds), np.int64)
+            example[codes] = np.arange(len(codes))
             added = np.concatenate((known, kinds[new]))
             order = np.argsort(added)
-            scores = np.concatenate((scores, network.window_scores(kinds[new], sizes[new])))[order]
+            scores = np.concatenate((scores, network.word_scores(found, example[new])))[order]
             known = added[order]
-            bounds = first[found.bounds]
-            total = sums_by_text(scores[np.searchsorted(known, kinds)][codes], bounds)
-            read = sums_by_text(length, bounds)
+            total = sums_by_text(scores[np.searchsorted(known, kinds)][codes], found.bounds)
+            read = sums_by_text(found.ends - found.starts, found.bounds)
             mean = total / np.maximum(read, 1)[:, None]
             best = mean.argmax(axis=1) if size else np.zeros(len(mean), np.int64)
             letters = read > 0
