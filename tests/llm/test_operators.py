@@ -17,6 +17,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -30,6 +31,7 @@ from wayfare.llm.ngram_join import ngram_jaccard_groups
 from wayfare.llm.pieces import ByteWords
 from wayfare.llm.queries import URL_RULES, document_languages, document_secrets, document_toxicity, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
+from wayfare.llm.sizes import is_small
 from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
 from wayfare.operators import components
@@ -99,6 +101,23 @@ def test_ngram_join_equals_brute_force(spark, n, percent):
         assert (found[i].n_shingles, found[i].component_id, found[i].n_links) == (len(s), label[i], sum(i in x for x in links))
 
 
+def test_unrelated_sets_of_frequent_shingles_share_no_fragment():
+    rng = np.random.default_rng(4)
+    frequent = np.ones(ngram_join.PLACES, bool)
+    one, two = (np.unique(rng.integers(0, (1 << 64) - 1, 60, np.uint64)) for _ in range(2))
+    near = np.sort(np.append(one[:-1], two[:1]))
+
+    def keys(ngrams):
+        return {k for own, _ in ngram_join.fragment_keys(ngrams, 90, frequent) for k in own.tolist()}
+
+    assert keys(one) & keys(near) and not keys(one) & keys(two)
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    wide = materialize(spark.range(80).selectExpr("id", "repeat('x', 1000000) as text"), "wide")
+    assert not is_small(wide) and is_small(wide.select("id"))
+
+
 def test_common_fragments_are_summed_up_before_the_shuffle(spark, monkeypatch):
     plans = []
 
@@ -388,6 +407,16 @@ def test_deep_branches_are_judged_apart(spark):
     assert [(found[i].verdict, found[i].template) for i in (60, 61)] == [("block", "/a/b/c/d/bad/*"), ("allow", "/a/b/c/d/good/*")]
 
 
+def test_stages_keep_columns_that_clash_with_their_own(spark):
+    rows = [(1, "password=hunter2hunter2 the words of this text", 0.25, "mine", "kept"), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score double, lang_pred string, secrets string")
+    (first, _) = corpus_pipeline.redact_secrets(spark, docs, "").orderBy("doc_id").collect()
+    assert tuple(first) == (1, "[REDACTED] the words of this text", 0.25, "mine", "kept")
+    labelled = docs.withColumn("lang", F.lit("en")).unionByName(docs.selectExpr("doc_id + 9 as doc_id", "'das ist ein wort' as text", "score", "lang_pred", "secrets", "'de' as lang"))
+    kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
+    assert kept.columns == labelled.columns and {tuple(r)[2:5] for r in kept.filter("doc_id = 1").collect()} == {(0.25, "mine", "kept")}
+
+
 def test_repeated_rows_stay_once(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text, "x"), (1, text, "x"), (2, text, "x"), (3, "other words", "x"), (3, "other words", "x"), (4, "alone", "x")]

@@ -30,9 +30,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.components import connected_components
 from wayfare.llm.pieces import ByteWords, byte_table, mixed, text_slices
 from wayfare.llm.sizes import join_small
+from wayfare.operators.components import connected_components
 from wayfare.session import materialize
 
 #: Sizes in one level differ by this factor at most; a level has one number of fragments.
@@ -156,29 +156,41 @@ def _frequent(survey: DataFrame) -> np.ndarray:
     return table
 
 
+def _fragment_hashes(ngrams: np.ndarray, count: int, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The fragments that sorted ``ngrams`` fill of ``count``, and a hash of each one's n-grams."""
+    place = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
+    if not len(starts):
+        return place, ngrams
+    return place[starts], mixed(np.add.reduceat(mixed(ngrams), starts) + mixed(place[starts] + salt))
+
+
 def fragment_keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """For each level of the set: hashes of its fragments without ``frequent``
     n-grams, and how many of them any linked set has in common with it.
 
     Differences hit at most as many fragments as there are differences, and
     leave the other filled ones alike.  A set that fills no more fragments than
-    that also gives its empty ones: of two such sets, only empty fragments
-    might agree.
+    that, because most of its n-grams are frequent, also gives its fragments
+    with all n-grams: two linked sets of that kind agree on one of those.  Where
+    even these are too few, only empty fragments might agree, and they are given
+    too.
     """
     found = []
     levels = _levels(len(ngrams), percent) if len(ngrams) else ()
-    ngrams = ngrams[~frequent[_place(ngrams)]]
-    hashes = mixed(ngrams)
+    rare = ngrams[~frequent[_place(ngrams)]]
     for level in levels:
         most, count = fragment_count(level, percent)
         salt = np.uint64(level << 40)
-        place = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
-        keys = mixed(np.add.reduceat(hashes, starts) + mixed(place[starts] + salt)) if len(starts) else hashes[:0]
-        if len(starts) <= most:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts])
-            keys = np.concatenate((keys, mixed(mixed(empty + salt))))
-        found.append((keys, max(1, len(starts) - most)))
+        filled, keys = _fragment_hashes(rare, count, salt)
+        shared = max(1, len(filled) - most)
+        if len(filled) <= most:
+            filled, whole = _fragment_hashes(ngrams, count, salt)
+            keys = np.union1d(keys, whole)
+            if len(filled) <= most:
+                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
+                keys = np.concatenate((keys, mixed(mixed(empty + salt))))
+        found.append((keys, shared))
     return found
 
 
