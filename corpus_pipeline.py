@@ -24,10 +24,16 @@ from wayfare.session import materialize
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``text`` beside the whole row as ``_row``, so that no column an operator adds takes the place of one of ``docs``."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language prevails."""
-    judged = identify_language(docs, train_from(docs))
-    return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    judged = identify_language(_set_apart(docs), train_from(docs))
+    known = judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select("_row.*")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -60,9 +66,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts; the documents stay."""
-    text = redacted(F.col("text"), F.col("secrets"))
-    found = find_secrets(docs).withColumn("text", text)
-    return found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    found = find_secrets(_set_apart(docs)).withColumn("text", redacted(F.col("text"), F.col("secrets")))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("_row.n_chars"))
+    return found.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
