@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 import corpus_pipeline
-from wayfare.llm import chat_format, ngram_join, secret_scan, toxicity
+from wayfare.llm import chat_format, ngram_join, secret_scan, toxicity, word_cuts
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.operators.components import connected_components
 from wayfare.llm.decontamination import find_contamination
@@ -332,7 +332,7 @@ def test_byte_level_encoding_equals_the_library(spark):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library, own = Tokenizer.from_str(vocabulary), BytePairTokenizer(vocabulary)
     rng = random.Random(1)
-    parts = ["a", "the", " ", "  ", "\n", "é", "日", "12", "'s", "'", ".", "<|endoftext|>", "\xa0", "\u0301", "😀", "!!"]
+    parts = ["a", "the", " ", "  ", "\n", "é", "日", "12", "'s", "'", ".", "<|endoftext|>", "\xa0", "\u0301", "😀", "!!", "\u088f", "\U00011de0"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(500)] + ["abc" * 3000, "=" * 5000]
     for text in texts:
         ids = own.encode(text)
@@ -343,10 +343,18 @@ def test_byte_level_encoding_equals_the_library(spark):
     assert [rows[i].token_ids for i in range(50)] == [own.encode(t) for t in texts[:50]] and rows[50].n_tokens == 0
 
 
+def test_character_kinds_are_those_of_the_library():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, pattern in ((word_cuts.LETTER, r"\p{L}+"), (word_cuts.NUMBER, r"\p{N}+"), (word_cuts.SPACE, r"\s+")):
+        found = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every)
+        held = {ord(c) for text, _ in found for c in text}
+        assert held == set(np.flatnonzero(word_cuts.character_kinds() == kind).tolist())
+
+
 def test_token_files_round_trip(spark, scratch):
     vocabulary = read_vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_str(vocabulary)
-    texts = ["Don't stop, İstanbul…", None, "", "a\u0301 12 <|endoftext|>", "x" * 3000, "one  two\nthree"] * 3
+    texts = ["Don't stop, İstanbul…", None, "", "a\u0301 12 <|endoftext|>", "x" * 3000, "one  two\nthree", "\U00011de0\U00011de0 a\u088f"] * 3
     path = os.path.join(scratch, uuid.uuid4().hex)
     write_token_files(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCUMENTS), vocabulary, 1, path)
     found, start = rows_by_id(read_token_files(spark, path, keep_ids=True)), 0

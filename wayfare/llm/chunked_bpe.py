@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.pieces import IdMemo, Spans, text_bytes, text_slices
-from wayfare.llm.word_cuts import LETTER, NUMBER, SIGN, SPACE, cut_words
+from wayfare.llm.word_cuts import character_kinds, cut_words
 
 #: Bytes of a chunk, and bytes that it shares with the next one.
 CHUNK_BYTES = 1 << 18
@@ -35,22 +34,6 @@ OVERLAP_BYTES = 1 << 10
 CHUNKS_AT_ONCE = 8
 
 
-@lru_cache(maxsize=1)
-def library_kinds() -> np.ndarray:
-    """The kind of every code point, by the Unicode tables of the tokenizer library.
-
-    An encoding without merges turns the characters that its pattern finds into
-    their bytes.
-    """
-    single = {bytes([b]): b for b in range(256)}
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    kinds = np.full(0x110000, SIGN, np.uint8)
-    for kind, pattern in ((SPACE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
-        found = tiktoken.Encoding("kinds", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)
-        kinds[np.frombuffer(bytes(found).decode().encode("utf-32-le"), np.uint32)] = kind
-    return kinds
-
-
 def read_ranks(text: str) -> dict[bytes, int]:
     """Ranks from the text of a vocabulary file: a token in base64 and its rank on each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, text.splitlines()) if token}
@@ -77,7 +60,7 @@ class ChunkedTokenizer:
         offsets = np.concatenate(([0], np.cumsum([b - a for a, b in stretches]))).astype(np.int32)
         joined = np.concatenate([raw[a:b] for a, b in stretches])
         texts = pa.StringArray.from_buffers(len(stretches), pa.py_buffer(offsets), pa.py_buffer(joined))
-        found, _ = cut_words(texts, library_kinds(), {})
+        found, _ = cut_words(texts, character_kinds(), {})
         out = []
         for i, (a, b) in enumerate(stretches):
             starts = found.starts[found.bounds[i] : found.bounds[i + 1]] - offsets[i] + a
@@ -140,7 +123,7 @@ class ChunkedTokenizer:
         """
         raw, offsets = text_bytes(texts)
         if len(texts) > 1 or offsets[-1] <= self.chunk:
-            found, _ = cut_words(texts, library_kinds(), {})
+            found, _ = cut_words(texts, character_kinds(), {})
             ids, at = self.encode_words(found)
             yield ids, at[found.bounds]
             return

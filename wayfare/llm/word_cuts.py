@@ -8,10 +8,12 @@ once.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from wayfare.llm.pieces import Spans, text_bytes
 
@@ -20,14 +22,20 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SPACE, LETTER, NUMBER, SIGN = range(4)
 
 
+@lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
-    """The kind of every code point: white space, letter, number or (any other) sign."""
-    kinds = np.full(0x110000, SIGN, np.uint8)
+    """The kind of every code point: white space, letter, number or (any other) sign.
+
+    The Unicode tables are those of the tokenizer libraries, which may know fewer
+    characters than other packages.  An encoding without merges turns the
+    characters that its pattern finds into their bytes.
+    """
+    single = {bytes([b]): b for b in range(256)}
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for found in regex.finditer(pattern, every):
-            a, b = ord(every[found.start()]), ord(every[found.end() - 1])
-            kinds[a : b + 1] = kind
+    kinds = np.full(0x110000, SIGN, np.uint8)
+    for kind, pattern in ((SPACE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        found = tiktoken.Encoding("kinds", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)
+        kinds[np.frombuffer(bytes(found).decode().encode("utf-32-le"), np.uint32)] = kind
     return kinds
 
 
