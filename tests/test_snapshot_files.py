@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from test_export import _tables
-from wayfare.plans.export import _as_text, export_rows, numbered_batches
+from wayfare.plans.export import as_text, export_rows, numbered_batches
 from wayfare.schema import EXPORT_COLUMNS
 from wayfare.sinks.snapshot_files import write_snapshot_files
 from wayfare.sources.snapshot_files import read_snapshot_files
@@ -11,7 +11,7 @@ from wayfare.sources.snapshot_files import read_snapshot_files
 
 def _texts(numbered, table):
     cols = EXPORT_COLUMNS[table]
-    return numbered[table].select("batch", "position", *[_as_text(table, c).alias(c) for c in cols])
+    return numbered[table].select("batch", "position", *[as_text(table, c).alias(c) for c in cols])
 
 
 def test_file_layout_round_trip_and_rerun(spark, scratch):
