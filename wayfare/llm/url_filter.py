@@ -63,22 +63,37 @@ def _segments(path: Column) -> Column:
     return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(F.lower(s).rlike(_VARIABLE), "*").otherwise(s))
 
 
-def _generalised(urls: DataFrame, level: int) -> DataFrame:
+def _at_next_branch(urls: DataFrame) -> DataFrame:
+    """Move ``level`` on to where the paths below each node next part; paths that end before are left out.
+
+    A node with one child stays as it is, so chains of them need no steps of
+    their own.  The last path of a node, in order, stands for its chain: others
+    either part from it or are a beginning of it.
+    """
+    node = ["host", "parent"]
+    urls = urls.withColumn("parent", F.array_join(F.slice("template", F.lit(1), F.col("level")), "/"))
+    urls = urls.join(urls.groupBy(*node).agg(F.max("template").alias("last")), node)
+    differs = F.array_position(F.zip_with("template", "last", lambda a, b: F.coalesce(a == b, F.lit(False))), F.lit(False))
+    urls = urls.withColumn("_parts", F.when(differs.between(1, F.size("template")), differs - 1).cast("int")).drop("last")
+    branches = urls.groupBy(*node).agg(F.min("_parts").alias("_next")).filter("_next is not null")
+    return urls.join(branches, node, "left").withColumn("level", F.col("_next")).drop("parent", "_parts", "_next")
+
+
+def _generalised(urls: DataFrame) -> DataFrame:
     """Replace the segment at ``level`` by ``*`` below nodes where it varies or makes no difference.
 
     Its children make no difference if a chi-square test finds their blocked
     shares alike; a node without at least two labelled children is left as it
-    is.  ``alone`` marks paths that share their node with no other: further
-    levels cannot change them.
+    is.  Rows move on to the next level.
     """
     node = ["host", "parent"]
-    urls = urls.withColumn("parent", F.array_join(F.slice("template", 1, level), "/")).withColumn("child", F.get("template", F.lit(level)))
+    level = F.col("level")
+    urls = urls.withColumn("parent", F.array_join(F.slice("template", F.lit(1), level), "/")).withColumn("child", F.get("template", level))
     children = urls.filter("child is not null").groupBy(*node, "child").agg(
-        F.count("*").alias("paths"), F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
+        F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     )
     totals = children.groupBy(*node).agg(
         F.count("*").alias("children"),
-        F.sum("paths").alias("paths"),
         F.sum("n").alias("n"),
         F.sum("labelled").alias("labelled"),
         F.sum("blocked").alias("blocked"),
@@ -93,11 +108,10 @@ def _generalised(urls: DataFrame, level: int) -> DataFrame:
     limit = freedom * F.pow(1 - 2 / (9 * freedom) + 1.645 * F.sqrt(2 / (9 * freedom)), F.lit(3))
     alike = (F.col("with_labels") > 1) & (F.col("with_labels") == F.col("children")) & ((F.col("blocked") == 0) | (F.col("blocked") == F.col("labelled")) | (statistic <= limit))
     varies = (F.col("children") > MANY_CHILDREN) & (F.col("n") < 2 * F.col("children"))
-    alone = F.col("paths") == 1
-    known = materialize(totals.filter(alone | varies | alike).select(*node, alone.alias("alone")), "known-nodes")
+    known = materialize(totals.filter(varies | alike).select(*node, F.lit(True).alias("wild")), "wild-nodes")
     changed = F.transform("template", lambda s, i: F.when(i == level, "*").otherwise(s))
-    urls = urls.join(known, node, "left").withColumn("template", F.when(~F.col("alone"), changed).otherwise(F.col("template")))
-    return urls.withColumn("alone", F.coalesce("alone", F.lit(False))).drop("parent", "child")
+    urls = urls.join(known, node, "left").withColumn("template", F.when(F.col("wild"), changed).otherwise(F.col("template")))
+    return urls.withColumn("level", level + 1).drop("parent", "child", "wild")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -116,16 +130,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     # The tree is built over distinct paths, so a host with most of the URLs is no larger than its variety.
     blocked = F.count_if(F.col("found.verdict") == "block")
     shapes = judged.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("found").alias("labelled"), blocked.alias("blocked"))
-    growing = materialize(shapes.withColumn("template", F.col("shape")).withColumn("alone", F.lit(False)), "path-shapes")
-    level, done = 0, []
+    growing, done = shapes.withColumn("template", F.col("shape")).withColumn("level", F.lit(0)), []
     while True:
-        ended = F.col("alone") | (F.size("template") <= level)
+        growing = materialize(_at_next_branch(materialize(growing, "path-templates")), "path-branches")
+        ended = F.col("level").isNull() | (F.size("template") <= F.col("level"))
         done.append(growing.filter(ended))
-        growing = growing.filter(~ended).drop("alone")
+        growing = growing.filter(~ended)
         if growing.isEmpty():
             break
-        growing = materialize(_generalised(growing, level), "path-templates")
-        level += 1
+        growing = _generalised(growing)
     tree = materialize(reduce(DataFrame.unionByName, done), "path-tree")
     own = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     common = tree.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
