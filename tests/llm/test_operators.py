@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 import corpus_pipeline
-from wayfare.llm import chat_format, ngram_join, secret_scan, toxicity, word_cuts
+from wayfare.llm import chat_format, ngram_join, secret_scan, toxicity, url_filter, word_cuts
 from wayfare.llm.bpe_stream import BytePairTokenizer, TextDecoder, encode_and_decode
 from wayfare.operators.components import connected_components
 from wayfare.llm.decontamination import find_contamination
@@ -32,7 +32,7 @@ from wayfare.llm.pieces import ByteWords
 from wayfare.llm.queries import URL_RULES, document_languages, document_secrets, document_toxicity, read_vocabulary
 from wayfare.llm.secret_scan import find_in_text, find_secrets, redacted
 from wayfare.llm.sizes import is_small
-from wayfare.llm.token_files import EliasFano, read_token_files, write_token_files
+from wayfare.llm.token_files import EliasFano, read_documents, read_token_files, write_token_files
 from wayfare.llm.url_filter import filter_urls
 from wayfare.operators import components
 from wayfare.session import materialize
@@ -363,12 +363,16 @@ def test_token_files_round_trip(spark, scratch):
         assert (found[i].start, found[i].token_ids) == (start, ids)
         assert found[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    single = rows_by_id(read_documents(spark, path, [0, 5, 20, 99]))
+    assert {i: r.token_ids for i, r in single.items()} == {i: found[i].token_ids for i in (0, 5, 20)}
 
 
-@pytest.mark.parametrize("values", [[0], [0, 0, 0], [5, 5, 900], list(range(0, 9000, 7))])
+@pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5, 5, 900], list(range(0, 9000, 7)), [0] * 600 + [10**9] * 300])
 def test_elias_fano_selects_every_value(values):
-    code = EliasFano.encode(np.array(values))
+    code = EliasFano.encode(np.array(values, np.int64))
     assert code.select(np.arange(len(values))).tolist() == values
+    some = np.random.default_rng(1).permutation(len(values))[:9]
+    assert code.select(some).tolist() == [values[i] for i in some]
 
 
 def test_events_fold_into_messages(spark):
@@ -415,6 +419,17 @@ def test_deep_branches_are_judged_apart(spark):
     assert [(found[i].verdict, found[i].template) for i in (60, 61)] == [("block", "/a/b/c/d/bad/*"), ("allow", "/a/b/c/d/good/*")]
 
 
+def test_long_chains_of_segments_take_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(url_filter, "materialize", lambda df, name: steps.append(name) or materialize(df, name))
+    start = "http://x.org" + "/loop" * 1000
+    rules = [("block", "x.org" + "/loop" * 1000 + "/bad/"), ("allow", "x.org" + "/loop" * 1000 + "/good/")]
+    urls = [f"{start}/bad/1", f"{start}/good/1", f"http://y.org{'/loop' * 1000}/bad/2", start, "http://x.org/loop"]
+    found = rows_by_id(filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules), "page_id")
+    assert [found[i].verdict for i in range(3)] == ["block", "allow", "block"] and found[3].template == "/loop" * 1000
+    assert len(steps) < 12
+
+
 def test_stages_keep_columns_that_clash_with_their_own(spark):
     rows = [(1, "password=hunter2hunter2 the words of this text", 0.25, "mine", "kept"), (2, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, score double, lang_pred string, secrets string")

@@ -4,7 +4,8 @@ A file holds blocks.  A block concatenates the ids of consecutive documents in
 as few bytes per id as the vocabulary needs, and keeps the documents' ends as
 an Elias-Fano code: the low bits of each end packed, the high bits in unary.
 That takes about two bits more than the low bits per document, and any
-document's ids are found by selecting two ends, without a table of offsets.
+document's ids are found by selecting two ends, without a table of offsets:
+one end in ``EVERY`` has its place noted, and the others are counted from there.
 Blocks are rows of a Parquet table, so they are written and retried by Spark
 and readable from any store Spark reads.
 """
@@ -15,7 +16,7 @@ import json
 import os
 import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,10 @@ from wayfare.llm.pieces import IdMemo, text_slices
 from wayfare.llm.word_cuts import character_kinds, cut_words
 
 
+#: Values from one noted place in the unary part to the next.
+EVERY = 256
+
+
 @dataclass
 class EliasFano:
     """A rising sequence of whole numbers in nearly as few bits as possible."""
@@ -37,6 +42,7 @@ class EliasFano:
     low_bits: int
     low: bytes
     high: bytes
+    marks: bytes
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -45,23 +51,27 @@ class EliasFano:
         bits = max(0, int(values[-1] // count).bit_length() - 1) if count else 0
         values = values.astype(np.int64)
         low = (values[:, None] >> np.arange(bits)) & 1
-        high = np.zeros((int(values[-1] >> bits) + count) if count else 0, np.uint8)
-        high[(values >> bits) + np.arange(count)] = 1
-        return cls(count, bits, np.packbits(low.astype(np.uint8).ravel()).tobytes(), np.packbits(high).tobytes())
+        places = (values >> bits) + np.arange(count)
+        high = np.zeros(int(places[-1]) + 1 if count else 0, np.uint8)
+        high[places] = 1
+        return cls(count, bits, np.packbits(low.astype(np.uint8).ravel()).tobytes(), np.packbits(high).tobytes(), places[::EVERY].astype("<u4").tobytes())
+
+    def _ones(self, stretch: int) -> np.ndarray:
+        """Places of the ones from a noted one up to the next."""
+        marks = np.frombuffer(self.marks, "<u4").astype(np.int64)
+        first, end = marks[stretch], marks[stretch + 1] if stretch + 1 < len(marks) else 8 * len(self.high)
+        held = np.frombuffer(self.high, np.uint8, (end + 7 >> 3) - (first >> 3), first >> 3)
+        ones = np.flatnonzero(np.unpackbits(held)) + (first >> 3 << 3)
+        return ones[(ones >= first) & (ones < end)]
 
     def select(self, index: np.ndarray) -> np.ndarray:
-        """The values at ``index``.
-
-        The i-th one of the unary part is found through the number of ones
-        before each byte, then within that byte.
-        """
+        """The values at ``index``; only the stretches of the unary part that hold them are read."""
         index = np.asarray(index, np.int64)
-        high = np.frombuffer(self.high, np.uint8)
-        ones = np.cumsum(np.bitwise_count(high), dtype=np.int64)
-        byte = np.searchsorted(ones, index, "right")
-        within = index - np.where(byte > 0, ones[byte - 1], 0)
-        rank = np.cumsum(np.unpackbits(high[byte][:, None], axis=1), axis=1)
-        place = byte * 8 + (rank <= within[:, None]).sum(axis=1)
+        if not len(index):
+            return index
+        stretches, own = np.unique(index // EVERY, return_inverse=True)
+        # All stretches but the sequence's last hold the same number of values.
+        place = np.concatenate([self._ones(int(s)) for s in stretches])[own * EVERY + index % EVERY]
         at = index[:, None] * self.low_bits + np.arange(self.low_bits)
         bits = np.frombuffer(self.low, np.uint8)[at >> 3] >> (7 - (at & 7)) & 1
         return (place - index << self.low_bits) + (bits.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
@@ -129,7 +139,7 @@ class LibraryTokenizer:
 
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids array<bigint>, n_tokens bigint, id_bytes int, ids binary, "
-    "ends struct<low_bits:int,low:binary,high:binary>"
+    "ends struct<low_bits:int,low:binary,high:binary,marks:binary>"
 )
 
 
@@ -159,7 +169,7 @@ def write_token_files(documents: DataFrame, vocabulary_json: str, end_id: int, p
                         "n_tokens": len(ids),
                         "id_bytes": width,
                         "ids": ids.tobytes(),
-                        "ends": {"low_bits": ends.low_bits, "low": ends.low, "high": ends.high},
+                        "ends": {"low_bits": ends.low_bits, "low": ends.low, "high": ends.high, "marks": ends.marks},
                     }
                 ],
                 schema=pa.schema(
@@ -170,7 +180,7 @@ def write_token_files(documents: DataFrame, vocabulary_json: str, end_id: int, p
                         ("n_tokens", pa.int64()),
                         ("id_bytes", pa.int32()),
                         ("ids", pa.binary()),
-                        ("ends", pa.struct([("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary())])),
+                        ("ends", pa.struct([("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()), ("marks", pa.binary())])),
                     ]
                 ),
             )
@@ -214,3 +224,27 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = False) ->
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", token_ids array<bigint>" * keep_ids
     return blocks.join(starts, ["part", "block"]).mapInArrow(run, schema)
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """``doc_id`` and ``token_ids`` (with the end id) of a few documents of the files below ``path``.
+
+    Of a block that holds one, only that document's ids are cut out.  Ids that
+    no file holds give no row, and repeated ones a row each time they are stored.
+    """
+    wanted = set(doc_ids)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(len(row["doc_ids"]), **row["ends"])
+                ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+                places = np.array([i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted], np.int64)
+                starts = np.where(places > 0, ends.select(np.maximum(places - 1, 0)), 0)
+                own = [ids[a:b].astype(np.int64) for a, b in zip(starts, ends.select(places))]
+                found = [pa.array([row["doc_ids"][i] for i in places], pa.int64()), pa.array(own, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(found, names=["doc_id", "token_ids"])
+
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    holding = blocks.filter(F.arrays_overlap("doc_ids", F.array(*map(F.lit, wanted)).cast("array<bigint>")))
+    return holding.mapInArrow(run, "doc_id bigint, token_ids array<bigint>")
