@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wayfare.operators.numbering import assign_batches, batch_count, global_positions
+from wayfare.operators.numbering import assign_batches, batch_count, global_positions, key_ranges
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1_000_000, 37])
@@ -55,3 +55,17 @@ def test_batch_counts_and_sizes(spark, n, batches):
     assert all(sizes[b] == 50 for b in sizes if b < batches)
     counted = spark.range(1).select(batch_count(F.lit(n)).alias("b")).first()["b"]
     assert counted == batches
+
+
+@pytest.mark.parametrize("rows_per_bucket", [7, 64, 10**6])
+def test_batches_follow_the_key_in_every_range(spark, rows_per_bucket):
+    rng = random.Random(rows_per_bucket)
+    keys = [rng.randrange(-(2**62), 2**62) for _ in range(300)] + [5] * 60 + [None] * 3
+    rng.shuffle(keys)
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "id long, other int")
+    found = assign_batches(rows, "id", 10, rows_per_bucket).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, len(keys) + 1))
+    assert [r.id for r in found] == sorted(keys, key=lambda k: (k is not None, k or 0))
+    assert [r.batch for r in found] == [i // 10 + 1 for i in range(len(keys))]
+    again = assign_batches(rows.repartition(5), "id", 10, rows_per_bucket, key_ranges(rows, "id", rows_per_bucket))
+    assert sorted(again.collect(), key=lambda r: r.position) == found

@@ -10,6 +10,7 @@ travel to a single place.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,15 +79,64 @@ def batch_of(position: Column, size: int = BATCH_SIZE) -> Column:
     return (F.floor((position - 1) / F.lit(size)) + 1).cast("int")
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """Ranges of a whole-number key: the last key of each but the last range, and the rows before each range."""
+
+    limits: tuple[int, ...]
+    before: tuple[int, ...]
+
+    def range_of(self, key: Column) -> Column:
+        """The number of the range that holds ``key``, by binary search; nulls are in the first one."""
+        if not self.limits:
+            return F.lit(0)
+        limits = F.array(*map(F.lit, self.limits))
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(self.limits).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) < key, at + step).otherwise(at))
+
+
+def key_ranges(keys: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> KeyRanges:
+    """Cut ``key`` into ranges of about ``rows_per_bucket`` rows each.
+
+    Reads the key column only: once for its quantiles, which mergeable sketches
+    give, and once more to count each range exactly.  A key that repeats more
+    often than that makes a longer range.
+    """
+    rows = keys.select(F.col(key).cast("bigint").alias("key"))
+    count = rows.count()
+    buckets = min(math.ceil(count / rows_per_bucket), MOST_BUCKETS)
+    if buckets < 2:
+        return KeyRanges((), (0,))
+    shares = [i / buckets for i in range(1, buckets)]
+    limits = rows.agg(F.percentile_approx("key", shares, max(10_000, 10 * buckets))).first()[0] or []
+    ranges = KeyRanges(tuple(sorted(set(limits))), ())
+    held = dict(rows.groupBy(ranges.range_of(F.col("key"))).count().collect())  # at most MOST_BUCKETS rows
+    before = [0]
+    for i in range(len(ranges.limits)):
+        before.append(before[-1] + held.get(i, 0))
+    return KeyRanges(ranges.limits, tuple(before))
+
+
 def assign_batches(
     df: DataFrame,
     key: str,
     size: int = BATCH_SIZE,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
-    """Add ``position`` (rank by ``key``) and ``batch`` (consecutive slices of ``size``)."""
-    ranked = global_positions(df, [key], rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn("batch", batch_of(F.col("position"), size))
+    """Add ``position`` (rank by the whole number ``key``) and ``batch`` (consecutive slices of ``size``).
+
+    The limits of the ranges that tasks number are part of the plan, so a task
+    that runs again gives the same numbers, and no copy of the rows is written.
+    Rows with equal keys are ordered by their other columns.  ``ranges`` are
+    those of the same rows, where they are known already.
+    """
+    ranges = ranges or key_ranges(df, key, rows_per_bucket)
+    ties = [F.xxhash64(*[c for c in df.columns if c != key])] if len(df.columns) > 1 else []
+    inside = Window.partitionBy("_range").orderBy(key, *ties)
+    before = F.get(F.array(*[F.lit(n).cast("bigint") for n in ranges.before]), F.col("_range"))
+    ranked = df.withColumn("_range", ranges.range_of(F.col(key))).withColumn("position", before + F.row_number().over(inside))
+    return ranked.drop("_range").withColumn("batch", batch_of(F.col("position"), size))
 
 
 def batch_count(rows: Column, size: int = BATCH_SIZE) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.keys import batch_object_key
 from wayfare.functions.money import money_text
-from wayfare.operators.numbering import DEFAULT_ROWS_PER_BUCKET, assign_batches
+from wayfare.operators.numbering import DEFAULT_ROWS_PER_BUCKET, KeyRanges, assign_batches, key_ranges
 from wayfare.operators.report import denormalize_bookings
 from wayfare.schema import BATCH_SIZE, EXPORT_COLUMNS, MONEY_COLUMNS, PRIMARY_KEYS, TABLES
 from wayfare.session import materialize
@@ -51,12 +51,13 @@ def numbered_batches(
     snapshot_date: str,
     batch_size: int = BATCH_SIZE,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: dict[str, KeyRanges] | None = None,
 ) -> dict[str, DataFrame]:
     """Every exported row with ``position``, ``batch`` and its ``object_key``."""
     out = {}
     for table, df in rows.items():
         key = PRIMARY_KEYS[table]
-        numbered = assign_batches(df, key, batch_size, rows_per_bucket)
+        numbered = assign_batches(df, key, batch_size, rows_per_bucket, ranges and ranges[table])
         out[table] = numbered.withColumn(
             "object_key", batch_object_key(F.lit(snapshot_date).cast("date"), F.lit(table), F.col("batch"))
         )
@@ -107,8 +108,12 @@ def export_snapshot(
     The manifest is written down before any object is, so it reports
     the state the run started from.  Existing objects are never overwritten.
     """
-    numbered = numbered_batches(export_rows(customers, destinations, bookings), snapshot_date, batch_size, rows_per_bucket)
-    manifest = materialize(batch_manifest(numbered), "batches")
+    rows = export_rows(customers, destinations, bookings)
+    # The manifest needs the keys alone; whole rows are read once, for the objects.
+    keys = {t: df.select(PRIMARY_KEYS[t]) for t, df in rows.items()}
+    ranges = {t: key_ranges(df, PRIMARY_KEYS[t], rows_per_bucket) for t, df in keys.items()}
+    manifest = materialize(batch_manifest(numbered_batches(keys, snapshot_date, batch_size, ranges=ranges)), "batches")
+    numbered = numbered_batches(rows, snapshot_date, batch_size, ranges=ranges)
     manifest = materialize(with_status(manifest, stored_batch_rows(store, snapshot_date, manifest)), "manifest")
     to_write = manifest.filter(F.col("status") == "written").select("object_key")
     encoded = []
