@@ -8,6 +8,8 @@ containing ``booking`` is a booking object, else one containing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,8 +137,8 @@ def batch_objects(objects: DataFrame) -> DataFrame:
     return parsed.filter(F.col("snapshot_date").isNotNull() & (F.col("batch") > 0))
 
 
-def typed_rows(texts: DataFrame, table: str) -> DataFrame:
-    """Decoded text rows with the exported columns of ``table`` typed, and ``object_key`` if there is one.
+def typed_rows(texts: DataFrame, table: str, kept: Sequence[str] = ("object_key",)) -> DataFrame:
+    """Decoded text rows with the exported columns of ``table`` typed, after those of ``kept`` that there are.
 
     Text that is no number or date, or doesn't fit its column, gives null.
     """
@@ -147,7 +149,7 @@ def typed_rows(texts: DataFrame, table: str) -> DataFrame:
         value = F.col(c) if kind in ("string", "date") else _number(c)
         return value.try_cast(kind).alias(c)
 
-    return texts.select(*[c for c in texts.columns if c == "object_key"], *[typed(c) for c in EXPORT_COLUMNS[table]])
+    return texts.select(*[c for c in kept if c in texts.columns], *[typed(c) for c in EXPORT_COLUMNS[table]])
 
 
 def snapshot_rows(objects: DataFrame, snapshot_date: str, table: str) -> DataFrame:
