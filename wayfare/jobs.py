@@ -29,6 +29,7 @@ from wayfare.plans import daily as D
 from wayfare.plans import export as E
 from wayfare.plans import load as L
 from wayfare.plans import update as U
+from wayfare.plans.recover import load_and_recover
 from wayfare.plans.report import report_from_cleansed, report_from_snapshot, report_from_store
 from wayfare.plans.restore import restore_from_snapshot as restore
 from wayfare.session import new_run_folder
@@ -424,6 +425,15 @@ def resume_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_load(spark, tables_dir, "resume-load", resume=True)
 
 
+def recover_rejected_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings that a second load appends once repeated lines and differently written names are repaired."""
+    inputs = Inputs(spark, tables_dir)
+    run = new_run_folder(spark, "recover")
+    warehouse = Warehouse.create(spark, f"{run}/warehouse", inputs.stored_paths())
+    rows = load_and_recover({t: inputs.raw(t) for t in ("customer", "destination", "booking")}, warehouse, f"{run}/quarantine")
+    return rows.withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
 # ---------------------------------------------------------------- identities and updates
 
 

@@ -103,15 +103,16 @@ class PreparedBookings:
     ``looked_up`` keeps every looked-up row, complete or not, with the columns
     ``line_no, booking_id, customer_id, destination, destination_id,
     booking_date, date_status, passengers, passengers_filled, known_cost,
-    cost_filled``.
+    cost_filled``.  With ``given_median``, gaps take that one instead of their own.
     """
 
     looked_up: DataFrame
+    given_median: Median | None = None
 
     @cached_property
     def median(self) -> Median:
         """The median of the known costs; computed when first needed."""
-        return exact_median(self.looked_up, "known_cost")
+        return self.given_median or exact_median(self.looked_up, "known_cost")
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -14,7 +14,7 @@ if a task is rerun after an executor is lost.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +49,16 @@ class CleansedInputs:
         return self.prepared.median
 
 
-def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool = False, keys_only: bool = False) -> CleansedInputs:
+def cleanse_inputs(
+    raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool = False, keys_only: bool = False, median: Median | None = None
+) -> CleansedInputs:
     """Cleanse the raw frames against the warehouse's stored destinations.
 
     Bookings look names up in the stored destinations plus the incoming ones.
     With ``resume``, incoming destinations an interrupted run already stored
     verbatim are those stored rows, so they are not looked up a second time.
     With ``keys_only``, bookings carry their keys alone, for which no median is
-    computed and nothing is written.
+    computed and nothing is written.  A ``median`` that is given fills missing costs.
     """
     stored = {t: warehouse.read(t) for t in TABLES}
     customers = C.cleanse_customers(raw["customer"])
@@ -66,6 +68,7 @@ def cleanse_inputs(raw: dict[str, DataFrame], warehouse: Warehouse, resume: bool
         cols = [f.name for f in STORED_SCHEMAS["destination"].fields]
         lookup = destinations.join(stored["destination"].select(*cols), cols, "left_anti")
     prepared = C.prepare_bookings(raw["booking"], C.destination_mapping(stored["destination"], lookup), write_once=not keys_only)
+    prepared = replace(prepared, given_median=median)
     bookings = C.drop_incomplete_bookings(prepared) if keys_only else C.cleanse_bookings_wide(prepared)
     return CleansedInputs(raw, {"customer": customers, "destination": destinations, "booking": bookings}, stored, prepared)
 
@@ -89,7 +92,8 @@ class LoadPlan:
     annotated: dict[str, DataFrame]
 
 
-def _passing(df: DataFrame) -> DataFrame:
+def passing_rows(df: DataFrame) -> DataFrame:
+    """Annotated rows that break no rule and are not stored yet."""
     return df.filter(~F.col("_loaded") & (F.size("reasons") == 0))
 
 
@@ -106,8 +110,8 @@ def plan_load(inputs: CleansedInputs, resume: bool = False) -> LoadPlan:
     )
     # A booking may only reference parents that are stored or appended by this run.
     parents = {
-        "customer_id": parent_keys(stored["customer"], _passing(customers), "customer_id"),
-        "destination_id": parent_keys(stored["destination"], _passing(destinations), "destination_id"),
+        "customer_id": parent_keys(stored["customer"], passing_rows(customers), "customer_id"),
+        "destination_id": parent_keys(stored["destination"], passing_rows(destinations), "destination_id"),
     }
     bookings = materialize(
         annotate("booking", cleansed["booking"], stored["booking"], parents=parents, resume=resume), "booking-rules"
@@ -162,7 +166,7 @@ def execute_load(plan: LoadPlan, warehouse: Warehouse, quarantine_path: str, res
     """
     spark: SparkSession = plan.annotated["customer"].sparkSession
     for table in TABLES:
-        warehouse.append(_passing(plan.annotated[table]), table)
+        warehouse.append(passing_rows(plan.annotated[table]), table)
     aside = quarantined_rows(plan)
     earlier = read_if_written(lambda: spark.read.parquet(quarantine_path)) if resume else None
     if earlier is not None:

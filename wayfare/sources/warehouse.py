@@ -23,9 +23,9 @@ from wayfare.schema import STORED_SCHEMAS, TABLES
 from wayfare.session import read_if_written, spread
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast ``df`` to the stored shape of ``table``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMAS[table].fields])
+def conform(df: DataFrame, table: str, *kept: str) -> DataFrame:
+    """Select and cast ``df`` to the stored shape of ``table``, after the columns ``kept`` as they are."""
+    return df.select(*kept, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMAS[table].fields])
 
 
 @dataclass(frozen=True)
