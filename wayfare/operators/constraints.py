@@ -1,7 +1,7 @@
 """The warehouse's integrity rules as set-based checks.
 
 Parquet tables do not enforce keys, lengths or enumerations, so every rule of
-the star schema is a query here.  :func:`row_violations` defines the rules a
+the star schema is a query here.  :func:`_row_rules` defines the rules a
 row breaks on its own (nulls, season labels, lengths, numeric ranges); the
 ``check_*`` functions summarise violations of the incoming cleansed rows;
 :func:`validation_report` lists them all for the strict load; and
@@ -14,6 +14,7 @@ hold before they meet them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ from wayfare.schema import (
     STORED_SCHEMAS,
     UNIQUE_COLUMNS,
 )
-from wayfare.session import materialize
+from wayfare.session import dealt_by, materialize
 
 VALIDATION_COLUMNS = ("table_name", "rule", "column_name", "value", "violations")
 
@@ -76,31 +77,37 @@ def _violation(rule: str, column: str, value: Column, length: Column | None = No
     )
 
 
-def row_violations(table: str) -> Column:
-    """The row-local rules a row of ``table`` breaks, as an array of
-    ``struct<rule, column_name, value, chars>``: a null in a required column,
-    a season outside the four labels, text over its length, a number outside
-    its stored type.  The one definition behind the checks, the validation
-    and the quarantine."""
-    items = [F.when(F.col(c).isNull(), _violation("not_null", c, F.lit(None))) for c in _required(table)]
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
+def _row_rules(table: str) -> list[tuple[Column, str, str, Column, Column | None]]:
+    """The row-local rules of ``table``: when a row breaks it, its name, the column,
+    the value and, for text, its length.  A null in a required column, a season
+    outside the four labels, text over its length, a number outside its stored
+    type.  The one definition behind the checks, the validation and the quarantine."""
+    rules = [(F.col(c).isNull(), "not_null", c, F.lit(None), None) for c in _required(table)]
     if table == "destination":
         season = F.col("popular_season")
-        items.append(F.when(season.isNotNull() & ~season.isin(*SEASONS), _violation("enum", "popular_season", season)))
+        rules.append((season.isNotNull() & ~season.isin(*SEASONS), "enum", "popular_season", season, None))
     for column, limit in MAX_CHARS.get(table, {}).items():
         c = F.col(column)
-        items.append(F.when(chars(c) > limit, _violation("length", column, c, chars(c))))
+        rules.append((chars(c) > limit, "length", column, c, chars(c)))
     for column in _range_columns(table):
-        items.append(
-            F.when(
-                F.col(column).isNotNull() & _out_of_range(table, column),
-                _violation("numeric_range", column, _value_text(table, column)),
-            )
-        )
-    return F.filter(F.array(*items), lambda v: v.isNotNull())
+        rules.append((_out_of_range(table, column), "numeric_range", column, _value_text(table, column), None))
+    return rules
+
+
+def row_violations(table: str) -> Column:
+    """The row-local rules a row of ``table`` breaks, as an array of
+    ``struct<rule, column_name, value, chars>``."""
+    return F.array_compact(F.array(*[F.when(broken, _violation(*what)) for broken, *what in _row_rules(table)]))
 
 
 def _exploded(table: str, df: DataFrame) -> DataFrame:
-    return df.select(F.explode(row_violations(table)).alias("v")).select(
+    # Most rows break no rule; only for the others are violations put together.
+    breaking = df.filter(_any(broken for broken, *_ in _row_rules(table)))
+    return breaking.select(F.explode(row_violations(table)).alias("v")).select(
         F.lit(table).alias("table_name"), "v.rule", "v.column_name", "v.value", "v.chars"
     )
 
@@ -129,22 +136,22 @@ def check_not_null(incoming: dict[str, DataFrame]) -> DataFrame:
 def _key_counts(incoming: DataFrame, stored: DataFrame, column: str, incoming_only: bool = False) -> DataFrame:
     """Per non-null value of ``column``: occurrences among incoming and stored rows.
 
-    With ``incoming_only`` only values held by an incoming row are counted:
-    the stored side is first cut down to those values by a semi-join, so a
-    large stored table is not shuffled whole for a small load (the planner
-    may broadcast the incoming keys and filter the stored scan in place).
+    With ``incoming_only`` only values that an incoming row holds and that occur
+    more than once are returned.  Stored rows are joined to the incoming values
+    first, so a large stored table is not shuffled whole for a small load (the
+    planner may broadcast the incoming values and filter the stored scan in place).
     """
+    present = F.col("_key").isNotNull()
+    new, old = (df.select(F.col(column).alias("_key")).filter(present) for df in (incoming, stored))
     if incoming_only:
-        keys = incoming.select(column).filter(F.col(column).isNotNull()).distinct()
-        stored = stored.select(column).join(keys, column, "left_semi")
-    tagged = incoming.select(F.col(column).alias("_key"), F.lit(1).alias("_in"), F.lit(0).alias("_st")).unionByName(
-        stored.select(F.col(column).alias("_key"), F.lit(0).alias("_in"), F.lit(1).alias("_st"))
-    )
-    return (
-        tagged.filter(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.sum("_in").cast("bigint").alias("_in"), F.sum("_st").cast("bigint").alias("_st"))
+        own = dealt_by(new, "_key", incoming.count()).groupBy("_key").agg(F.count("*").alias("_in"))
+        met = old.join(own, "_key").groupBy("_key").agg(F.max("_in").alias("_in"), F.count("*").alias("_st"))
+        both = own.filter("_in > 1").withColumn("_st", F.lit(0).cast("bigint")).unionByName(met)
+        return both.groupBy("_key").agg(F.max("_in").alias("_in"), F.sum("_st").alias("_st"))
+    tagged = new.select("_key", F.lit(1).alias("_in"), F.lit(0).alias("_st")).unionByName(
+        old.select("_key", F.lit(0).alias("_in"), F.lit(1).alias("_st"))
     )
+    return dealt_by(tagged, "_key", tagged.count()).groupBy("_key").agg(F.sum("_in").alias("_in"), F.sum("_st").alias("_st"))
 
 
 def check_unique(
@@ -176,28 +183,21 @@ def parent_keys(stored: DataFrame, incoming: DataFrame, column: str) -> DataFram
     return stored.select(column).unionByName(incoming.select(column)).filter(F.col(column).isNotNull())
 
 
-def referenced_parents(children: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The distinct parent keys that ``children`` reference through ``column``.
-
-    The parent keys are semi-joined to the referenced ones, which a daily
-    load holds few of (the planner may broadcast them), so the parent table is
-    filtered where it is read instead of being shuffled whole.
-    """
-    referenced = children.select(column).filter(F.col(column).isNotNull()).distinct()
-    return keys.select(column).join(referenced, column, "left_semi").distinct()
-
-
 def check_foreign_key(bookings: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """``column_name, missing_id, bookings``: references to keys no parent row holds.
 
     ``parents`` maps the referencing column to the keys of its parent.
     Bookings are counted per key first, so a hot customer is one row before
-    any join.
+    any join.  Parent keys are then cut down to the referenced ones, which a
+    daily load holds few of (the planner may broadcast them), so the parent table
+    is filtered where it is read instead of being shuffled whole.
     """
-    parts = []
+    parts, rows = [], bookings.count()
     for column, keys in parents.items():
         per_key = bookings.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("bookings"))
-        missing = per_key.join(referenced_parents(per_key, keys, column), column, "left_anti")
+        per_key = dealt_by(per_key, column, rows)
+        known = keys.select(column).join(per_key, column, "left_semi")
+        missing = per_key.join(known, column, "left_anti")
         parts.append(
             missing.select(
                 F.lit(column).alias("column_name"),
