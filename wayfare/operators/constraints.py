@@ -267,12 +267,10 @@ def already_loaded(incoming: DataFrame, stored: DataFrame, table: str) -> DataFr
     cols = _required(table)
     key = PRIMARY_KEYS[table]
     # Only stored rows whose id an incoming row carries can be equal to one.
-    ids = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
-    same = stored.select(*cols).join(ids, key, "left_semi")
-    # Semi and anti joins never multiply incoming rows, whatever the stored side holds.
-    loaded = incoming.join(same, cols, "left_semi").withColumn("_loaded", F.lit(True))
-    fresh = incoming.join(same, cols, "left_anti").withColumn("_loaded", F.lit(False))
-    return loaded.unionByName(fresh)
+    ids = dealt_by(incoming.select(key).filter(F.col(key).isNotNull()), key, incoming.count())
+    # Each once, so that the join never multiplies incoming rows.
+    same = stored.select(*cols).join(ids, key, "left_semi").distinct().withColumn("_same", F.lit(True))
+    return incoming.join(same, cols, "left").withColumn("_loaded", F.col("_same").isNotNull()).drop("_same")
 
 
 def _repeated_keys(incoming: DataFrame, stored: DataFrame, column: str) -> DataFrame:
@@ -283,10 +281,6 @@ def _repeated_keys(incoming: DataFrame, stored: DataFrame, column: str) -> DataF
     )
 
 
-def _rule(name: str, broken: Column) -> Column:
-    return F.when(broken, F.lit(name))
-
-
 def annotate(
     table: str,
     incoming: DataFrame,
@@ -300,23 +294,25 @@ def annotate(
     they neither count as repeats nor get reasons.  ``parents`` maps each
     foreign-key column to the distinct keys it may reference.
     """
-    df = already_loaded(incoming, stored, table) if resume else incoming.withColumn("_loaded", F.lit(False))
+    # Written once: the checks below and the result all read these rows.
+    df = materialize(already_loaded(incoming, stored, table), f"{table}-loaded") if resume else incoming.withColumn("_loaded", F.lit(False))
     checked = df.filter(~F.col("_loaded"))
     rules = []
     # Breaking keys are written down first.  They are usually few enough to be
     # broadcast, and if not, a plain scan lets Spark split the rows of a hot key.
     for column in UNIQUE_COLUMNS[table]:
         df = df.join(materialize(_repeated_keys(checked, stored, column), f"repeated-{column}"), column, "left")
-        rules.append(_rule("unique", F.col(f"_dup_{column}").isNotNull()))
+        rules.append(("unique", F.col(f"_dup_{column}").isNotNull()))
     for column, keys in (parents or {}).items():
         flag = f"_fk_{column}"
         missing = check_foreign_key(incoming, {column: keys}).select(F.col("missing_id").alias(column), F.lit(True).alias(flag))
         df = df.join(materialize(missing, f"missing-{column}"), column, "left")
-        rules.append(_rule("foreign_key", F.col(flag).isNotNull()))
-    local = F.transform(row_violations(table), lambda v: v["rule"])
-    every = F.concat(local, F.array(*rules)) if rules else local
-    broken = F.array_sort(F.array_distinct(F.filter(every, lambda r: r.isNotNull())))
-    reasons = F.when(F.col("_loaded"), F.array().cast("array<string>")).otherwise(broken)
+        rules.append(("foreign_key", F.col(flag).isNotNull()))
+    rules += [(name, broken) for broken, name, *_ in _row_rules(table)]
+    breaks = {name: _any(broken for n, broken in rules if n == name) for name, _ in rules}
+    # Most rows break no rule; only for the others is a list put together.
+    listed = F.array_compact(F.array(*[F.when(breaks[name], F.lit(name)) for name in sorted(breaks)]))
+    reasons = F.when(~F.col("_loaded") & _any(breaks.values()), listed).otherwise(F.array().cast("array<string>"))
     out = df.withColumn("reasons", reasons)
     return out.drop(*[c for c in out.columns if c.startswith(("_dup_", "_fk_"))])
 
