@@ -7,9 +7,8 @@ row breaks on its own (nulls, season labels, lengths, numeric ranges); the
 :func:`validation_report` lists them all for the strict load; and
 :func:`annotate` attaches to every incoming row the sorted rules it breaks,
 including repeated keys and missing parents, which drives the quarantine.
-Checks aggregate before they join, so hot keys are reduced on every task
-before any shuffle, and stored tables are cut down to the keys incoming rows
-hold before they meet them.
+Checks aggregate before they join, so a hot key is one row there, and stored
+tables are cut down to the keys incoming rows hold before they meet them.
 """
 
 from __future__ import annotations
