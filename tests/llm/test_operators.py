@@ -113,6 +113,39 @@ def test_unrelated_sets_of_frequent_shingles_share_no_fragment():
     assert keys(one) & keys(near) and not keys(one) & keys(two)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_enough_of_their_first_ngrams(percent):
+    rng = random.Random(7)
+    for size in [*range(1, 40), 200, 333]:
+        for _ in range(20):
+            one = set(rng.sample(range(10_000), size))
+            lost = rng.randint(0, size * (100 - percent) // 100)
+            # The worst case: all differences are among the first n-grams.
+            two = set(sorted(one)[lost:]) | {-i for i in range(1, rng.randint(1, size + 1))}
+            if 100 * len(one & two) >= percent * len(one | two):
+                looked_at = [ngram_join.first_ngrams(len(s), percent) for s in (one, two)]
+                first = [set(sorted(s)[:k]) for s, (k, _) in zip((one, two), looked_at)]
+                assert len(first[0] & first[1]) >= max(least for _, least in looked_at) > 0
+
+
+def test_only_documents_that_may_link_are_cut_into_fragments(spark, monkeypatch):
+    written = []
+
+    def noted(df, name):
+        table = materialize(df, name)
+        if name == "fragments":
+            written.append({r.doc_id for r in table.select("doc_id").distinct().collect()})
+        return table
+
+    monkeypatch.setattr(ngram_join, "materialize", noted)
+    passage = " ".join(f"p{i}" for i in range(10))
+    texts = [f"{passage} " + " ".join(f"d{i}w{j}" for j in range(190)) for i in range(20)]
+    texts += [texts[3] + " more", texts[5]]
+    found = rows_by_id(ngram_jaccard_groups(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCUMENTS)))
+    assert {i: r.component_id for i, r in found.items()} == {i: i for i in range(20)} | {20: 3, 21: 5}
+    assert written[0] == {3, 20}
+
+
 def test_wide_rows_are_not_broadcast(spark):
     wide = materialize(spark.range(80).selectExpr("id", "repeat('x', 1000000) as text"), "wide")
     assert not is_small(wide) and is_small(wide.select("id"))

@@ -4,6 +4,9 @@ The n-grams of all documents share one global order (that of their 64-bit
 hashes).  The order is cut into fragments, and every document's set is cut
 with it.
 
+* Sift.  A linked set lacks few n-grams of the other, so most of the first ones
+  in an order common to all occur in both.  Documents with too many that occur
+  nowhere else link with nothing, and leave before anything costly is done.
 * Search.  Two sets with a Jaccard similarity of at least ``percent`` % differ
   in at most D n-grams, where D follows from their sizes.  Cut into more than
   D fragments, they agree on a whole fragment.  So only documents that share a
@@ -48,6 +51,8 @@ FREQUENT = 30
 PLACES = 1 << 22
 #: Fragments for every difference that there may be.
 SPARE = 1.3
+#: First n-grams of documents that are compared at once to find those that occur twice.
+PART_NGRAMS = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = byte_table(b" \t\n\v\f\r")
@@ -117,6 +122,10 @@ def _place(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams & np.uint64(PLACES - 1)).astype(np.int64)
 
 
+def _set_hash(ngrams: np.ndarray) -> int:
+    return int(mixed(ngrams).sum(dtype=np.uint64).view(np.int64))
+
+
 def _survey(documents: DataFrame, n: int) -> DataFrame:
     """One pass over all texts: rows for documents, and rows that report frequent n-grams.
 
@@ -135,8 +144,8 @@ def _survey(documents: DataFrame, n: int) -> DataFrame:
         for rows in text_slices(batches, "text"):
             sets = list(ngram_sets(rows.column("text"), n))
             counts += np.bincount(_place(np.concatenate(sets)), minlength=PLACES).astype(np.int32)
-            first = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            second = [int(mixed(s * _ODD).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+            first = [_set_hash(s) for s in sets]
+            second = [_set_hash(s * _ODD) for s in sets]
             yield rows_of(rows.column("doc_id"), [len(s) for s in sets], first, second, None, None)
         mean = counts.mean()
         held = np.flatnonzero(counts > 2 + mean + 6 * math.sqrt(mean))
@@ -156,6 +165,94 @@ def _frequent(survey: DataFrame) -> np.ndarray:
     return table
 
 
+def first_ngrams(size: int, percent: int) -> tuple[int, int]:
+    """``(first, least)``: how many n-grams of a set are looked at, in an order
+    common to all sets, and how many of those any linked set has among its own.
+
+    A set has at most ``missing`` n-grams that a linked one lacks.  Of two linked
+    sets, take the one whose first n-grams end earlier in the order: all of them
+    that the other set holds are among the other's first ones too.  Those are
+    ``spare`` at least, by the size of the smaller set.
+    """
+
+    def parts(size: int) -> tuple[int, int]:
+        missing = size * (100 - percent) // 100
+        return missing, min(size - missing, missing // 2 + 1)
+
+    return sum(parts(size)), parts(-(-size * percent // 100))[1]
+
+
+def _first_by_part(documents: DataFrame, n: int, percent: int, frequent: np.ndarray, parts: int) -> DataFrame:
+    """The first n-grams of all documents, dealt to ``parts`` by hash and packed.
+
+    A row has 32 bits of each n-gram, the hashes ``h1`` of the sets they are from,
+    and the number from each set.  Frequent n-grams come last in the order and
+    are not dealt, so none fills a part; they count as found elsewhere.  Rows
+    without ``ngrams`` have the number of those, less what a link takes.
+    """
+    packed = np.packbits(frequent)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(packed).astype(bool)
+        for rows in text_slices(batches, "text"):
+            hashes, balance, sets = [], [], []
+            for ngrams in ngram_sets(rows.column("text"), n):
+                if len(ngrams):
+                    first, least = first_ngrams(len(ngrams), percent)
+                    sets.append(ngrams[~table[_place(ngrams)]][:first])
+                    hashes.append(_set_hash(ngrams))
+                    balance.append(first - len(sets[-1]) - least)
+            if not sets:
+                continue
+            hashes = np.array(hashes, np.int64)
+            flat, owner = mixed(np.concatenate(sets)), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            part = ((flat >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            flat, owner, part = flat[order].astype(np.uint32), owner[order], part[order]
+            found = [(int(hashes[0] % parts), None, hashes.tobytes(), np.array(balance, np.int32).tobytes())]
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for a, b in zip(starts, np.append(starts[1:], len(part))):
+                held, counts = np.unique(owner[a:b], return_counts=True)
+                found.append((int(part[a]), flat[a:b].tobytes(), hashes[held].tobytes(), counts.astype(np.int32).tobytes()))
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["part", "ngrams", "sets", "counts"])
+
+    return documents.mapInArrow(run, "part bigint, ngrams binary, sets binary, counts binary")
+
+
+def _found_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+    """For one part: the sets with n-grams that another set has too, and their number."""
+
+    def flat(column: pd.Series, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column), kind)
+
+    dealt = rows["ngrams"].notna()
+    whole = rows[~dealt]
+    hashes, counts = [flat(whole["sets"], np.int64)], [flat(whole["counts"], np.int32)]
+    if dealt.any():
+        rows = rows[dealt]
+        ngrams, owner = flat(rows["ngrams"], np.uint32), np.repeat(flat(rows["sets"], np.int64), flat(rows["counts"], np.int32))
+        order = np.argsort(ngrams, kind="stable")
+        ngrams, owner = ngrams[order], owner[order]
+        starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+        common = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
+        held = np.unique(owner[np.repeat(common, np.diff(np.append(starts, len(ngrams))))], return_counts=True)
+        hashes.append(held[0])
+        counts.append(held[1])
+    return pd.DataFrame({"h1": np.concatenate(hashes), "found": np.concatenate(counts).astype(np.int64)})
+
+
+def _sifted(documents: DataFrame, n: int, percent: int, frequent: np.ndarray, total: int) -> DataFrame:
+    """``h1`` of the sets that may have a link: enough of their first n-grams occur in other sets.
+
+    ``total`` is the number of n-grams in all documents.  Copies add the same
+    balance each, so they need not be told apart.
+    """
+    parts = 1 + first_ngrams(total, percent)[0] // PART_NGRAMS
+    found = _first_by_part(documents, n, percent, frequent, parts).groupBy("part").applyInPandas(_found_elsewhere, "h1 bigint, found bigint")
+    return found.groupBy("h1").agg(F.sum("found").alias("balance")).filter("balance >= 0").select("h1")
+
+
 def _fragment_hashes(ngrams: np.ndarray, count: int, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The fragments that sorted ``ngrams`` fill of ``count``, and a hash of each one's n-grams."""
     place = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -378,8 +475,11 @@ def ngram_jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80) ->
     same = ["n_shingles", "h1", "h2"]
     entries = profiles.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("entry"), F.count("*").alias("weight"))
     entries = materialize(entries, "ngram-entries")
-    unique = join_small(documents, entries.select(F.col("entry").alias("doc_id")), "doc_id")
-    families = materialize(_families(_fragments(unique, n, percent, _frequent(survey))), "ngram-families")
+    frequent = _frequent(survey)
+    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    sifted = materialize(_sifted(documents, n, percent, frequent, total), "sifted-sets")
+    unique = join_small(documents, entries.join(sifted, "h1", "left_semi").select(F.col("entry").alias("doc_id")), "doc_id")
+    families = materialize(_families(_fragments(unique, n, percent, frequent)), "ngram-families")
     members = materialize(
         families.join(entries.select(F.col("entry").alias("doc_id"), "weight", "n_shingles"), "doc_id"), "family-members"
     )
