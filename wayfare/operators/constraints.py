@@ -132,18 +132,19 @@ def check_not_null(incoming: dict[str, DataFrame]) -> DataFrame:
     return counts.select("table_name", "column_name", F.col("rows").alias("null_rows"))
 
 
-def _key_counts(incoming: DataFrame, stored: DataFrame, column: str, incoming_only: bool = False) -> DataFrame:
+def _key_counts(incoming: DataFrame, stored: DataFrame, column: str, incoming_only: bool = False, rows: int | None = None) -> DataFrame:
     """Per non-null value of ``column``: occurrences among incoming and stored rows.
 
     With ``incoming_only`` only values that an incoming row holds and that occur
     more than once are returned.  Stored rows are joined to the incoming values
     first, so a large stored table is not shuffled whole for a small load (the
     planner may broadcast the incoming values and filter the stored scan in place).
+    ``rows`` is about how many rows come in, where that is known already.
     """
     present = F.col("_key").isNotNull()
     new, old = (df.select(F.col(column).alias("_key")).filter(present) for df in (incoming, stored))
     if incoming_only:
-        own = dealt_by(new, "_key", incoming.count()).groupBy("_key").agg(F.count("*").alias("_in"))
+        own = dealt_by(new, "_key", incoming.count() if rows is None else rows).groupBy("_key").agg(F.count("*").alias("_in"))
         met = old.join(own, "_key").groupBy("_key").agg(F.max("_in").alias("_in"), F.count("*").alias("_st"))
         both = own.filter("_in > 1").withColumn("_st", F.lit(0).cast("bigint")).unionByName(met)
         return both.groupBy("_key").agg(F.max("_in").alias("_in"), F.sum("_st").alias("_st"))
@@ -162,8 +163,9 @@ def check_unique(
     """
     parts = []
     for table, df in incoming.items():
+        rows = df.count() if incoming_only else None
         for column in UNIQUE_COLUMNS[table]:
-            counts = _key_counts(df, stored[table], column, incoming_only)
+            counts = _key_counts(df, stored[table], column, incoming_only, rows)
             parts.append(
                 counts.filter(F.col("_in") + F.col("_st") > 1).select(
                     F.lit(table).alias("table_name"),
@@ -186,15 +188,19 @@ def check_foreign_key(bookings: DataFrame, parents: dict[str, DataFrame]) -> Dat
     """``column_name, missing_id, bookings``: references to keys no parent row holds.
 
     ``parents`` maps the referencing column to the keys of its parent.
-    Bookings are counted per key first, so a hot customer is one row before
-    any join.  Parent keys are then cut down to the referenced ones, which a
+    Bookings are read once and counted per key of each parent first, so a hot
+    customer is one row before any join.  Parent keys are then cut down to the referenced ones, which a
     daily load holds few of (the planner may broadcast them), so the parent table
     is filtered where it is read instead of being shuffled whole.
     """
-    parts, rows = [], bookings.count()
+    counts = bookings.groupingSets([[column] for column in parents], *parents).agg(F.count(F.lit(1)).alias("bookings"))
+    counts = materialize(counts, "referenced-keys")
+    # Every booking is counted once for each parent.
+    rows = (counts.agg(F.sum("bookings")).first()[0] or 0) // len(parents)
+    parts = []
     for column, keys in parents.items():
-        per_key = bookings.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("bookings"))
-        per_key = dealt_by(per_key, column, rows)
+        # The counts for other parents have a null here.
+        per_key = dealt_by(counts.filter(F.col(column).isNotNull()).select(column, "bookings"), column, rows)
         known = keys.select(column).join(per_key, column, "left_semi")
         missing = per_key.join(known, column, "left_anti")
         parts.append(
@@ -261,20 +267,20 @@ def validation_report(
 # ---------------------------------------------------------------- per-row rules
 
 
-def already_loaded(incoming: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """Add ``_loaded``: the row equals, in every stored column, a stored row."""
+def already_loaded(incoming: DataFrame, stored: DataFrame, table: str, rows: int) -> DataFrame:
+    """Add ``_loaded``: the row equals, in every stored column, a stored row.  About ``rows`` rows come in."""
     cols = _required(table)
     key = PRIMARY_KEYS[table]
     # Only stored rows whose id an incoming row carries can be equal to one.
-    ids = dealt_by(incoming.select(key).filter(F.col(key).isNotNull()), key, incoming.count())
+    ids = dealt_by(incoming.select(key).filter(F.col(key).isNotNull()), key, rows)
     # Each once, so that the join never multiplies incoming rows.
     same = stored.select(*cols).join(ids, key, "left_semi").distinct().withColumn("_same", F.lit(True))
     return incoming.join(same, cols, "left").withColumn("_loaded", F.col("_same").isNotNull()).drop("_same")
 
 
-def _repeated_keys(incoming: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+def _repeated_keys(incoming: DataFrame, stored: DataFrame, column: str, rows: int) -> DataFrame:
     """Keys held by more than one incoming row, or by an incoming and a stored row."""
-    counts = _key_counts(incoming, stored, column, incoming_only=True)
+    counts = _key_counts(incoming, stored, column, incoming_only=True, rows=rows)
     return counts.filter((F.col("_in") > 1) | ((F.col("_in") > 0) & (F.col("_st") > 0))).select(
         F.col("_key").alias(column), F.lit(True).alias(f"_dup_{column}")
     )
@@ -293,19 +299,21 @@ def annotate(
     they neither count as repeats nor get reasons.  ``parents`` maps each
     foreign-key column to the distinct keys it may reference.
     """
+    rows = incoming.count()
     # Written once: the checks below and the result all read these rows.
-    df = materialize(already_loaded(incoming, stored, table), f"{table}-loaded") if resume else incoming.withColumn("_loaded", F.lit(False))
+    df = materialize(already_loaded(incoming, stored, table, rows), f"{table}-loaded") if resume else incoming.withColumn("_loaded", F.lit(False))
     checked = df.filter(~F.col("_loaded"))
     rules = []
     # Breaking keys are written down first.  They are usually few enough to be
     # broadcast, and if not, a plain scan lets Spark split the rows of a hot key.
     for column in UNIQUE_COLUMNS[table]:
-        df = df.join(materialize(_repeated_keys(checked, stored, column), f"repeated-{column}"), column, "left")
+        df = df.join(materialize(_repeated_keys(checked, stored, column, rows), f"repeated-{column}"), column, "left")
         rules.append(("unique", F.col(f"_dup_{column}").isNotNull()))
-    for column, keys in (parents or {}).items():
+    missing = check_foreign_key(checked, parents) if parents else None
+    for column in parents or ():
         flag = f"_fk_{column}"
-        missing = check_foreign_key(incoming, {column: keys}).select(F.col("missing_id").alias(column), F.lit(True).alias(flag))
-        df = df.join(materialize(missing, f"missing-{column}"), column, "left")
+        own = missing.filter(F.col("column_name") == column).select(F.col("missing_id").alias(column), F.lit(True).alias(flag))
+        df = df.join(materialize(own, f"missing-{column}"), column, "left")
         rules.append(("foreign_key", F.col(flag).isNotNull()))
     rules += [(name, broken) for broken, name, *_ in _row_rules(table)]
     breaks = {name: _any(broken for n, broken in rules if n == name) for name, _ in rules}

@@ -25,6 +25,6 @@ def daily_run(
     The date is resolved once by the caller and used by every step.  If the
     load fails, nothing is exported and no report is returned.
     """
-    load_star_schema(raw, warehouse, quarantine_path, strict=strict)
+    load_star_schema(raw, warehouse, quarantine_path, strict=strict, summarize=False)
     export_snapshot(store, warehouse.read("customer"), warehouse.read("destination"), warehouse.read("booking"), snapshot_date)
     return report_from_snapshot(store.objects(), snapshot_date)

@@ -157,12 +157,15 @@ def load_summary(plan: LoadPlan) -> DataFrame:
     )
 
 
-def execute_load(plan: LoadPlan, warehouse: Warehouse, quarantine_path: str, resume: bool = False) -> DataFrame:
+def execute_load(
+    plan: LoadPlan, warehouse: Warehouse, quarantine_path: str, resume: bool = False, summarize: bool = True
+) -> DataFrame | None:
     """Append passing rows (customers, destinations, bookings) and write the quarantine.
 
     With ``resume``, rows that an earlier run already set aside are not added to
     the quarantine again.  Returns the load summary, computed from the
-    written rows.
+    written rows, which reads all raw and checked rows once more; without
+    ``summarize``, None.
     """
     spark: SparkSession = plan.annotated["customer"].sparkSession
     for table in TABLES:
@@ -172,6 +175,8 @@ def execute_load(plan: LoadPlan, warehouse: Warehouse, quarantine_path: str, res
     if earlier is not None:
         aside = aside.exceptAll(earlier.select(aside.columns))
     aside.write.mode("append").parquet(quarantine_path)
+    if not summarize:
+        return None
     summary = load_summary(plan)
     # Three rows of counts, fixed now so later reads of the grown tables cannot change them.
     return spark.createDataFrame(summary.collect(), summary.schema)
@@ -183,8 +188,9 @@ def load_star_schema(
     quarantine_path: str,
     strict: bool = False,
     resume: bool = False,
-) -> DataFrame:
-    """Cleanse, validate and append; returns the per-table summary.
+    summarize: bool = True,
+) -> DataFrame | None:
+    """Cleanse, validate and append; returns the per-table summary, or None without ``summarize``.
 
     ``strict`` raises :class:`LoadRejected` when any violation exists, before
     any write.  Otherwise violating rows are quarantined and the rest appended.
@@ -196,4 +202,4 @@ def load_star_schema(
         if n:
             raise LoadRejected(violations, n)
     plan = plan_load(inputs, resume=resume)
-    return execute_load(plan, warehouse, quarantine_path, resume=resume)
+    return execute_load(plan, warehouse, quarantine_path, resume=resume, summarize=summarize)
