@@ -48,3 +48,4 @@ def test_no_summary_is_computed_where_none_is_returned(spark, monkeypatch, small
 
     monkeypatch.setattr(load, "load_summary", unused)
     assert jobs.daily_run(spark, small_tables).count() > 0
+    assert jobs.recover_rejected_bookings(spark, small_tables).columns[0] == "line_no"

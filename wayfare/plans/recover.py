@@ -23,10 +23,11 @@ def load_and_recover(raw: dict[str, DataFrame], warehouse: Warehouse, quarantine
     """
     inputs = cleanse_inputs(raw, warehouse)
     names = materialize(destination_mapping(inputs.stored["destination"], inputs.cleansed["destination"]).select("destination").distinct(), "known-names")
-    execute_load(plan_load(inputs), warehouse, f"{quarantine_path}/first")
+    execute_load(plan_load(inputs), warehouse, f"{quarantine_path}/first", summarize=False)
 
-    repaired = {table: rows.distinct() for table, rows in raw.items()}
-    repaired["booking"] = with_known_names(repaired["booking"], names)
+    # The load reads customers and destinations several times, but bookings once.
+    repaired = {table: materialize(raw[table].distinct(), f"repaired-{table}") for table in ("customer", "destination")}
+    repaired["booking"] = with_known_names(raw["booking"].distinct(), names)
     plan = plan_load(cleanse_inputs(repaired, warehouse, resume=True, median=inputs.median), resume=True)
-    execute_load(plan, warehouse, f"{quarantine_path}/second")
+    execute_load(plan, warehouse, f"{quarantine_path}/second", summarize=False)
     return conform(passing_rows(plan.annotated["booking"]), "booking", "line_no")
