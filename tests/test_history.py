@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from wayfare.operators.history import record_versions
 from wayfare.plans.history import snapshot_history
 from wayfare.schema import EXPORT_COLUMNS
 from wayfare.sinks.csv_objects import csv_gzip
@@ -58,3 +59,17 @@ def test_versions_of_every_record(spark, scratch):
 
 def test_history_of_an_empty_bucket(spark, scratch):
     assert snapshot_history(ObjectStore.create(spark, f"{scratch}/bucket").objects(), f"{scratch}/history").count() == 0
+
+
+def test_versions_are_found_in_one_sorted_pass(spark):
+    ana, bo = ["1", "Ana"], ["1", "Bo"]
+    rows = [("customer", 1, date(2026, 3, d), r) for d, r in ((1, ana), (1, ana), (2, bo), (4, bo), (5, ana), (5, bo), (7, bo), (8, ana))]
+    records = spark.createDataFrame([*rows, ("customer", None, date(2026, 3, 1), ana)], "table_name string, row_id bigint, snapshot_date date, record array<string>")
+    history = record_versions(records)
+    found = sorted((r.version, r.first_date.day, r.last_date.day, r.record) for r in history.versions.collect())
+    assert found == [(1, 1, 1, ana), (2, 2, 7, bo), (3, 8, 8, ana)]
+    assert sorted((r.snapshot_date.day, r.reason, r.rows) for r in history.set_aside.collect()) == [(1, "no_id", 1), (5, "differing_rows", 2)]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (history.versions, history.set_aside)]
+    assert "Aggregate" not in plans[0]
+    # Blocks without any row set aside are skipped.
+    assert "PushedFilters: [IsNotNull(reason)]" in plans[1]

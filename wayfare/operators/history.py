@@ -65,22 +65,25 @@ def record_versions(records: DataFrame) -> History:
     before, by name; a first version has none.
     """
     low, high = F.min("record").alias("record"), F.max("record").alias("_other")
-    days = materialize(records.groupBy(*RECORD, "snapshot_date").agg(low, high, F.count("*").alias("rows")), "records-by-date")
     reason = F.when(F.col("row_id").isNull(), "no_id").when(~F.col("record").eqNullSafe(F.col("_other")), "differing_rows")
-    set_aside = days.withColumn("reason", reason).filter("reason is not null").select(*RECORD, "snapshot_date", "reason", "rows")
+    days = records.groupBy(*RECORD, "snapshot_date").agg(low, high, F.count("*").alias("rows")).withColumn("reason", reason).drop("_other")
+    # With the reason written down, the scan for rows set aside skips the blocks that hold none.
+    days = materialize(days, "records-by-date")
+    set_aside = days.filter("reason is not null").select(*RECORD, "snapshot_date", "reason", "rows")
 
     # A record has one row per snapshot date at most.
     dates = Window.partitionBy(*RECORD).orderBy("snapshot_date")
-    before = F.lag("record").over(dates)
-    kept = days.filter(reason.isNull()).withColumn("_before", before)
-    starts = F.col("_before").isNull() | (F.col("_before") != F.col("record"))
-    numbered = kept.withColumn("version", F.sum(starts.cast("int")).over(dates).cast("int"))
-    first = F.min_by(F.struct("record", "_before"), "snapshot_date").alias("_first")
-    versions = numbered.groupBy(*RECORD, "version").agg(F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"), first)
+    ever = dates.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, day_before = F.lag("record").over(dates), F.lag("snapshot_date").over(dates)
+    kept = days.filter("reason is null").withColumns({"_before": before, "_day_before": day_before, "_last": F.last("snapshot_date").over(ever)})
+    # A version is the row it starts with, and lasts until the date before the next start.
+    starts = kept.filter(F.col("_before").isNull() | (F.col("_before") != F.col("record")))
+    last_date = F.coalesce(F.lead("_day_before").over(dates), F.col("_last"))
+    versions = starts.withColumns({"version": F.row_number().over(dates), "last_date": last_date}).withColumnRenamed("snapshot_date", "first_date")
     names = F.lit(None)
     for table in TABLES:
         names = F.when(F.col("table_name") == table, F.array(*map(F.lit, EXPORT_COLUMNS[table]))).otherwise(names)
-    record, old = F.col("_first.record"), F.col("_first._before")
+    record, old = F.col("record"), F.col("_before")
     changed = F.filter(names, lambda name, i: ~F.get(record, i).eqNullSafe(F.get(old, i)))
     changed = F.when(old.isNull(), F.array().cast("array<string>")).otherwise(F.array_sort(changed))
-    return History(versions.select(*RECORD, "version", "first_date", "last_date", changed.alias("changed_columns"), record.alias("record")), set_aside)
+    return History(versions.select(*RECORD, "version", "first_date", "last_date", changed.alias("changed_columns"), "record"), set_aside)
